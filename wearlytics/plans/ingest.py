@@ -92,3 +92,24 @@ def write_typed_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str
     out["dropped_lines"] = write_parquet(dropped_lines_per_file(spark, root),
                                          f"{out_dir}/dropped_lines")
     return out
+
+
+# Reference SQL (DuckDB) of the ingest jobs, over the input tables.
+INGEST_POINTS_SQL = "WITH " + inputs.SCORE_ROWS_SQL + """SELECT user_uuid, path, line_no, ts,
+  score, posture, movement, activity FROM scores"""
+
+INGEST_RAW_SQL = "WITH " + inputs.RAW_ROWS_SQL + """SELECT user_uuid, path, line_no, n_sensors,
+  "left", "right", acc, gyro, v, ts FROM raw"""
+
+INGEST_DAILY_ACTIVITY_SQL = f"""SELECT user_uuid, path, time, label FROM (
+  SELECT right(split_part(path, '/', 1), 36) AS user_uuid, path,
+    CASE WHEN regexp_full_match(s, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+         THEN try_strptime(s, '%Y-%m-%d %H:%M:%S') END AS time,
+    CASE split_part(content, chr(10), 1) WHEN 'office' THEN 'Office'
+      WHEN 'homeOffice' THEN 'Homeoffice' WHEN 'physicalWork' THEN 'PhysicalWork'
+      WHEN 'freetime' THEN 'Freetime' WHEN 'travel' THEN 'Travel' WHEN 'na' THEN 'NA'
+      ELSE 'Other' END AS label
+  FROM (SELECT *, replace(regexp_replace(regexp_extract(path, '[^/]*$'), '\\.[^.]*$', ''),
+                          '_', ':') AS s FROM activity_files)
+  WHERE regexp_matches(split_part(path, '/', 1), '{inputs.FOLDER_RE}'))
+WHERE time IS NOT NULL"""

@@ -71,3 +71,85 @@ def parse_time_frac(spark: SparkSession, root: str) -> DataFrame:
 
 def ts_to_epoch(spark: SparkSession, root: str) -> DataFrame:
     return L.with_epoch_ms(inputs.logs(spark, root)).select("path", "line_no", "ts", "epoch_ms")
+
+
+# Reference SQL (DuckDB) of the log jobs, over the input tables.
+_LOGS = "WITH " + inputs.LOG_ROWS_SQL
+
+_EVENT = """CASE WHEN regexp_matches(line, 'VibrationTrigger, INFO, vibration:') THEN 'vibration'
+  WHEN regexp_matches(line, 'disconnected from') THEN 'connection_loss'
+  WHEN regexp_matches(line, 'saturation added: [1-9]') THEN 'exercise'
+  WHEN regexp_matches(line, 'FBGB') THEN 'fgbg'
+  WHEN regexp_matches(line, 'put: HiveKey.vibrationTriggerLevel') THEN 'vibration_level_change'
+  END"""
+
+INGEST_LOGS_SQL = _LOGS + "SELECT user_uuid, path, line_no, ts, logger, level, message FROM logs"
+
+LOG_PARSE_SQL = _LOGS + "SELECT path, line_no, ts, logger, level, message FROM all_logs"
+
+LOG_SEARCH_SQL = _LOGS + """SELECT user_uuid, path, line_no, ts, logger, level, message
+FROM logs WHERE regexp_matches(line, 'disconnected from')"""
+
+LOG_FIRST_SQL = _LOGS + """SELECT user_uuid, ts, path, line_no, message FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) AS k
+  FROM logs WHERE regexp_matches(line, 'saturation added: [1-9]')) WHERE k = 1"""
+
+LOG_EVENTS_SQL = _LOGS + f"""SELECT user_uuid, path, line_no, ts, event FROM (
+  SELECT *, {_EVENT} AS event FROM logs) WHERE event IS NOT NULL"""
+
+LOG_EVENT_COUNTS_SQL = _LOGS + f"""SELECT user_uuid, CAST(ts AS DATE) AS day, event,
+  count(*) AS n_events FROM (SELECT *, {_EVENT} AS event FROM logs)
+WHERE event IS NOT NULL GROUP BY ALL"""
+
+DISCONNECTS_PER_DAY_SQL = _LOGS + """SELECT user_uuid,
+  nullif(regexp_extract(regexp_extract(message, 'disconnected from(.*)$', 1),
+                        'FT[A-F0-9]{3}', 0), '') AS sensor,
+  CAST(ts AS DATE) AS day, count(*) AS n_disconnects
+FROM logs WHERE contains(line, 'disconnected from') GROUP BY ALL"""
+
+VIBRATIONS_PER_BLOCK_SQL = _LOGS + f""", ordered AS (
+  SELECT *, {_EVENT} AS event,
+         lag(epoch_us(ts)) OVER (PARTITION BY user_uuid ORDER BY ts) AS prev_us FROM logs),
+blocked AS (
+  SELECT *, sum(CASE WHEN prev_us IS NULL OR epoch_us(ts) - prev_us > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_uuid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS block
+  FROM ordered)
+SELECT user_uuid, min(ts) AS block_start, max(ts) AS block_end, count(*) AS n_entries,
+  count(*) FILTER (WHERE event = 'vibration') AS n_vibration,
+  count(*) FILTER (WHERE event = 'connection_loss') AS n_connection_loss
+FROM blocked GROUP BY user_uuid, block"""
+
+SENSOR_NAMES_SQL = f"""WITH texts AS (
+  SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text
+  FROM (SELECT DISTINCT path, line_no, line FROM log_lines)
+  WHERE regexp_matches(split_part(path, '/', 1), '{inputs.FOLDER_RE}')
+  GROUP BY path),
+firsts AS (SELECT right(split_part(path, '/', 1), 36) AS user_uuid,
+                  regexp_extract(text, 'FT[A-F0-9]{{3}}', 0) AS sensor FROM texts)
+SELECT user_uuid, list(DISTINCT sensor ORDER BY sensor) AS sensors
+FROM firsts WHERE sensor <> '' GROUP BY user_uuid"""
+
+LOG_LEVEL_SQL = """SELECT name, CASE WHEN name IN ('SEVER', 'SEVERE') THEN 'SEVERE'
+    WHEN name IN ('OFF', 'SHOUT', 'WARNING', 'INFO', 'CONFIG', 'FINE', 'FINER', 'FINEST')
+    THEN name END AS level, count(*) AS n_lines
+FROM (SELECT trim(string_split(line, ',')[3]) AS name
+      FROM (SELECT DISTINCT path, line_no, line FROM log_lines)
+      WHERE len(string_split(line, ',')) >= 3)
+GROUP BY name"""
+
+PARSE_TIME_SQL = """SELECT path, line_no, text,
+  CASE WHEN regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+       THEN try_strptime(s, '%Y-%m-%d %H:%M:%S') END AS time
+FROM (SELECT path, line_no, split_part(line, ',', 1) AS text,
+             replace(split_part(split_part(line, ',', 1), '.', 1), '_', ':') AS s
+      FROM (SELECT DISTINCT path, line_no, line FROM log_lines))"""
+
+PARSE_TIME_FRAC_SQL = """SELECT path, line_no, text,
+  CASE WHEN regexp_full_match(s, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\.\\d{1,9}')
+       THEN TRY_CAST(left(s, 26) AS TIMESTAMP) END AS time
+FROM (SELECT path, line_no, split_part(line, ',', 1) AS text,
+             replace(split_part(line, ',', 1), '_', ':') AS s
+      FROM (SELECT DISTINCT path, line_no, line FROM log_lines))"""
+
+TS_TO_EPOCH_SQL = _LOGS + """SELECT path, line_no, ts,
+  CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS epoch_ms FROM logs"""

@@ -84,3 +84,75 @@ def posture_distribution(spark: SparkSession, root: str, n: int = POSTURE_BINS,
     hist = H.nd_histogram(feats, ["pitch", "bend"], n, POSTURE_LIMITS, by=["user_uuid"])
     return hist.select("user_uuid", "bin", (F.col("bin") / n).cast("int").alias("pitch_bin"),
                        (F.col("bin") % n).cast("int").alias("bend_bin"), "count")
+
+
+# Reference SQL (DuckDB) of the raw-sample jobs, over the input tables.
+_RAW = "WITH " + inputs.RAW_ROWS_SQL
+
+PACK_ARRAYS_SQL = _RAW + """SELECT path, line_no, "left", "right", acc, gyro, v, ts
+FROM all_raw"""
+
+UNPACK_ARRAYS_SQL = _RAW + "SELECT path, line_no, " + ", ".join(
+    [f'"left"[{i}] AS l{i}' for i in range(1, 19)]
+    + [f'"right"[{i}] AS r{i}' for i in range(1, 19)]
+    + [f"acc[{i + 1}] AS {a}" for i, a in enumerate(["x", "y", "z"])]
+    + [f"gyro[{i + 1}] AS {a}" for i, a in enumerate(["alpha", "beta", "gamma"])]) \
+    + ", v, ts FROM all_raw"
+
+ROUNDTRIP_CSV_SQL = _RAW + """SELECT path, line_no, "left"[1] AS l1, "right"[1] AS r1,
+  acc[1] AS x, acc[2] AS y, acc[3] AS z, v, ts FROM all_raw"""
+
+SENSOR_COUNT_SQL = """SELECT path, line_no, fields,
+  CASE WHEN fields >= 7 THEN (fields - 7) // 2 ELSE 0 END AS n_sensors
+FROM (SELECT DISTINCT path, line_no, len(string_split(line, ',')) AS fields FROM raw_lines)"""
+
+_QUALITY = _RAW + """, per_file AS (
+  SELECT path, count(*) AS n_rows,
+         count(*) FILTER (WHERE len(list_filter(list_concat("left", "right"),
+                                                lambda x: abs(coalesce(x, 0)) > 500)) > 2) AS n_faulty
+  FROM all_raw GROUP BY path),
+report AS (
+  SELECT l.path, coalesce(p.n_rows, 0) AS n_rows, coalesce(p.n_faulty, 0) AS n_faulty,
+    CASE WHEN coalesce(p.n_rows, 0) = 0 THEN 'severe'
+         WHEN CAST(CAST(p.n_faulty AS FLOAT) / CAST(p.n_rows AS FLOAT) AS FLOAT) > CAST(0.02 AS FLOAT)
+           THEN 'severe'
+         WHEN CAST(CAST(p.n_faulty AS FLOAT) / CAST(p.n_rows AS FLOAT) AS FLOAT) > CAST(0.01 AS FLOAT)
+           THEN 'suspicious'
+         ELSE 'ok' END AS verdict
+  FROM file_listing l LEFT JOIN per_file p USING (path)
+  WHERE split_part(l.path, '/', 2) = 'raw')
+"""
+
+QUALITY_REPORT_SQL = _QUALITY + "SELECT path, n_rows, n_faulty, verdict FROM report"
+
+QUALITY_BY_VERSION_SQL = _QUALITY + ", " + inputs.CATALOG_SQL + """
+SELECT c.brand, c.model,
+  printf('%d.%d.%d-%d', c.major, c.minor, c.patch, c.build) AS app_version,
+  r.verdict, count(*) AS n_files
+FROM report r JOIN catalog c ON split_part(r.path, '/', 1) = c.dir_name
+GROUP BY ALL"""
+
+_MOVEMENT = _RAW + """, axes AS (
+  SELECT user_uuid, path, line_no, ts, acc[1] AS x, acc[2] AS y, acc[3] AS z FROM raw
+  WHERE acc[1] IS NOT NULL AND acc[2] IS NOT NULL AND acc[3] IS NOT NULL),
+steps AS (
+  SELECT *, row_number() OVER w - 1 AS i,
+         abs(x - lag(x) OVER w) + abs(y - lag(y) OVER w) + abs(z - lag(z) OVER w) AS d
+  FROM axes WINDOW w AS (PARTITION BY user_uuid ORDER BY ts, path, line_no)),
+movement AS (
+  SELECT user_uuid, path, line_no, ts,
+         CASE WHEN i < 15 THEN 0.0 ELSE
+           sum(d) OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no
+                        ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) / 15 / 8 END AS movement
+  FROM steps)
+"""
+
+MOVEMENT_SCORE_SQL = _MOVEMENT + "SELECT * FROM movement"
+
+DAILY_MOVEMENT_SQL = _MOVEMENT + """SELECT user_uuid, CAST(ts AS DATE) AS day,
+  avg(movement) AS mean_movement, max(movement) AS max_movement, count(*) AS n_rows
+FROM movement GROUP BY user_uuid, day"""
+
+NTH_SAMPLE_SQL = _RAW + """SELECT user_uuid, ts, path, line_no, acc FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) - 1 AS i
+  FROM raw) WHERE i = 0"""

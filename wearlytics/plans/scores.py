@@ -130,3 +130,101 @@ def columnar_export(spark: SparkSession, root: str) -> DataFrame:
 
     return grouped.select("user_uuid", "day",
                           *[field_of(c) for c in ["t", "score", "posture", "movement", "activity"]])
+
+
+# Reference SQL (DuckDB) of the score jobs, over the input tables.
+_SCORES = "WITH " + inputs.SCORE_ROWS_SQL
+
+_SUMMARY = """coalesce(avg(score), 50.0) AS average_score, count(*) AS duration,
+  coalesce(min(score), 0.0) AS min_score, coalesce(max(score), 0.0) AS max_score"""
+
+SCORE_SUMMARY_SQL = _SCORES + f"SELECT user_uuid, {_SUMMARY} FROM scores GROUP BY user_uuid"
+
+DAILY_SUMMARY_SQL = _SCORES + f"""SELECT user_uuid, CAST(ts AS DATE) AS day, {_SUMMARY}
+FROM scores GROUP BY user_uuid, day HAVING count(*) > 50"""
+
+MERGE_SUMMARIES_SQL = _SCORES + f""", daily AS (
+  SELECT user_uuid, CAST(ts AS DATE) AS day, {_SUMMARY}
+  FROM scores GROUP BY user_uuid, day HAVING count(*) > 50)
+SELECT user_uuid, count(*) AS n_days, avg(average_score) AS average_score,
+       sum(duration) AS duration, min(min_score) AS min_score, max(max_score) AS max_score
+FROM daily GROUP BY user_uuid"""
+
+USER_SCORE_SUMMARY_SQL = _SCORES + f""", daily AS (
+  SELECT user_uuid, CAST(ts AS DATE) AS day, {_SUMMARY} FROM scores GROUP BY user_uuid, day),
+kept AS (SELECT * FROM daily WHERE duration > 50 AND day >= DATE '2023-01-01'
+         AND day < DATE '2024-01-01'),
+overall AS (SELECT user_uuid, {_SUMMARY} FROM scores GROUP BY user_uuid)
+SELECT o.user_uuid, o.average_score, o.duration, o.min_score, o.max_score,
+  coalesce(list(struct_pack(day := k.day, average_score := k.average_score,
+                            duration := k.duration, min_score := k.min_score,
+                            max_score := k.max_score) ORDER BY k.day)
+           FILTER (WHERE k.day IS NOT NULL), []) AS days
+FROM overall o LEFT JOIN kept k USING (user_uuid)
+GROUP BY o.user_uuid, o.average_score, o.duration, o.min_score, o.max_score"""
+
+TIMESPAN_SQL = _SCORES + """SELECT user_uuid,
+  greatest(min(ts), TIMESTAMP '2023-01-01 00:00:00') AS "begin",
+  least(max(ts), TIMESTAMP '2024-01-01 00:00:00') AS "end"
+FROM scores GROUP BY user_uuid"""
+
+_BLOCKED = _SCORES + """, ordered AS (
+  SELECT *, lag(epoch_us(ts)) OVER (PARTITION BY user_uuid ORDER BY ts) AS prev_us FROM scores),
+blocked AS (
+  SELECT *, sum(CASE WHEN prev_us IS NULL OR epoch_us(ts) - prev_us > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_uuid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS block
+  FROM ordered)
+"""
+
+ACTIVITY_BLOCKS_SQL = _BLOCKED + """SELECT user_uuid, min(ts) AS block_start,
+  max(ts) AS block_end, count(*) AS n_rows FROM blocked GROUP BY user_uuid, block"""
+
+CHUNK_LABELS_SQL = _BLOCKED + """SELECT user_uuid, path, line_no, ts,
+  min(ts) OVER (PARTITION BY user_uuid, block) AS block_start FROM blocked"""
+
+DAY_LABELS_SQL = _SCORES + """SELECT user_uuid, path, line_no, CAST(ts AS DATE) AS day,
+  count(*) OVER (PARTITION BY user_uuid, CAST(ts AS DATE)) > 50 AS kept FROM scores"""
+
+BETWEEN_SQL = _SCORES + """SELECT user_uuid, path, line_no, ts, score FROM scores
+WHERE ts BETWEEN TIMESTAMP '2023-05-01 00:00:00' AND TIMESTAMP '2023-05-31 23:59:59'"""
+
+ONE_DAY_SQL = _SCORES + """SELECT user_uuid, path, line_no, ts, score FROM scores
+WHERE ts >= TIMESTAMP '2023-06-01 00:00:00' AND ts < TIMESTAMP '2023-06-02 00:00:00'"""
+
+EPOCH_TO_TS_SQL = _SCORES + "SELECT path, line_no, t, ts FROM all_scores"
+
+DATA_POINTS_SQL = _SCORES + """SELECT user_uuid, epoch_us(ts) // 1000 AS t_ms,
+  posture AS value FROM scores"""
+
+DIFF_SQL = _SCORES + """SELECT user_uuid, path, line_no, ts,
+  score - lag(score) OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) AS d_score
+FROM scores"""
+
+EXTREMA_SQL = _SCORES + " UNION ALL ".join(
+    f"""SELECT user_uuid, '{c}' AS "column", min({c}) FILTER (WHERE NOT isnan({c})) AS min_value,
+  max({c}) FILTER (WHERE NOT isnan({c})) AS max_value,
+  avg({c}) FILTER (WHERE NOT isnan({c})) AS mean_value FROM scores GROUP BY user_uuid """
+    for c in ["score", "posture", "movement"])
+
+SPAN_JOIN_SQL = "WITH " + inputs.LOG_ROWS_SQL + "," + inputs.SCORE_ROWS_SQL + """,
+log_order AS (
+  SELECT user_uuid, ts, lag(epoch_us(ts)) OVER (PARTITION BY user_uuid ORDER BY ts) AS prev_us
+  FROM logs),
+log_blocks AS (
+  SELECT user_uuid, ts, sum(CASE WHEN prev_us IS NULL OR epoch_us(ts) - prev_us > 300000000
+                                 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY user_uuid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS block
+  FROM log_order),
+spans AS (SELECT user_uuid, min(ts) AS block_start, max(ts) AS block_end
+          FROM log_blocks GROUP BY user_uuid, block)
+SELECT s.user_uuid, p.block_start, s.path, s.line_no, s.ts, s.score
+FROM scores s JOIN spans p ON s.user_uuid = p.user_uuid
+ AND s.ts >= p.block_start AND s.ts <= p.block_end"""
+
+COLUMNAR_EXPORT_SQL = _SCORES + """SELECT user_uuid, CAST(ts AS DATE) AS day,
+  list(epoch_us(ts) // 1000 ORDER BY ts, path, line_no) AS t,
+  list(score ORDER BY ts, path, line_no) AS score,
+  list(posture ORDER BY ts, path, line_no) AS posture,
+  list(movement ORDER BY ts, path, line_no) AS movement,
+  list(activity ORDER BY ts, path, line_no) AS activity
+FROM scores GROUP BY user_uuid, day"""
