@@ -72,14 +72,17 @@ def verdict(n_rows: Column, n_faulty: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
-def file_quality(raw: DataFrame, files: DataFrame) -> DataFrame:
+def file_quality(raw: DataFrame, files: DataFrame, faulty: str | None = None) -> DataFrame:
     """Quality verdict per file of ``files`` (column ``path``) from its raw rows.
 
-    Files without rows are included, with 0 rows, as severe.
+    ``faulty`` names a precomputed per-row flag; without it the flag is
+    computed from the ``left`` and ``right`` arrays.  Files without rows are
+    included, with 0 rows, as severe.
     """
+    flag = F.col(faulty) if faulty else faulty_row()
     per_file = (raw.groupBy("path")
                 .agg(F.count(F.lit(1)).alias("n_rows"),
-                     F.sum(faulty_row().cast("bigint")).alias("n_faulty")))
+                     F.sum(flag.cast("bigint")).alias("n_faulty")))
     joined = files.select("path").join(per_file, "path", "left")
     n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
     n_faulty = F.coalesce("n_faulty", F.lit(0)).cast("bigint")
