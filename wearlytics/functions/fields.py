@@ -33,8 +33,12 @@ def as_double(text: Column) -> Column:
 
 
 def as_int_array(parts: Column) -> Column:
-    """Array of text cells -> array<int>; bad cells become null in place."""
-    return F.transform(parts, lambda x: x.try_cast("int"))
+    """Array of text cells -> array<int>; bad cells become null in place.
+
+    An array-level try-cast converts element by element inside generated
+    code (no per-element lambda).
+    """
+    return parts.try_cast("array<int>")
 
 
 def sensors_per_side(fields: Column) -> Column:

@@ -7,13 +7,17 @@ partitions by (user, UTC day) instead - a group whose size is bounded by
 the sensor's sample rate, not by how much history a user has - and then
 stitches the day edges with small per-(user, day) tables:
 
-* ``bucket_bounds``: first/last value per bucket, found by partial
-  aggregation (no full shuffle), lagged per user over the small table;
-* ``label_blocks``: gap blocks; a block's start carries across buckets;
-* ``with_previous``: the previous row's values across bucket edges;
-* ``bucket_offsets`` / ``nth_in_order``: global positions;
-* ``edge_rows``: the first and last k rows of each bucket, so a k-row
+* ``label_blocks``: gap blocks; a block's start carries across days;
+* ``with_previous``: the previous row's values across day edges;
+* ``nth_in_order``: global positions, from each day's first rows only;
+* ``edge_rows``: the first and last k rows of each day, so a k-row
   lookback can be finished on a small table.
+
+Where the stitching table is derived from the day-window pass and joined
+back to it, the pass is checkpointed once (reliable storage in the
+session's checkpoint folder).  The checkpoint keeps the pass's hash
+partitioning by (user, day), so the join back shuffles only the small
+table, and the source is scanned and shuffled once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlytics.functions.times import ntz_to_micros
+from wearlytics.session import shared_dir
 
 US_PER_DAY = 86_400_000_000
 BUCKET = "_bucket"
@@ -40,6 +45,13 @@ def with_day_bucket(df: DataFrame, time_col: str, out: str = BUCKET) -> DataFram
     return df.withColumn(out, F.floor(micros_of(df, time_col) / US_PER_DAY))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder: cut the lineage so later branches
+    read the result instead of recomputing it; partitioning is kept."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def label_blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
                  user: str = "user_uuid", out: str = "block_start") -> DataFrame:
     """Label each row with the first time of its gap block.
@@ -48,39 +60,52 @@ def label_blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
     the previous row's time is strictly greater than ``gap_ms``; a gap of
     exactly ``gap_ms`` and equal times stay in one block.  ``out`` has the
     type of ``time_col``.
+
+    Each day is first cut on its own (its first row opens a fragment);
+    per day, the first and last times and the start of the last fragment
+    go to a small table, where a window per user decides whether a day's
+    first fragment continues the block open at the end of the previous
+    day and, if so, which start it inherits (possibly from several days
+    back).
     """
     gap_us = gap_ms * 1000
-    base = (with_day_bucket(df, time_col)
-            .withColumn("_us", micros_of(df, time_col)))
+    in_day = Window.partitionBy(user, BUCKET).orderBy("_us")
+    whole_day = Window.partitionBy(user, BUCKET)
+    prev = F.lag("_us").over(in_day)
+    opens = F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col(time_col))
+    passed = materialize(
+        with_day_bucket(df, time_col).withColumn("_us", micros_of(df, time_col))
+        .withColumn("_open", F.last(opens, ignorenulls=True).over(
+            in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     by_user = Window.partitionBy(user).orderBy(BUCKET)
-    bounds = (base.groupBy(user, BUCKET)
-              .agg(F.max("_us").alias("_last_us"))
-              .withColumn("_prev_us", F.lag("_last_us").over(by_user))
-              .select(user, BUCKET, "_prev_us"))
-    in_bucket = Window.partitionBy(user, BUCKET).orderBy("_us")
-    prev = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_us"))
-    rows = (base.join(bounds, [user, BUCKET])
-            .withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap_us),
-                                         F.col(time_col)))
-            .withColumn("_open", F.last("_start", ignorenulls=True).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .drop("_prev_us"))
-    # The block a bucket's first rows continue: the last start before it.
-    carried = (rows.groupBy(user, BUCKET).agg(F.max("_start").alias("_last_start"))
-               .withColumn("_carried", F.last("_last_start", ignorenulls=True).over(
-                   by_user.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(user, BUCKET, "_carried"))
-    return (rows.join(carried, [user, BUCKET])
-            .withColumn(out, F.coalesce("_open", "_carried"))
-            .drop("_us", "_start", "_open", "_carried", BUCKET))
+    days = (passed.groupBy(user, BUCKET)
+            .agg(F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
+                 F.min("_open").alias("_first_open"), F.max("_open").alias("_last_open"),
+                 F.count_distinct("_open").alias("_n_open"))
+            .withColumn("_continues", F.coalesce(
+                F.col("_first_us") - F.lag("_last_us").over(by_user) <= gap_us, F.lit(False))))
+    # Start of the block open at the end of a day, when the day decides it
+    # itself; null when the day is one fragment that continues a block.
+    anchor = F.when((F.col("_n_open") > 1) | ~F.col("_continues"), F.col("_last_open"))
+    days = (days.withColumn("_anchor", anchor)
+            .withColumn("_inherited", F.last("_anchor", ignorenulls=True).over(
+                by_user.rowsBetween(Window.unboundedPreceding, -1)))
+            .select(user, BUCKET, "_first_open", "_continues", "_inherited"))
+    label = F.when(F.col("_continues") & (F.col("_open") == F.col("_first_open")),
+                   F.col("_inherited")).otherwise(F.col("_open"))
+    return (passed.join(days, [user, BUCKET])
+            .withColumn(out, label)
+            .drop("_us", "_open", "_first_open", "_continues", "_inherited", BUCKET))
 
 
 def blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
-           user: str = "user_uuid") -> DataFrame:
-    """One row per gap block: first and last time and the row count."""
-    return (label_blocks(df.select(user, time_col), time_col, gap_ms, user)
+           user: str = "user_uuid", extra_aggs: list[Column] | None = None) -> DataFrame:
+    """One row per gap block: first and last time, the row count, and any
+    ``extra_aggs`` over the block's rows."""
+    return (label_blocks(df, time_col, gap_ms, user)
             .groupBy(user, "block_start")
-            .agg(F.max(time_col).alias("block_end"), F.count(F.lit(1)).alias("n_rows")))
+            .agg(F.max(time_col).alias("block_end"), F.count(F.lit(1)).alias("n_rows"),
+                 *(extra_aggs or [])))
 
 
 def with_previous(df: DataFrame, value_cols: list[str], order_cols: list[str],
@@ -88,81 +113,66 @@ def with_previous(df: DataFrame, value_cols: list[str], order_cols: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add the previous row's values per user in ``order_cols`` order.
 
-    Null for the user's first row.  The previous row of a bucket's first row
-    is the last row of the user's latest earlier bucket, found with a
-    ``max_by`` per bucket (partial aggregation) and a lag over the small
-    bucket table.
+    Null for the user's first row.  Inside a day the previous row comes
+    from ``lag``; a day's first row takes the last row of the user's latest
+    earlier day, found with a ``max_by`` per day and a lag over the small
+    per-day table.
     """
-    base = with_day_bucket(df, time_col)
-    order_key = F.struct(*order_cols)
-    last_vals = F.max_by(F.struct(*value_cols), order_key)
+    in_day = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
+    passed = with_day_bucket(df, time_col).withColumn("_rn", F.row_number().over(in_day))
+    for v in value_cols:
+        passed = passed.withColumn("_lag_" + v, F.lag(v).over(in_day))
+    passed = materialize(passed)
     by_user = Window.partitionBy(user).orderBy(BUCKET)
-    tails = (base.groupBy(user, BUCKET).agg(last_vals.alias("_last"))
+    tails = (passed.groupBy(user, BUCKET)
+             .agg(F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_last"))
              .withColumn("_carry", F.lag("_last").over(by_user))
              .select(user, BUCKET, "_carry"))
-    in_bucket = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
-    out = base.join(tails, [user, BUCKET]).withColumn("_rn", F.row_number().over(in_bucket))
+    out = passed.join(tails, [user, BUCKET])
     for v in value_cols:
         out = out.withColumn(prefix + v, F.when(F.col("_rn") == 1, F.col(f"_carry.{v}"))
-                             .otherwise(F.lag(v).over(in_bucket)))
-    return out.drop("_carry", "_rn", BUCKET)
-
-
-def bucket_offsets(df: DataFrame, time_col: str = "ts",
-                   user: str = "user_uuid") -> DataFrame:
-    """Per (user, bucket): row count and the number of the user's rows in
-    earlier buckets."""
-    by_user = Window.partitionBy(user).orderBy(BUCKET)
-    return (with_day_bucket(df.select(user, time_col), time_col)
-            .groupBy(user, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("_offset", F.coalesce(F.sum("_n").over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .select(user, BUCKET, "_n", "_offset"))
+                             .otherwise(F.col("_lag_" + v)))
+    return out.drop("_carry", "_rn", BUCKET, *["_lag_" + v for v in value_cols])
 
 
 def nth_in_order(df: DataFrame, i: int, order_cols: list[str],
                  time_col: str = "ts", user: str = "user_uuid") -> DataFrame:
     """The row at 0-based position ``i`` of each user in ``order_cols`` order.
 
-    Only the bucket holding position ``i`` is sorted per user; users with
-    ``i`` or fewer rows have no row.
+    A user's rows 0..i all lie among the first i+1 rows of their days, and
+    come first when those are ordered, so only each day's first i+1 rows
+    are numbered per user.  Users with ``i`` or fewer rows have no row.
     """
-    target = (bucket_offsets(df, time_col, user)
-              .where((F.col("_offset") <= i) & (F.col("_offset") + F.col("_n") > i))
-              .select(user, BUCKET, "_offset"))
-    in_bucket = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
-    return (with_day_bucket(df, time_col).join(target, [user, BUCKET])
-            .withColumn("_pos", F.row_number().over(in_bucket) - 1 + F.col("_offset"))
-            .where(F.col("_pos") == i)
-            .drop("_pos", "_offset", BUCKET))
+    in_day = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
+    per_user = Window.partitionBy(user).orderBy(*order_cols)
+    return (with_day_bucket(df, time_col)
+            .withColumn("_pos", F.row_number().over(in_day))
+            .where(F.col("_pos") <= i + 1)
+            .withColumn("_pos", F.row_number().over(per_user))
+            .where(F.col("_pos") == i + 1)
+            .drop("_pos", BUCKET))
 
 
-def positioned(df: DataFrame, order_cols: list[str], k: int, time_col: str = "ts",
+def positioned(df: DataFrame, order_cols: list[str], time_col: str = "ts",
                user: str = "user_uuid") -> DataFrame:
-    """Add in-bucket position ``_pos``, bucket size ``_n`` and the bucket column.
-
-    Rows with ``_pos >= k`` have their k predecessors in the same bucket.
-    """
-    in_bucket = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
+    """Add in-day position ``_pos``, day size ``_n`` and the day column."""
+    in_day = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
     whole = Window.partitionBy(user, BUCKET)
     return (with_day_bucket(df, time_col)
-            .withColumn("_pos", F.row_number().over(in_bucket) - 1)
+            .withColumn("_pos", F.row_number().over(in_day) - 1)
             .withColumn("_n", F.count(F.lit(1)).over(whole)))
 
 
-def edge_rows(pos_df: DataFrame, k: int, time_col: str = "ts",
+def edge_rows(pos_df: DataFrame, k: int, order_cols: list[str],
               user: str = "user_uuid") -> DataFrame:
-    """First k and last k rows of each bucket, with the global offset.
+    """First k and last k rows of each day, numbered per user (``_gpos``).
 
-    For any of a bucket's first k rows, its k predecessors in the user's
-    order are all edge rows, so a k-row lookback over the edge rows alone,
-    ordered per user, is exact for them.  At most 2k rows per user-day.
+    For any of a day's first k rows, its k predecessors in the user's order
+    are all edge rows, so a k-row lookback over the edge rows alone, ordered
+    per user, is exact for them.  A user's first k rows overall are the
+    first k edge rows, so ``_gpos < k`` marks them.  At most 2k rows per
+    user-day.
     """
-    offsets = (pos_df.groupBy(user, BUCKET).agg(F.first("_n").alias("_bn"))
-               .withColumn("_offset", F.coalesce(F.sum("_bn").over(
-                   Window.partitionBy(user).orderBy(BUCKET)
-                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select(user, BUCKET, "_offset"))
+    per_user = Window.partitionBy(user).orderBy(*order_cols)
     return (pos_df.where((F.col("_pos") < k) | (F.col("_pos") >= F.col("_n") - k))
-            .join(offsets, [user, BUCKET])
-            .withColumn("_gpos", F.col("_offset") + F.col("_pos")))
+            .withColumn("_gpos", F.row_number().over(per_user) - 1))

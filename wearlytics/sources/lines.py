@@ -2,8 +2,10 @@
 
 Each data file of the store is given as rows ``(path, line_no, line)``.
 The same (path, line_no) may be delivered more than once; such rows are
-copies, so every reader keeps one of them.  Parsing and filtering run
-before the de-duplication so only typed, kept rows reach its shuffle.
+copies, so every reader keeps one of them.  Cheap filters (folder validity,
+a caller's line filter) run before the de-duplication shuffle; parsing runs
+after it, so copies are parsed once and the parse is spread over the
+shuffle's partitions.
 """
 
 from __future__ import annotations
@@ -29,8 +31,14 @@ LOG_COLUMNS = ["user_uuid", "path", "line_no", "ts", "logger", "level",
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (path, line_no)."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (path, line_no).
+
+    Rows equal in (path, line_no) are copies of one line, so a ``distinct``
+    over the whole row keeps one of each; it runs as a hash aggregate with
+    map-side de-duplication (``dropDuplicates`` on a string column would
+    fall back to a sort-based aggregate).
+    """
+    return lines.distinct()
 
 
 def _with_user(lines: DataFrame, valid_folders_only: bool) -> DataFrame:
@@ -47,7 +55,7 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     are ignored.  Rows without a positive epoch-ms ``t`` are dropped.
     """
     parts = split_fields("line")
-    df = (_with_user(lines.select("path", "line_no", "line"), valid_folders_only)
+    df = (distinct_lines(_with_user(lines.select("path", "line_no", "line"), valid_folders_only))
           .withColumn("_f", parts)
           .withColumn("t", as_long(F.get("_f", 0)))
           .where(F.col("t") > 0)
@@ -57,7 +65,7 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
                   as_double(F.get("_f", 2)).alias("posture"),
                   as_double(F.get("_f", 3)).alias("movement"),
                   F.get("_f", 4).alias("activity")))
-    return distinct_lines(df)
+    return df
 
 
 def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
@@ -70,7 +78,7 @@ def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     """
     parts = F.col("_f")
     n = F.col("n_sensors")
-    df = (_with_user(lines.select("path", "line_no", "line"), valid_folders_only)
+    df = (distinct_lines(_with_user(lines.select("path", "line_no", "line"), valid_folders_only))
           .withColumn("_f", split_fields("line"))
           .withColumn("_nf", F.size("_f"))
           .where(F.col("_nf") > 7)
@@ -84,7 +92,7 @@ def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
                   as_int_array(F.slice(parts, 2 * n + 4, F.lit(3))).alias("gyro"),
                   F.get(parts, 2 * n + 6).try_cast("int").alias("v"),
                   "t", millis_to_ts("t").alias("ts")))
-    return distinct_lines(df)
+    return df
 
 
 def log_entries(lines: DataFrame, valid_folders_only: bool = True,
@@ -98,7 +106,7 @@ def log_entries(lines: DataFrame, valid_folders_only: bool = True,
     df = lines.select("path", "line_no", "line")
     if line_filter is not None:
         df = df.where(line_filter)
-    df = _with_user(df, valid_folders_only)
+    df = distinct_lines(_with_user(df, valid_folders_only))
     parts = F.col("_f")
     df = (df.withColumn("_f", split_fields("line"))
           .where(F.size("_f") >= 4)
@@ -110,4 +118,4 @@ def log_entries(lines: DataFrame, valid_folders_only: bool = True,
                   F.trim(F.array_join(F.slice(parts, F.lit(4), F.size(parts) - 3),
                                       ", ")).alias("message"),
                   "line"))
-    return distinct_lines(df)
+    return df
