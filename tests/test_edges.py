@@ -119,6 +119,20 @@ def test_histogram_spill_and_drop(spark):
     assert got == {0: 1, 2: 1}
 
 
+def test_histogram_dense_groups_and_data_bounds(spark):
+    rows = [("u1", 0.0, 0.0), ("u1", 4.0, 4.0), ("u1", float("nan"), 1.0),
+            ("u2", 2.0, 2.0), ("u2", 2.0, None)]
+    df = spark.createDataFrame(rows, "g string, a double, b double")
+    got = sorted((r.g, r.bin, r["count"]) for r in
+                 H.nd_histogram(df, ["a", "b"], 2, by=["g"], dense=True).collect())
+    # Bounds come from the clean rows: a and b both span [0, 4]; 2.0 sits
+    # just below the middle edge, 4.0 lands in the last bin.
+    assert got == [("u1", 0, 1), ("u1", 1, 0), ("u1", 2, 0), ("u1", 3, 1),
+                   ("u2", 0, 1), ("u2", 1, 0), ("u2", 2, 0), ("u2", 3, 0)]
+    edges = {r.dim: r.edges for r in H.histogram_borders(df, ["a", "b"], 2).collect()}
+    assert edges == {0: [0.0, 2.0, 4.0], 1: [0.0, 2.0, 4.0]}
+
+
 def test_quality_verdicts(spark, tmp_path):
     def line(over, t):
         vals = ["600"] * over + ["10"] * (36 - over)

@@ -5,8 +5,8 @@ For dimension k with limits [lo, hi] and n bins, delta = max(1e-8 + hi - lo,
 The flat bin is sum(i_k * n^(d-1-k)), dimension 0 most significant; a row
 counts when flat < n^d, so an overflow in a minor dimension spills into the
 next bin of the major one.  Rows with a null or NaN value are dropped.
-A dimension without limits takes the data's min and max (one aggregate row,
-broadcast).
+A dimension without limits takes the data's min and max, as scalar
+subqueries that Spark evaluates once (merged into one aggregate pass).
 """
 
 from __future__ import annotations
@@ -44,23 +44,23 @@ def with_bin(df: DataFrame, dims: list[str], n: int = 10, limits=None,
     d = len(dims)
     total = n ** d
     clean = _clean(df, dims)
-    if limits is not None and all(lim is not None for lim in limits):
-        joined = clean
-        lo = [F.lit(float(lim[0])) for lim in limits]
-        hi = [F.lit(float(lim[1])) for lim in limits]
-    else:
-        joined = clean.crossJoin(F.broadcast(_bounds(clean, dims, limits)))
-        lo = [F.col(f"_lo{k}") for k in range(d)]
-        hi = [F.col(f"_hi{k}") for k in range(d)]
+    limits = list(limits or [None] * d)
+    lo, hi = [], []
+    for dim, lim in zip(dims, limits):
+        if lim is None:
+            lo.append(clean.select(F.min(dim).cast("double")).scalar())
+            hi.append(clean.select(F.max(dim).cast("double")).scalar())
+        else:
+            lo.append(F.lit(float(lim[0])))
+            hi.append(F.lit(float(lim[1])))
     flat = F.lit(0).cast("bigint")
     for k, dim in enumerate(dims):
         delta = F.greatest(F.lit(WIDTH_EPSILON) + hi[k] - lo[k], F.lit(MIN_WIDTH))
         ratio = (F.col(dim).cast("double") - lo[k]) / delta * n
         idx = F.floor(F.greatest(F.least(ratio, F.lit(float(total))), F.lit(0.0)))
         flat = flat + idx * (n ** (d - 1 - k))
-    return (joined.withColumn(out, flat).where(F.col(out) < total)
-            .withColumn(out, F.col(out).cast("int"))
-            .drop(*[f"_lo{k}" for k in range(d)], *[f"_hi{k}" for k in range(d)]))
+    return (clean.withColumn(out, flat).where(F.col(out) < total)
+            .withColumn(out, F.col(out).cast("int")))
 
 
 def nd_histogram(df: DataFrame, dims: list[str], n: int = 10, limits=None,
@@ -76,17 +76,21 @@ def nd_histogram(df: DataFrame, dims: list[str], n: int = 10, limits=None,
     dense = (not by) if dense is None else dense
     if not dense:
         return counts
-    spark = df.sparkSession
-    bins = spark.range(n ** len(dims)).select(F.col("id").cast("int").alias("bin"))
+    total = n ** len(dims)
     if by:
-        bins = counts.select(*by).distinct().crossJoin(bins)
+        # Every group gets its n^d bins, generated next to the group's key.
+        bins = counts.select(*by).distinct().withColumn(
+            "bin", F.explode(F.sequence(F.lit(0), F.lit(total - 1))))
+    else:
+        spark = df.sparkSession
+        bins = spark.range(total).select(F.col("id").cast("int").alias("bin"))
     return (bins.join(counts, [*by, "bin"], "left")
             .select(*by, "bin", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
 def histogram_borders(df: DataFrame, dims: list[str], n: int = 10, limits=None) -> DataFrame:
     """n+1 equally spaced edges lo + k*(hi-lo)/n per dimension."""
-    bounds = _bounds(df, dims, limits)
+    bounds = _bounds(_clean(df, dims), dims, limits)
     rows = [F.struct(F.lit(k).alias("dim"), F.col(f"_lo{k}").alias("lo"),
                      F.col(f"_hi{k}").alias("hi")) for k in range(len(dims))]
     return (bounds.select(F.explode(F.array(*rows)).alias("_d"))

@@ -41,7 +41,6 @@ def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
         c = (reader(f"{out_dir}/{kind}").groupBy("user_uuid")
              .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit(kind)))
         counts = c if counts is None else counts.unionByName(c)
-    kinds = spark.createDataFrame([(k,) for k in KINDS], "kind string")
-    return (users.crossJoin(F.broadcast(kinds))
-            .join(counts, ["user_uuid", "kind"], "left")
+    expected = users.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in KINDS])))
+    return (expected.join(counts, ["user_uuid", "kind"], "left")
             .select("user_uuid", "kind", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
