@@ -274,3 +274,15 @@ def test_unpack_pads_short_arrays(spark):
                                "acc array<int>, gyro array<int>, v int, ts timestamp")
     row = R.unpack_arrays(df).first()
     assert (row.l2, row.l3, row.l18, row.r1, row.gamma) == (2, None, None, 3, 10)
+
+
+def test_field_helpers_match_split(spark):
+    from wearlytics.functions.fields import field_count, first_field, last_field, nth_field
+    texts = ["", ",", "a", "a,b", "a,,", ",b,c,", "ä,ß,€,x", "1,2,3,4,5,6"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", field_count("s").alias("n"), first_field("s").alias("f"),
+                     last_field("s").alias("l"), nth_field("s", 2).alias("third")).collect()
+    for r in rows:
+        parts = r.s.split(",")
+        assert (r.n, r.f, r.l) == (len(parts), parts[0], parts[-1])
+        assert r.third == (parts[2] if len(parts) > 2 else None)

@@ -16,7 +16,30 @@ def split_fields(line: str | Column) -> Column:
 
 
 def field_count(line: str | Column) -> Column:
-    return F.size(split_fields(line))
+    """Number of ','-separated parts: the commas plus one.
+
+    Counted without splitting, so the filters that Catalyst pushes below a
+    shuffle stay cheap string scans.
+    """
+    c = _col(line)
+    return (F.length(c) - F.length(F.replace(c, F.lit(","), F.lit(""))) + 1).cast("int")
+
+
+def first_field(line: str | Column) -> Column:
+    """Text before the first ',' (the whole line when there is none)."""
+    return F.substring_index(_col(line), ",", 1)
+
+
+def last_field(line: str | Column) -> Column:
+    """Text after the last ',' (the whole line when there is none)."""
+    return F.substring_index(_col(line), ",", -1)
+
+
+def nth_field(line: str | Column, index0: int) -> Column:
+    """Part at a 0-based position, null past the end, without splitting."""
+    c = _col(line)
+    part = F.substring_index(F.substring_index(c, ",", index0 + 1), ",", -1)
+    return F.when(field_count(c) > index0, part)
 
 
 def field(parts: Column, index0: int | Column) -> Column:

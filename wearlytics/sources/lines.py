@@ -2,10 +2,12 @@
 
 Each data file of the store is given as rows ``(path, line_no, line)``.
 The same (path, line_no) may be delivered more than once; such rows are
-copies, so every reader keeps one of them.  Cheap filters (folder validity,
-a caller's line filter) run before the de-duplication shuffle; parsing runs
-after it, so copies are parsed once and the parse is spread over the
-shuffle's partitions.
+copies, so every reader keeps one of them.  Catalyst pushes every row
+filter that only reads the line below the de-duplication shuffle, so the
+filters are written as cheap string scans (field counts from commas, the
+time field by position) instead of a split; the full split, the typed
+parse and the user column run once per line after the shuffle, spread over
+its partitions.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.functions.fields import (as_double, as_int_array, as_long,
-                                         field_count, sensors_per_side,
-                                         split_fields)
+                                         field_count, first_field, last_field,
+                                         nth_field, sensors_per_side, split_fields)
 from wearlytics.functions.logs import normalize_level
 from wearlytics.functions.paths import user_of_path
 from wearlytics.functions.times import millis_to_ts, parse_app_time
@@ -41,11 +43,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def _with_user(lines: DataFrame, valid_folders_only: bool) -> DataFrame:
-    user = user_of_path("path")
+def _unique(lines: DataFrame, keep: Column, valid_folders_only: bool) -> DataFrame:
+    """Lines passing ``keep``, one per (path, line_no), with ``user_uuid``."""
+    rows = lines.select("path", "line_no", "line").where(keep)
     if valid_folders_only:
-        return lines.withColumn("user_uuid", user).where(F.col("user_uuid").isNotNull())
-    return lines.withColumn("user_uuid", user)
+        rows = rows.where(user_of_path("path").isNotNull())
+    return distinct_lines(rows).withColumn("user_uuid", user_of_path("path"))
 
 
 def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
@@ -54,18 +57,17 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     Cells that are empty, missing or not numbers become null; extra fields
     are ignored.  Rows without a positive epoch-ms ``t`` are dropped.
     """
+    t = as_long(first_field("line"))
     parts = split_fields("line")
-    df = (distinct_lines(_with_user(lines.select("path", "line_no", "line"), valid_folders_only))
-          .withColumn("_f", parts)
-          .withColumn("t", as_long(F.get("_f", 0)))
-          .where(F.col("t") > 0)
-          .select("user_uuid", "path", "line_no", "t",
-                  millis_to_ts("t").alias("ts"),
-                  as_double(F.get("_f", 1)).alias("score"),
-                  as_double(F.get("_f", 2)).alias("posture"),
-                  as_double(F.get("_f", 3)).alias("movement"),
-                  F.get("_f", 4).alias("activity")))
-    return df
+    return (_unique(lines, t > 0, valid_folders_only)
+            .withColumn("_f", parts)
+            .select("user_uuid", "path", "line_no",
+                    as_long(F.get("_f", 0)).alias("t"),
+                    millis_to_ts(as_long(F.get("_f", 0))).alias("ts"),
+                    as_double(F.get("_f", 1)).alias("score"),
+                    as_double(F.get("_f", 2)).alias("posture"),
+                    as_double(F.get("_f", 3)).alias("movement"),
+                    F.get("_f", 4).alias("activity")))
 
 
 def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
@@ -78,20 +80,20 @@ def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     """
     parts = F.col("_f")
     n = F.col("n_sensors")
-    df = (distinct_lines(_with_user(lines.select("path", "line_no", "line"), valid_folders_only))
+    # 2n+8 fields put t last; any other count leaves t past the end.
+    nf = field_count("line")
+    t = F.when(nf % 2 == 0, as_long(last_field("line")))
+    df = (_unique(lines, (nf > 7) & (t > 0), valid_folders_only)
           .withColumn("_f", split_fields("line"))
-          .withColumn("_nf", F.size("_f"))
-          .where(F.col("_nf") > 7)
-          .withColumn("n_sensors", sensors_per_side(F.col("_nf")))
-          .withColumn("t", as_long(F.get(parts, 2 * n + 7)))
-          .where(F.col("t") > 0)
+          .withColumn("n_sensors", sensors_per_side(F.size("_f")))
           .select("user_uuid", "path", "line_no", "n_sensors",
                   as_int_array(F.slice(parts, F.lit(1), n)).alias("left"),
                   as_int_array(F.slice(parts, n + 1, n)).alias("right"),
                   as_int_array(F.slice(parts, 2 * n + 1, F.lit(3))).alias("acc"),
                   as_int_array(F.slice(parts, 2 * n + 4, F.lit(3))).alias("gyro"),
                   F.get(parts, 2 * n + 6).try_cast("int").alias("v"),
-                  "t", millis_to_ts("t").alias("ts")))
+                  as_long(F.get(parts, 2 * n + 7)).alias("t"),
+                  millis_to_ts(as_long(F.get(parts, 2 * n + 7))).alias("ts")))
     return df
 
 
@@ -103,19 +105,18 @@ def log_entries(lines: DataFrame, valid_folders_only: bool = True,
     and an accepted level; the message is parts 4.. joined with ', '.
     ``line_filter`` (on the raw ``line``) is applied before parsing.
     """
-    df = lines.select("path", "line_no", "line")
+    ts = parse_app_time(first_field("line"))
+    level = normalize_level(F.trim(nth_field("line", 2)))
+    keep = (field_count("line") >= 4) & ts.isNotNull() & level.isNotNull()
     if line_filter is not None:
-        df = df.where(line_filter)
-    df = distinct_lines(_with_user(df, valid_folders_only))
+        keep = line_filter & keep
     parts = F.col("_f")
-    df = (df.withColumn("_f", split_fields("line"))
-          .where(F.size("_f") >= 4)
-          .withColumn("ts", parse_app_time(F.get(parts, 0)))
-          .withColumn("level", normalize_level(F.trim(F.get(parts, 2))))
-          .where(F.col("ts").isNotNull() & F.col("level").isNotNull())
-          .select("user_uuid", "path", "line_no", "ts",
-                  F.trim(F.get(parts, 1)).alias("logger"), "level",
-                  F.trim(F.array_join(F.slice(parts, F.lit(4), F.size(parts) - 3),
-                                      ", ")).alias("message"),
-                  "line"))
-    return df
+    return (_unique(lines, keep, valid_folders_only)
+            .withColumn("_f", split_fields("line"))
+            .select("user_uuid", "path", "line_no",
+                    parse_app_time(F.get(parts, 0)).alias("ts"),
+                    F.trim(F.get(parts, 1)).alias("logger"),
+                    normalize_level(F.trim(F.get(parts, 2))).alias("level"),
+                    F.trim(F.array_join(F.slice(parts, F.lit(4), F.size(parts) - 3),
+                                        ", ")).alias("message"),
+                    "line"))
