@@ -286,3 +286,17 @@ def test_field_helpers_match_split(spark):
         parts = r.s.split(",")
         assert (r.n, r.f, r.l) == (len(parts), parts[0], parts[-1])
         assert r.third == (parts[2] if len(parts) > 2 else None)
+
+
+def test_strain_bend_equals_bend_of_angles(spark):
+    rows = [(list(range(18)), list(range(100, 118))),
+            ([1, None, 3] + [4] * 15, [5] * 18),
+            ([7, 8], [9, None]),
+            ([], [])]
+    df = spark.createDataFrame(rows, "left array<int>, right array<int>")
+    got = (R.segment_angles(df, 0.05)
+           .select(R.bend("angles").alias("a"), R.strain_bend(0.05).alias("b")).collect())
+    for r in got:
+        assert r.a == pytest.approx(r.b)
+    assert got[2].a == pytest.approx((7 + 9) / 2 * 0.05)
+    assert got[3].a == 0.0

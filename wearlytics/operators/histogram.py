@@ -11,7 +11,7 @@ subqueries that Spark evaluates once (merged into one aggregate pass).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WIDTH_EPSILON = 1e-8
@@ -32,15 +32,20 @@ def _bounds(df: DataFrame, dims: list[str], limits) -> DataFrame:
     return df.agg(*aggs)
 
 
-def _clean(df: DataFrame, dims: list[str]) -> DataFrame:
+def _is_clean(dims: list[str]) -> Column:
+    ok = F.lit(True)
     for d in dims:
-        df = df.where(F.col(d).isNotNull() & ~F.isnan(F.col(d).cast("double")))
-    return df
+        ok = ok & F.col(d).isNotNull() & ~F.isnan(F.col(d).cast("double"))
+    return ok
 
 
-def with_bin(df: DataFrame, dims: list[str], n: int = 10, limits=None,
-             out: str = "bin") -> DataFrame:
-    """Add the flat bin index; rows outside the n^d bins are dropped."""
+def _clean(df: DataFrame, dims: list[str]) -> DataFrame:
+    return df.where(_is_clean(dims))
+
+
+def flat_bin(df: DataFrame, dims: list[str], n: int = 10, limits=None) -> Column:
+    """The flat bin index of a row; null when a value is null or NaN or the
+    row falls past the last bin."""
     d = len(dims)
     total = n ** d
     clean = _clean(df, dims)
@@ -59,8 +64,13 @@ def with_bin(df: DataFrame, dims: list[str], n: int = 10, limits=None,
         ratio = (F.col(dim).cast("double") - lo[k]) / delta * n
         idx = F.floor(F.greatest(F.least(ratio, F.lit(float(total))), F.lit(0.0)))
         flat = flat + idx * (n ** (d - 1 - k))
-    return (clean.withColumn(out, flat).where(F.col(out) < total)
-            .withColumn(out, F.col(out).cast("int")))
+    return F.when(_is_clean(dims) & (flat < total), flat.cast("int"))
+
+
+def with_bin(df: DataFrame, dims: list[str], n: int = 10, limits=None,
+             out: str = "bin") -> DataFrame:
+    """Add the flat bin index; rows outside the n^d bins are dropped."""
+    return df.withColumn(out, flat_bin(df, dims, n, limits)).where(F.col(out).isNotNull())
 
 
 def nd_histogram(df: DataFrame, dims: list[str], n: int = 10, limits=None,
@@ -69,10 +79,16 @@ def nd_histogram(df: DataFrame, dims: list[str], n: int = 10, limits=None,
 
     Without groups the result is dense (every bin 0..n^d-1, empty ones 0);
     with groups it is sparse unless ``dense`` is set.
+
+    Rows without a bin are counted as nothing rather than filtered out: a
+    row filter here would be pushed below the readers' de-duplication and
+    evaluate the whole feature computation twice per row.
     """
     by = by or []
-    counts = (with_bin(df.select(*by, *dims), dims, n, limits)
-              .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count")))
+    rows = df.select(*by, *dims)
+    counts = (rows.select(*by, flat_bin(rows, dims, n, limits).alias("bin"))
+              .groupBy(*by, "bin").agg(F.count("bin").alias("count"))
+              .where(F.col("count") > 0))
     dense = (not by) if dense is None else dense
     if not dense:
         return counts

@@ -151,10 +151,25 @@ def segment_angles(raw: DataFrame, degrees_per_unit: float = 0.05,
 
 
 def bend(angles: str | Column = "angles", segments: int = BEND_SEGMENTS) -> Column:
-    """Sum of the first ``segments`` segment angles of a row (nulls as 0)."""
+    """Sum of the first ``segments`` segment angles of a row (nulls and
+    missing segments as 0).
+
+    Written as a fixed sum of ``get`` terms rather than a lambda over the
+    array, so it compiles inside whole-stage code generation.
+    """
     col = F.col(angles) if isinstance(angles, str) else angles
-    return F.aggregate(F.slice(col, 1, segments), F.lit(0.0),
-                       lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)))
+    return sum((F.coalesce(F.get(col, i).cast("double"), F.lit(0.0)) for i in range(segments)),
+               F.lit(0.0))
+
+
+def strain_bend(degrees_per_unit: float = 0.05, segments: int = BEND_SEGMENTS,
+                left: str = "left", right: str = "right") -> Column:
+    """``bend(segment_angles(...))`` straight from the strain arrays,
+    without building the whole angle array."""
+    def angle(i: int) -> Column:
+        pair = F.get(F.col(left), i) + F.get(F.col(right), i)
+        return F.coalesce(pair.cast("double") / 2 * degrees_per_unit, F.lit(0.0))
+    return sum((angle(i) for i in range(segments)), F.lit(0.0))
 
 
 def trunk_pitch(acc: str = "acc") -> Column:

@@ -79,8 +79,8 @@ def posture_distribution(spark: SparkSession, root: str, n: int = POSTURE_BINS,
                          degrees_per_unit: float = 0.05) -> DataFrame:
     """Per user, a sparse 2-D histogram of trunk pitch against bend."""
     raw = inputs.raw(spark, root).select("user_uuid", "left", "right", "acc")
-    feats = (R.segment_angles(raw, degrees_per_unit)
-             .select("user_uuid", R.trunk_pitch().alias("pitch"), R.bend("angles").alias("bend")))
+    feats = raw.select("user_uuid", R.trunk_pitch().alias("pitch"),
+                       R.strain_bend(degrees_per_unit).alias("bend"))
     hist = H.nd_histogram(feats, ["pitch", "bend"], n, POSTURE_LIMITS, by=["user_uuid"])
     return hist.select("user_uuid", "bin", (F.col("bin") / n).cast("int").alias("pitch_bin"),
                        (F.col("bin") % n).cast("int").alias("bend_bin"), "count")
