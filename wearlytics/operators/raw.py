@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearlytics.operators.sequence import BUCKET, edge_rows, materialize, positioned
+from wearlytics.operators.sequence import BUCKET, edge_rows, positioned
 from wearlytics.functions.times import utc_day
 
 # Fixed width of the flat raw layout: strain sensors per side.
@@ -99,9 +99,11 @@ def movement_score(raw: DataFrame, window: int = MOVEMENT_WINDOW,
     dropped: d_i = |dx| + |dy| + |dz| against the previous row, and
     movement_i = (d_(i-window+1) + ... + d_i) / window / scale, 0.0 for the
     user's first ``window`` rows.  One (user, day) window pass computes
-    every row whose lookback stays inside its day; that pass is
-    checkpointed, and a day's first rows are finished over the small table
-    of day edges.
+    every row whose lookback stays inside its day, and a day's first rows
+    are finished over the small table of day edges.  Both branches read the
+    pass's input with the same columns, so Spark reuses its (user, day)
+    shuffle: the samples are scanned, de-duplicated and shuffled once, and
+    nothing of full size is written besides that shuffle.
     """
     keep = keep if keep is not None else ["path", "line_no", "ts"]
     order = ["ts", "path", "line_no"]
@@ -113,11 +115,10 @@ def movement_score(raw: DataFrame, window: int = MOVEMENT_WINDOW,
         return sum((F.abs(F.col(a) - F.lag(a).over(w)) for a in MOTION_AXES), F.lit(0))
 
     in_day = Window.partitionBy(user, BUCKET).orderBy(*order)
-    passed = materialize(
-        positioned(df, order)
-        .withColumn("_d", step(in_day))
-        .withColumn("_s", F.sum("_d").over(in_day.rowsBetween(-(window - 1), 0)))
-        .drop("_d"))
+    passed = (positioned(df, order)
+              .withColumn("_d", step(in_day))
+              .withColumn("_s", F.sum("_d").over(in_day.rowsBetween(-(window - 1), 0)))
+              .drop("_d"))
     interior = (passed.where(F.col("_pos") >= window)
                 .select(*cols, (F.col("_s") / window / scale).alias("movement")))
     per_user = Window.partitionBy(user).orderBy(*order)
