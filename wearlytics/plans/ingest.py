@@ -17,7 +17,7 @@ from wearlytics.plans import inputs
 from wearlytics.sinks.files import write_parquet
 from wearlytics.sources.lines import LOG_COLUMNS, RAW_COLUMNS, SCORE_COLUMNS, distinct_lines
 from wearlytics.functions.paths import user_of_path
-from wearlytics.functions.fields import as_long, split_fields
+from wearlytics.functions.fields import as_long, first_field
 
 
 def ingest_points(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +58,13 @@ def ingest_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dropped_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
-    """Per score file of a valid folder: lines read and lines dropped for a
-    missing or non-positive time."""
+    """Per score file of a valid folder: distinct lines read and lines
+    dropped for a missing or non-positive time - an ingest health report
+    that shows which uploads lose rows and how many."""
     lines = distinct_lines(T.read_table(spark, root, T.POINT_LINES)
                            .select("path", "line_no", "line")
                            .where(user_of_path("path").isNotNull()))
-    t = as_long(F.get(split_fields("line"), 0))
+    t = as_long(first_field("line"))
     return (lines.groupBy("path")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count(F.when(F.coalesce(t, F.lit(0)) <= 0, 1)).alias("n_dropped")))
@@ -98,6 +99,13 @@ def write_typed_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str
 INGEST_POINTS_SQL = "WITH " + inputs.SCORE_ROWS_SQL + """SELECT user_uuid, path, line_no, ts,
   score, posture, movement, activity FROM scores"""
 
+DROPPED_LINES_SQL = f"""SELECT path, count(*) AS n_lines,
+  count(*) FILTER (WHERE coalesce(TRY_CAST(string_split(line, ',')[1] AS BIGINT), 0) <= 0)
+    AS n_dropped
+FROM (SELECT DISTINCT path, line_no, line FROM point_lines)
+WHERE regexp_matches(split_part(path, '/', 1), '{inputs.FOLDER_RE}')
+GROUP BY path"""
+
 INGEST_RAW_SQL = "WITH " + inputs.RAW_ROWS_SQL + """SELECT user_uuid, path, line_no, n_sensors,
   "left", "right", acc, gyro, v, ts FROM raw"""
 

@@ -37,7 +37,8 @@ def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
             .parquet(f"{out_dir}/{kind}")
     counts = None
     for kind in KINDS:
-        reader = spark.read.json if kind == "metadata" else spark.read.parquet
+        # One JSON record per line: counting text lines needs no schema pass.
+        reader = spark.read.text if kind == "metadata" else spark.read.parquet
         c = (reader(f"{out_dir}/{kind}").groupBy("user_uuid")
              .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit(kind)))
         counts = c if counts is None else counts.unionByName(c)
