@@ -300,3 +300,17 @@ def test_strain_bend_equals_bend_of_angles(spark):
         assert r.a == pytest.approx(r.b)
     assert got[2].a == pytest.approx((7 + 9) / 2 * 0.05)
     assert got[3].a == 0.0
+
+
+def test_raw_motion_check_on_text_matches_parsed(spark):
+    def line(n, x="1", y="2", z="3", t="1680000000000"):
+        return ",".join(["5"] * (2 * n) + [x, y, z, "4", "5", "6", "3900", t])
+    lines = [line(18), line(2), line(18, x=""), line(2, y="abc"), line(18, z="1.5"),
+             line(2, x="-7"), line(18, t="0"), "1,2,3", ""]
+    df = spark.createDataFrame([(f"{FOLDER}/raw/1680000000000-a.csv", i, s)
+                                for i, s in enumerate(lines)], LINES)
+    parsed = raw_rows(df).where(F.get("acc", 0).isNotNull() & F.get("acc", 1).isNotNull()
+                                & F.get("acc", 2).isNotNull())
+    checked = raw_rows(df, require_motion=True)
+    assert sorted(r.line_no for r in checked.collect()) == \
+        sorted(r.line_no for r in parsed.collect()) == [0, 1, 5]

@@ -35,6 +35,12 @@ def last_field(line: str | Column) -> Column:
     return F.substring_index(_col(line), ",", -1)
 
 
+def field_from_end(line: str | Column, k: int) -> Column:
+    """The k-th part counted from the end (k=1 is the last), for lines with
+    at least k parts, without splitting."""
+    return F.substring_index(F.substring_index(_col(line), ",", -k), ",", 1)
+
+
 def nth_field(line: str | Column, index0: int) -> Column:
     """Part at a 0-based position, null past the end, without splitting."""
     c = _col(line)

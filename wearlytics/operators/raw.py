@@ -92,11 +92,12 @@ def file_quality(raw: DataFrame, files: DataFrame, faulty: str | None = None) ->
 
 def movement_score(raw: DataFrame, window: int = MOVEMENT_WINDOW,
                    scale: float = MOVEMENT_SCALE, user: str = "user_uuid",
-                   keep: list[str] | None = None) -> DataFrame:
+                   keep: list[str] | None = None, axes_complete: bool = False) -> DataFrame:
     """Smoothed movement per raw sample.
 
     Per user in (ts, path, line_no) order, with rows lacking an axis value
-    dropped: d_i = |dx| + |dy| + |dz| against the previous row, and
+    dropped (``axes_complete`` says the input holds no such rows, e.g. when
+    the reader already removed them, and skips the row filter): d_i = |dx| + |dy| + |dz| against the previous row, and
     movement_i = (d_(i-window+1) + ... + d_i) / window / scale, 0.0 for the
     user's first ``window`` rows.  One (user, day) window pass computes
     every row whose lookback stays inside its day, and a day's first rows
@@ -108,8 +109,9 @@ def movement_score(raw: DataFrame, window: int = MOVEMENT_WINDOW,
     keep = keep if keep is not None else ["path", "line_no", "ts"]
     order = ["ts", "path", "line_no"]
     cols = list(dict.fromkeys([user, *order, *keep]))
-    df = (raw.select(*cols, *[F.get("acc", i).alias(a) for i, a in enumerate(MOTION_AXES)])
-          .where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()))
+    df = raw.select(*cols, *[F.get("acc", i).alias(a) for i, a in enumerate(MOTION_AXES)])
+    if not axes_complete:
+        df = df.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
 
     def step(w: Window) -> Column:
         return sum((F.abs(F.col(a) - F.lag(a).over(w)) for a in MOTION_AXES), F.lit(0))

@@ -15,8 +15,9 @@ def scores(spark: SparkSession, root: str, valid_folders_only: bool = True) -> D
     return score_rows(T.read_table(spark, root, T.POINT_LINES), valid_folders_only)
 
 
-def raw(spark: SparkSession, root: str, valid_folders_only: bool = True) -> DataFrame:
-    return raw_rows(T.read_table(spark, root, T.RAW_LINES), valid_folders_only)
+def raw(spark: SparkSession, root: str, valid_folders_only: bool = True,
+        require_motion: bool = False) -> DataFrame:
+    return raw_rows(T.read_table(spark, root, T.RAW_LINES), valid_folders_only, require_motion)
 
 
 def logs(spark: SparkSession, root: str, valid_folders_only: bool = True) -> DataFrame:

@@ -53,8 +53,10 @@ def quality_by_version(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_score(spark: SparkSession, root: str) -> DataFrame:
-    raw = inputs.raw(spark, root).select("user_uuid", "path", "line_no", "ts", "acc")
-    return R.movement_score(raw).select("user_uuid", "path", "line_no", "ts", "movement")
+    raw = inputs.raw(spark, root, require_motion=True).select(
+        "user_uuid", "path", "line_no", "ts", "acc")
+    return R.movement_score(raw, axes_complete=True).select(
+        "user_uuid", "path", "line_no", "ts", "movement")
 
 
 def daily_movement(spark: SparkSession, root: str) -> DataFrame:

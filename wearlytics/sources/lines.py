@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.functions.fields import (as_double, as_int_array, as_long,
-                                         field_count, first_field, last_field,
-                                         nth_field, sensors_per_side, split_fields)
+                                         field_count, field_from_end, first_field,
+                                         last_field, nth_field, sensors_per_side, split_fields)
 from wearlytics.functions.logs import normalize_level
 from wearlytics.functions.paths import user_of_path
 from wearlytics.functions.times import millis_to_ts, parse_app_time
@@ -70,20 +70,28 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
                     F.get("_f", 4).alias("activity")))
 
 
-def raw_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
+def raw_rows(lines: DataFrame, valid_folders_only: bool = True,
+             require_motion: bool = False) -> DataFrame:
     """Raw samples, nested: ``left``, ``right`` strain arrays, ``acc``, ``gyro``.
 
     The width n comes from each line's field count (2n+8 fields), so files
     of 2- and 18-sensor devices land in one table.  Cells that are not
     integers become null in place.  Lines of 7 or fewer fields, and rows
-    without a positive ``t``, are dropped.
+    without a positive ``t``, are dropped; with ``require_motion`` also
+    rows whose x, y or z cell is not an integer (checked on the text, so
+    the check stays cheap where it runs before the shuffle).
     """
     parts = F.col("_f")
     n = F.col("n_sensors")
     # 2n+8 fields put t last; any other count leaves t past the end.
     nf = field_count("line")
     t = F.when(nf % 2 == 0, as_long(last_field("line")))
-    df = (_unique(lines, (nf > 7) & (t > 0), valid_folders_only)
+    keep = (nf > 7) & (t > 0)
+    if require_motion:
+        # x, y, z are the 8th, 7th and 6th fields from the end of a 2n+8 line.
+        for k in (8, 7, 6):
+            keep = keep & field_from_end("line", k).try_cast("int").isNotNull()
+    df = (_unique(lines, keep, valid_folders_only)
           .withColumn("_f", split_fields("line"))
           .withColumn("n_sensors", sensors_per_side(F.size("_f")))
           .select("user_uuid", "path", "line_no", "n_sensors",
