@@ -41,3 +41,20 @@ def read_flat_raw_csv(spark: SparkSession, path: str, width: int = 18) -> DataFr
     df = (spark.read.schema(flat_raw_schema(width)).option("header", "false")
           .option("mode", "PERMISSIVE").csv(path))
     return df.withColumn("ts", F.timestamp_millis("t")).drop("t")
+
+
+def write_text_lines(df: DataFrame, path: str, header: str, column: str = "line",
+                     mode: str = "errorifexists") -> str:
+    """Write one text column as plain lines, each output file starting with
+    ``header``.
+
+    Uses the CSV writer with a single column named by the header, quoting
+    and whitespace trimming off and a separator that text lines do not use,
+    so every line is written exactly as it is.  Each part file carries the
+    header, as Spark's CSV output does, so files can be read one by one.
+    """
+    (df.select(F.col(column).alias(header)).write.mode(mode)
+     .option("header", "true").option("sep", "\u0001").option("quote", "\u0000")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("nullValue", "").option("emptyValue", "").csv(path))
+    return path
