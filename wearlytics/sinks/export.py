@@ -27,10 +27,13 @@ def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
                  logs: DataFrame, raw: DataFrame, points: DataFrame) -> DataFrame:
     """Write every kind under ``out_dir/<kind>/user_uuid=<uuid>/`` and return
     rows (user_uuid, kind, n_rows) counted from what was written."""
-    users = metadata.select("user_uuid")
     parts = {"logs": (logs, "ts"), "raw": (raw, "ts"), "points": (points, "ts")}
     _spread(metadata, None).write.mode("errorifexists").partitionBy("user_uuid") \
         .json(f"{out_dir}/metadata")
+    # The users are read back from the written metadata folders, so the
+    # roll-up that produced them is computed once, not once per kind.
+    users = (spark.read.schema("value string, user_uuid string").text(f"{out_dir}/metadata")
+             .select("user_uuid").distinct())
     for kind, (df, tcol) in parts.items():
         kept = df.join(users, "user_uuid", "left_semi")
         _spread(kept, tcol).write.mode("errorifexists").partitionBy("user_uuid") \
@@ -38,8 +41,11 @@ def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
     counts = None
     for kind in KINDS:
         # One JSON record per line: counting text lines needs no schema pass.
-        reader = spark.read.text if kind == "metadata" else spark.read.parquet
-        c = (reader(f"{out_dir}/{kind}").groupBy("user_uuid")
+        if kind == "metadata":
+            written = spark.read.schema("value string, user_uuid string").text(f"{out_dir}/{kind}")
+        else:
+            written = spark.read.parquet(f"{out_dir}/{kind}")
+        c = (written.groupBy("user_uuid")
              .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit(kind)))
         counts = c if counts is None else counts.unionByName(c)
     expected = users.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in KINDS])))
