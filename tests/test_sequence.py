@@ -123,3 +123,13 @@ def test_range_join_matches_pairs(spark, df, rows):
     got = {(r.path, r.line_no, int(r.start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
            for r in range_join(df, sdf, "ts", "start", "end", bucket_ms=3_600_000).collect()}
     assert got == expected
+
+
+def test_first_in_order_ties_and_null_time(spark):
+    rows = [("a", 5, "p2", 1), ("a", 5, "p1", 9), ("a", 7, "p0", 0),
+            ("b", None, "p9", 3), ("b", 1, "p0", 0), ("c", 2, "p1", 2), ("c", 2, "p1", 1)]
+    df = spark.createDataFrame(rows, "user_uuid string, t bigint, path string, line_no int") \
+        .withColumn("ts", F.timestamp_millis("t")).drop("t")
+    got = {r.user_uuid: (r.path, r.line_no)
+           for r in SQ.nth_in_order(df, 0, ["ts", "path", "line_no"]).collect()}
+    assert got == {"a": ("p1", 9), "b": ("p9", 3), "c": ("p1", 1)}

@@ -142,7 +142,14 @@ def nth_in_order(df: DataFrame, i: int, order_cols: list[str],
     A user's rows 0..i all lie among the first i+1 rows of their days, and
     come first when those are ordered, so only each day's first i+1 rows
     are numbered per user.  Users with ``i`` or fewer rows have no row.
+
+    For ``i == 0`` no row is sorted at all: a per-user minimum of the
+    leading order column (a small partial aggregate) selects the candidate
+    rows by a join on (user, that value), and ``min_by`` over the remaining
+    order columns picks among ties.  Nulls sort first, as in the window.
     """
+    if i == 0:
+        return _first_in_order(df, order_cols, user)
     in_day = Window.partitionBy(user, BUCKET).orderBy(*order_cols)
     per_user = Window.partitionBy(user).orderBy(*order_cols)
     return (with_day_bucket(df, time_col)
@@ -153,6 +160,19 @@ def nth_in_order(df: DataFrame, i: int, order_cols: list[str],
             .drop("_pos", BUCKET))
 
 
+def _first_in_order(df: DataFrame, order_cols: list[str], user: str) -> DataFrame:
+    lead = order_cols[0]
+    first = (df.groupBy(user)
+             .agg(F.when(F.bool_or(F.col(lead).isNull()), F.lit(None))
+                  .otherwise(F.min(lead)).alias("_first"))
+             .withColumnRenamed(user, "_user"))
+    cond = (F.col(user) == F.col("_user")) & F.col(lead).eqNullSafe(F.col("_first"))
+    candidates = df.join(first, cond, "left_semi")
+    rest = [c for c in df.columns if c != user]
+    pick = F.min_by(F.struct(*rest), F.struct(*order_cols))
+    return candidates.groupBy(user).agg(pick.alias("_row")).select(user, "_row.*")
+
+
 def positioned(df: DataFrame, order_cols: list[str], time_col: str = "ts",
                user: str = "user_uuid") -> DataFrame:
     """Add in-day position ``_pos``, day size ``_n`` and the day column."""
