@@ -5,9 +5,10 @@ The same (path, line_no) may be delivered more than once; such rows are
 copies, so every reader keeps one of them.  Catalyst pushes every row
 filter that only reads the line below the de-duplication shuffle, so the
 filters are written as cheap string scans (field counts from commas, the
-time field by position) instead of a split; the full split, the typed
-parse and the user column run once per line after the shuffle, spread over
-its partitions.
+time field by position) instead of a split.  The time columns are derived
+the same way, so a caller's later filter on them is cheap where Catalyst
+pushes it too.  The full split, the typed parse and the user column run
+once per line after the shuffle, spread over its partitions.
 """
 
 from __future__ import annotations
@@ -61,9 +62,7 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     parts = split_fields("line")
     return (_unique(lines, t > 0, valid_folders_only)
             .withColumn("_f", parts)
-            .select("user_uuid", "path", "line_no",
-                    as_long(F.get("_f", 0)).alias("t"),
-                    millis_to_ts(as_long(F.get("_f", 0))).alias("ts"),
+            .select("user_uuid", "path", "line_no", t.alias("t"), millis_to_ts(t).alias("ts"),
                     as_double(F.get("_f", 1)).alias("score"),
                     as_double(F.get("_f", 2)).alias("posture"),
                     as_double(F.get("_f", 3)).alias("movement"),
@@ -100,8 +99,7 @@ def raw_rows(lines: DataFrame, valid_folders_only: bool = True,
                   as_int_array(F.slice(parts, 2 * n + 1, F.lit(3))).alias("acc"),
                   as_int_array(F.slice(parts, 2 * n + 4, F.lit(3))).alias("gyro"),
                   F.get(parts, 2 * n + 6).try_cast("int").alias("v"),
-                  as_long(F.get(parts, 2 * n + 7)).alias("t"),
-                  millis_to_ts(as_long(F.get(parts, 2 * n + 7))).alias("ts")))
+                  t.alias("t"), millis_to_ts(t).alias("ts")))
     return df
 
 
@@ -122,7 +120,7 @@ def log_entries(lines: DataFrame, valid_folders_only: bool = True,
     return (_unique(lines, keep, valid_folders_only)
             .withColumn("_f", split_fields("line"))
             .select("user_uuid", "path", "line_no",
-                    parse_app_time(F.get(parts, 0)).alias("ts"),
+                    ts.alias("ts"),
                     F.trim(F.get(parts, 1)).alias("logger"),
                     normalize_level(F.trim(F.get(parts, 2))).alias("level"),
                     F.trim(F.array_join(F.slice(parts, F.lit(4), F.size(parts) - 3),
