@@ -361,3 +361,24 @@ def test_survey_lines_written_under_header(spark, tmp_path):
     lines = [r.line for r in surveys.survey_flat(spark, root).collect()]
     assert [w for w in written if w != header] == lines
     assert written.count(header) >= 1 and "example.invalid" not in "".join(written)
+
+
+def test_scan_stage_filters_do_not_split_lines(spark, tmp_path, capsys):
+    raw_line = ",".join(["1"] * 36 + ["2", "3", "4", "5", "6", "7", "3900", "1680000000000"])
+    root = write_tables(spark, tmp_path,
+                        raw_lines=([(f"{FOLDER}/raw/1-a.csv", 0, raw_line)], LINES),
+                        point_lines=([(f"{FOLDER}/points/1-a.csv", 0, "1680000000000,50,1,1,x")],
+                                     LINES),
+                        log_lines=([(f"{FOLDER}/logs/1-a.csv", 0,
+                                     "2023-03-04 12:30:05.1, Ble, INFO, hi")], LINES))
+    jobs = [raw.movement_score, raw.posture_distribution, raw.nth_sample,
+            scores.between, scores.one_day, logs.log_search]
+    for job in jobs:
+        job(spark, root).explain("formatted")
+        plan = capsys.readouterr().out
+        # Every Filter that reads the line text sits in the scan stage.
+        line_filters = [section for section in plan.split("\n\n")
+                        if ") Filter" in section.split("\n")[0] and "line#" in section]
+        assert line_filters, job.__name__
+        for section in line_filters:
+            assert "split(" not in section, (job.__name__, section)
