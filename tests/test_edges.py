@@ -382,3 +382,19 @@ def test_scan_stage_filters_do_not_split_lines(spark, tmp_path, capsys):
         assert line_filters, job.__name__
         for section in line_filters:
             assert "split(" not in section, (job.__name__, section)
+
+
+def test_typed_tables_round_trip(spark, data_dir, tmp_path):
+    import os
+    from tests.reference import diff_rows
+    from wearlytics.functions.surveys import PERSONAL_FIELDS
+    root = os.path.join(data_dir, "sf0.001")
+    out = ingest.write_typed_tables(spark, root, str(tmp_path / "typed"))
+    for name, job in [("points", ingest.ingest_points), ("raw", ingest.ingest_raw),
+                      ("logs", ingest.ingest_logs)]:
+        expected = job(spark, root)
+        back = spark.read.parquet(out[name]).select(*expected.columns)
+        assert diff_rows(back.collect(), expected.collect()) == "", name
+    app = spark.read.parquet(out["app_surveys"])
+    present = [c for c in PERSONAL_FIELDS if c in app.columns]
+    assert all(app.where(F.col(c).isNotNull()).count() == 0 for c in present)
