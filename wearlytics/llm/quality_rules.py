@@ -25,7 +25,7 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def hashed_features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+def hashed_features(words: Words, buckets: int = BUCKETS) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each kind, the bucket of every n-gram and each text's first one."""
     data, n = words.data.astype(np.uint32), len(words.data)
     gram = np.zeros(n, np.uint32)
@@ -34,10 +34,12 @@ def hashed_features(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     # A text's last three starts reach past its end; they are n-grams of blanks.
     last = (words.at[1:, None] - np.array([1, 2, 3])).ravel()
     gram[last[last >= 0]] = 0x20202020
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    gram = gram * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+    shift = np.uint64(64 - buckets.bit_length() + 1)
+    gram = gram * np.uint32(0x9E3779B1) >> np.uint32(32 - buckets.bit_length() + 1)
     pair = words.hash.copy()
     pair[1:] = mix(words.hash[1:] * np.uint64(3) + words.hash[:-1])
+    # A word right after itself is one event, whatever the word.
+    pair[1:][words.hash[1:] == words.hash[:-1]] = 0
     return [(gram.astype(np.int64), words.at),
             ((words.hash >> shift).astype(np.int64), words.first),
             ((pair >> shift).astype(np.int64), words.first)]

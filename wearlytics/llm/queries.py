@@ -11,9 +11,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearlytics.llm.mixing import mix_sources
 from wearlytics.llm.near_text import near_duplicates
+from wearlytics.llm.near_vectors import near_vectors
 from wearlytics.llm.packing import pack_documents
+from wearlytics.llm.private_data import pseudonymize
 from wearlytics.llm.quality_rules import judge_quality
+from wearlytics.llm.resampling import select_quality
 from wearlytics.llm.warc import archive_round_trip
 from wearlytics.tables import read_table
 
@@ -26,6 +30,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return archive_round_trip(read_table(spark, root, "pages"))
 
 
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A half of all tokens, drawn with sources, languages and topics evened out."""
+    return mix_sources(read_table(spark, root, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and the classifier's verdict for every document."""
     return judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
@@ -36,6 +45,24 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read_table(spark, root, "documents"), width=4)
 
 
+def selected_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents most like those labelled good, by importance resampling."""
+    return select_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label with a cosine of 0.98 or more, linked and grouped."""
+    return near_vectors(read_table(spark, root, "embeddings"))
+
+
+def pseudonymous_documents(spark: SparkSession, root: str, key: str = "example key") -> DataFrame:
+    """All documents with pseudonyms for the personal data in their texts.
+
+    Pass a secret ``key``; with the default one anybody can link values.
+    """
+    return pseudonymize(read_table(spark, root, "documents"), key)
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents, tokenized and packed into training sequences.
 
