@@ -69,7 +69,21 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             first = last
 
 
-class Words:
+class Spans:
+    """Hashes of any spans of a byte array, from two passes over it."""
+
+    def __init__(self, data: np.ndarray):
+        self.data = data
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _powers(_BASE, len(data))[:-1], out=self._total[1:])
+        self._shift = _powers(_BASE_INVERSE, len(data))
+
+    def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the bytes from each start to its end."""
+        return mix((self._total[end] - self._total[start]) * self._shift[start])
+
+
+class Words(Spans):
     """Words ``[^\\x20\\x09-\\x0D]+`` of each text of a column.
 
     ``start`` and ``end`` are byte positions in ``data``; ``first[i]`` to
@@ -78,7 +92,7 @@ class Words:
 
     def __init__(self, column: pa.Array, lower: bool = True):
         raw, self.at = text_bytes(column)
-        self.data = _LOWER[raw] if lower else raw
+        super().__init__(_LOWER[raw] if lower else raw)
         n = len(raw)
         inside = ~_SPACE[raw]
         before = np.zeros(n + 1, bool)
@@ -94,15 +108,8 @@ class Words:
         self.start = np.flatnonzero(inside & ~before[:n])
         self.end = np.flatnonzero(inside & ~follows) + 1
         self.first = np.searchsorted(self.start, self.at)
-        self._total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE[self.data] * _powers(_BASE, n)[:n], out=self._total[1:])
-        self._shift = _powers(_BASE_INVERSE, n)
         self.hash = self.span_hash(self.start, self.end)
 
-    def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the bytes from each start to its end."""
-        return mix((self._total[end] - self._total[start]) * self._shift[start])
-
     def __len__(self) -> int:
         return len(self.start)
 
