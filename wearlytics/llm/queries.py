@@ -17,10 +17,14 @@ from wearlytics.llm.near_vectors import near_vectors
 from wearlytics.llm.packing import pack_documents
 from wearlytics.llm.private_data import pseudonymize
 from wearlytics.llm.quality_rules import judge_quality
+from wearlytics.llm.repeated_text import remove_repeats
 from wearlytics.llm.resampling import select_quality
+from wearlytics.llm.text_model import score_texts
 from wearlytics.llm.warc import archive_round_trip
 from wearlytics.tables import read_table
 
+#: Documents that scoring doesn't learn from: one in seven, by id.
+HELD_OUT = "crc32(cast(doc_id as string)) % 7 = 2"
 #: File in the tokenizer folder that packing uses.
 TOKENIZER = "word_bpe_49k.json"
 
@@ -35,6 +39,16 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return mix_sources(read_table(spark, root, "documents"))
 
 
+def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones, as counts and a digest."""
+    return remove_repeats(read_table(spark, root, "documents")).drop("kept_text")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of six in seven of them."""
+    return score_texts(read_table(spark, root, "documents"), HELD_OUT)
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and the classifier's verdict for every document."""
     return judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
