@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +18,10 @@ SEQUENCE = 2048
 END_ID = 1
 #: Tokens that a task packs at once.
 GROUP_TOKENS = 1 << 21
+#: New words that are tokenized in one call.
+LEARN_WORDS = 20_000
+#: Input splits that one task reads: a larger task tokenizes fewer words anew.
+SPLITS_A_TASK = 3
 
 
 class WordTokenizer:
@@ -29,27 +34,46 @@ class WordTokenizer:
     def __init__(self, config: str):
         from tokenizers import Tokenizer
         self._model = Tokenizer.from_str(config)
-        self._known: dict[int, int] = {}
-        self._ids = [np.zeros(0, np.uint32)]
+        special = [x for x in json.loads(config).get("added_tokens") or [] if x["special"] and not x["normalized"]]
+        self._border = special[0] if special else None
+        #: Hashes of known words, ascending, and each one's number.
+        self._known, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._flat, self._at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids in a row, and how many each has."""
+        border = self._border
+        if border is None or any(border["content"] in x for x in words):
+            got = [x.ids for x in self._model.encode_batch_fast(words, add_special_tokens=False)]
+            return np.array([i for x in got for i in x], np.uint32), np.array([len(x) for x in got], np.int64)
+        # A special token between words costs less than a call for each.
+        lines = [border["content"].join(words[i:i + 100]) + border["content"] for i in range(0, len(words), 100)]
+        flat = np.concatenate([np.array(x.ids, np.uint32)
+                               for x in self._model.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(flat == border["id"])
+        return flat[flat != border["id"]], np.diff(ends, prepend=-1) - 1
+
     def _learn(self, words: Words, hashes: np.ndarray, example: np.ndarray) -> None:
         data = words.data.tobytes()
-        new = [data[words.start[i]:words.end[i]].decode() for i in example]
-        got = [np.array(x.ids, np.uint32) for x in self._model.encode_batch_fast(new, add_special_tokens=False)]
-        for h in hashes.tolist():
-            self._known[h] = len(self._known)
-        self._at = np.concatenate([self._at, self._at[-1] + np.cumsum([len(x) for x in got])])
-        self._flat = np.concatenate([self._flat, *got])
+        for at in range(0, len(example), LEARN_WORDS):
+            part = example[at:at + LEARN_WORDS]
+            flat, count = self._encode([data[a:b].decode() for a, b in
+                                        zip(words.start[part].tolist(), words.end[part].tolist())])
+            self._flat = np.concatenate([self._flat, flat])
+            self._at = np.concatenate([self._at, self._at[-1] + np.cumsum(count)])
+        known = np.concatenate([self._known, hashes])
+        order = np.argsort(known, kind="stable")
+        self._number = np.concatenate([self._number, len(self._known) + np.arange(len(hashes))])[order]
+        self._known = known[order]
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, END_ID after each text, and where each text's ids start."""
         words = Words(column, lower=False)
         hashes, example, of = np.unique(words.hash, return_index=True, return_inverse=True)
-        new = np.array([h not in self._known for h in hashes.tolist()], bool)
+        new = ~np.isin(hashes, self._known, assume_unique=True)
         if new.any():
             self._learn(words, hashes[new], example[new])
-        number = np.array([self._known[h] for h in hashes.tolist()], np.int64)[of]
+        number = self._number[np.searchsorted(self._known, hashes)][of]
         count = self._at[number + 1] - self._at[number]
         before = np.concatenate([[0], np.cumsum(count)])
         at = before[words.first] + np.arange(len(words.first))
@@ -160,6 +184,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         config = f.read()
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // SPLITS_A_TASK)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").coalesce(tasks).mapInArrow(
         _packed(config), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
         "sequence_id long, offset long")
