@@ -79,12 +79,13 @@ def test_quality_stream_listing_after_lines(spark):
     run()
     got = {r.path.split("/")[-1]: r.verdict for r in J.read_quality(spark, view).collect()}
     assert got == {f"{T0}-empty.csv": "severe"}  # the first file is not listed yet
-    spark.createDataFrame([(path, 100, dt.datetime(2023, 4, 1))], J.LISTING_SCHEMA) \
+    # The listed size is that of eleven lines; ten have arrived.
+    size = 10 * len(f"{good},{T0}\n") + len(f"{bad},{T0}\n")
+    spark.createDataFrame([(path, size, dt.datetime(2023, 4, 1))], J.LISTING_SCHEMA) \
         .write.mode("append").parquet(listing_landing)
     run()
-    got = {r.path.split("/")[-1]: (r.n_rows, r.verdict) for r in J.read_quality(spark, view).collect()}
-    assert got[f"{T0}-r.csv"] == (10, "ok")
-    _land(spark, lines_landing, [(path, 10, f"{bad},{T0 + 10}")])
+    assert J.read_quality(spark, view).where(F.col("n_rows") > 0).count() == 0
+    _land(spark, lines_landing, [(path, 10, f"{bad},{T0 + 10}"), (path, 0, f"{good},{T0}")])
     run()
     got = {r.path.split("/")[-1]: (r.n_rows, r.n_faulty, r.verdict)
            for r in J.read_quality(spark, view).where(F.col("n_rows") > 0).collect()}

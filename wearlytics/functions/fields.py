@@ -58,7 +58,8 @@ def as_long(text: Column) -> Column:
 
 
 def as_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """A decimal number; type suffixes, hex and names of numbers are null."""
+    return F.when(~text.rlike("[^0-9eE+. -]"), text.try_cast("double"))
 
 
 def as_int_array(parts: Column) -> Column:

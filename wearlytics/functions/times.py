@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: Last millisecond of the year 9999, the end of the timestamp range.
+LAST_MS = 253_402_300_799_999
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 # App time text: whole seconds, '_' may stand for ':'.
@@ -23,8 +25,8 @@ def _col(c: str | Column) -> Column:
 
 
 def millis_to_ts(t: str | Column) -> Column:
-    """Epoch milliseconds -> TIMESTAMP (a UTC instant)."""
-    return F.timestamp_millis(_col(t))
+    """Epoch milliseconds -> TIMESTAMP (a UTC instant); null past the year 9999."""
+    return F.timestamp_millis(F.when(_col(t) <= LAST_MS, _col(t)))
 
 
 def ts_to_millis(ts: str | Column) -> Column:

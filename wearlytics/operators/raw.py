@@ -165,6 +165,16 @@ def bend(angles: str | Column = "angles", segments: int = BEND_SEGMENTS) -> Colu
                F.lit(0.0))
 
 
+def solved_bend(angles: str = "alpha", segments: int = BEND_SEGMENTS) -> Column:
+    """Sum of the first solved segment angles; null if one of them is."""
+    return F.aggregate(F.slice(angles, 1, segments), F.lit(0.0), lambda total, x: total + x)
+
+
+def solved_tilt(pitch: str = "pitch", end_y: str = "end_y", end_z: str = "end_z") -> Column:
+    """Trunk tilt in radians: the case's pitch, corrected by where the last segment points."""
+    return F.col(pitch) - 1.5 * F.atan2(end_y, end_z)
+
+
 def strain_bend(degrees_per_unit: float = 0.05, segments: int = BEND_SEGMENTS,
                 left: str = "left", right: str = "right") -> Column:
     """``bend(segment_angles(...))`` straight from the strain arrays,

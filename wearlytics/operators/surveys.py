@@ -27,7 +27,7 @@ def kind_from_name(path: str = "path") -> Column:
 def answered_at(path: str = "path") -> Column:
     """Name text between the first '_' and the first '.', read as whole seconds."""
     name = file_name_of(path)
-    between = F.substring_index(F.substring(name, F.instr(name, "_") + 1, 1 << 20), ".", 1)
+    between = F.substring_index(F.substring(name, F.instr(name, "_") + 1, F.length(name)), ".", 1)
     return F.when(F.instr(name, "_") > 0, parse_whole_seconds(between))
 
 
@@ -48,11 +48,14 @@ def parse_surveys(files: DataFrame, valid_folders_only: bool = True) -> DataFram
               .when(doc.isNull(), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(bad, F.lit("bad_value")))
-    return (df.withColumn("kind", kind_from_name())
-            .withColumn("answered_at", answered_at())
-            .withColumn("_doc", S.parse_document(F.col("content")))
-            .withColumn("reason", reason)
-            .withColumn("valid", F.col("reason").isNull()))
+    out = (df.withColumn("kind", kind_from_name())
+           .withColumn("answered_at", answered_at())
+           .withColumn("_doc", S.parse_document(F.col("content")))
+           .withColumn("reason", reason)
+           .withColumn("valid", F.col("reason").isNull()))
+    # Later row filters stay above a generator.  Below it, each would carry
+    # its own copies of the parse, one for every field that it checks.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def survey_kind(files: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def _entries_text(m: Column, key_fn, value_fn) -> Column:
 
 
 def _capitalised(k: Column) -> Column:
-    return F.concat(F.upper(F.substring(k, 1, 1)), F.substring(k, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(k, 1, 1)), F.substring(k, 2, F.length(k)))
 
 
 def _bool_text(v: Column) -> Column:
@@ -195,12 +198,12 @@ def map_texts(parsed: DataFrame) -> DataFrame:
     return out
 
 
-def _field_text(doc: Column, name: str) -> Column:
-    v = S.value_of(doc, name)
+def _field_text(survey: str, name: str) -> Column:
+    doc = F.col(f"{survey}._doc")
     if name in S.APP_BOOL_MAPS or name in S.HEALTH_BOOL_MAPS or name in S.HEALTH_NUMBER_MAPS:
         return map_text(doc, name)
     if name in S.APP_NUMBERS or name in S.HEALTH_NUMBERS:
-        return S.number_text(v)
+        return S.number_text(F.col(f"{survey}.content"), name)
     return F.coalesce(S.string_of(doc, name), F.lit("-"))
 
 
@@ -209,35 +212,40 @@ def flat_header() -> str:
     return ";".join(S.FLAT_APP_FIELDS + S.FLAT_HEALTH_FIELDS)
 
 
-def latest_valid(parsed: DataFrame, kind: str) -> DataFrame:
-    """Per user the valid document of ``kind`` with the greatest answered_at
-    (ties: greatest path)."""
-    pick = F.max_by(F.struct("path", "_doc"), F.struct("answered_at", "path"))
-    return (parsed.where(F.col("valid") & (F.col("kind") == kind))
-            .groupBy("user_uuid").agg(pick.alias("_p"))
-            .select("user_uuid", F.col("_p.path").alias("path"), F.col("_p._doc").alias("_doc")))
+def latest_valid(parsed: DataFrame, *kinds: str) -> DataFrame:
+    """Per user and kind the valid document with the greatest answered_at
+    (ties: greatest path), in a column named by the kind; null without one.
 
+    Both kinds are picked in one aggregate over all rows.
+    """
+    def pick(kind: str) -> Column:
+        wanted = F.col("valid") & (F.col("kind") == kind)
+        return F.max_by(F.struct("path", "content", "_doc"),
+                        F.when(wanted, F.struct("answered_at", "path"))).alias(kind)
+    return parsed.groupBy("user_uuid").agg(*(pick(k) for k in kinds))
 
-def flat_lines(parsed: DataFrame) -> DataFrame:
-    """One flat line per user pairing the latest valid app and health survey."""
-    app = latest_valid(parsed, S.APP).withColumnRenamed("path", "app_path") \
-        .withColumnRenamed("_doc", "_app")
-    health = latest_valid(parsed, S.HEALTH).withColumnRenamed("path", "health_path") \
-        .withColumnRenamed("_doc", "_health")
-    fields = ([_field_text(F.col("_app"), n) for n in S.FLAT_APP_FIELDS]
-              + [_field_text(F.col("_health"), n) for n in S.FLAT_HEALTH_FIELDS])
+
+def flat_lines(parsed: DataFrame, hidden: tuple[str, ...] = ()) -> DataFrame:
+    """One flat line per user pairing the latest valid app and health survey.
+
+    Fields named in ``hidden`` are '-'.
+    """
+    latest = latest_valid(parsed, S.APP, S.HEALTH)
+    fields = [F.lit("-") if n in hidden else _field_text(kind, n)
+              for kind, names in ((S.APP, S.FLAT_APP_FIELDS), (S.HEALTH, S.FLAT_HEALTH_FIELDS)) for n in names]
     line = F.concat_ws(";", *fields)
     line = F.replace(F.replace(F.replace(line, F.lit("\n"), F.lit(" | ")),
                                F.lit("\t"), F.lit(" ")), F.lit('"'), F.lit(""))
-    return (app.join(health, "user_uuid")
-            .select("user_uuid", "app_path", "health_path", line.alias("line")))
+    return (latest.where(F.col(S.APP).isNotNull() & F.col(S.HEALTH).isNotNull())
+            .select("user_uuid", F.col(f"{S.APP}.path").alias("app_path"),
+                    F.col(f"{S.HEALTH}.path").alias("health_path"), line.alias("line")))
 
 
 def benefit_vs_score(parsed: DataFrame, summary: DataFrame) -> DataFrame:
     """Users grouped by their latest app survey's deviceBenefit: number of
     users and plain mean of their average score."""
-    latest = latest_valid(parsed, S.APP).select(
-        "user_uuid", S.string_of(F.col("_doc"), "deviceBenefit").alias("deviceBenefit"))
+    latest = latest_valid(parsed, S.APP).where(F.col(S.APP).isNotNull()).select(
+        "user_uuid", S.string_of(F.col(f"{S.APP}._doc"), "deviceBenefit").alias("deviceBenefit"))
     return (latest.join(summary.select("user_uuid", "average_score"), "user_uuid")
             .groupBy("deviceBenefit")
             .agg(F.count(F.lit(1)).alias("n_users"),

@@ -1,38 +1,54 @@
 """Ingest jobs: typed tables from the store's line and file tables.
 
-Each ``ingest_*`` job returns the typed table; ``write_*`` persists it in
-the layout later jobs read (partitioned by user and UTC day, so a day's or
-a user's files are found by partition pruning).
+Each ``ingest_*`` job writes its typed tables under ``out_dir`` (a new
+folder in the shared folder when not given) and returns the rows read back.
+Data rows are partitioned by user and UTC day, so a user's or a day's files
+are found by partition pruning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlytics import tables as T
-from wearlytics.functions.times import utc_day
+from wearlytics.functions.times import LAST_MS, utc_day
 from wearlytics.operators import surveys as SV
 from wearlytics.plans import inputs
+from wearlytics.session import fresh_dir
 from wearlytics.sinks.files import write_parquet
 from wearlytics.sources.lines import LOG_COLUMNS, RAW_COLUMNS, SCORE_COLUMNS, distinct_lines
 from wearlytics.functions.paths import user_of_path
 from wearlytics.functions.fields import as_long, first_field
 
 
-def ingest_points(spark: SparkSession, root: str) -> DataFrame:
-    """Score rows of valid upload folders, one per (path, line_no)."""
-    return inputs.scores(spark, root).select(*SCORE_COLUMNS)
+def _by_day(rows: DataFrame, day: Column, path: str) -> DataFrame:
+    """Write rows partitioned by user and day and read them back."""
+    out = rows.withColumn("day", day)
+    write_parquet(out.repartition("user_uuid", "day"), path, ["user_uuid", "day"])
+    return rows.sparkSession.read.schema(out.schema).parquet(path).select(*rows.columns)
 
 
-def ingest_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Nested raw samples of every device width in one table."""
-    return inputs.raw(spark, root).select(*RAW_COLUMNS)
+def ingest_points(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score rows of valid upload folders, one per (path, line_no).
+
+    Writes ``points`` and, per file, the count of ``dropped_lines``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "typed-points")
+    write_parquet(dropped_lines_per_file(spark, root), f"{out_dir}/dropped_lines")
+    return _by_day(inputs.scores(spark, root).select(*SCORE_COLUMNS), utc_day("ts"), f"{out_dir}/points")
+
+
+def ingest_raw(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Nested raw samples of every device width in one table, written as ``raw``."""
+    out_dir = out_dir or fresh_dir(spark, "typed-raw")
+    return _by_day(inputs.raw(spark, root).select(*RAW_COLUMNS), utc_day("ts"), f"{out_dir}/raw")
 
 
-def ingest_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed log entries of valid upload folders."""
-    return inputs.logs(spark, root).select(*LOG_COLUMNS)
+def ingest_logs(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Parsed log entries of valid upload folders, written as ``logs``."""
+    out_dir = out_dir or fresh_dir(spark, "typed-logs")
+    return _by_day(inputs.logs(spark, root).select(*LOG_COLUMNS), F.to_date("ts"), f"{out_dir}/logs")
 
 
 def timed_surveys(spark: SparkSession, root: str) -> DataFrame:
@@ -44,13 +60,22 @@ def timed_surveys(spark: SparkSession, root: str) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def ingest_feedback(spark: SparkSession, root: str) -> DataFrame:
+def ingest_feedback(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One row per survey file: kind by name, answered_at and validity.
 
     A file is valid when its document is valid for its kind and its name
-    carries a readable answer time.
+    carries a readable answer time.  Writes ``app_surveys`` and
+    ``health_surveys`` without personal fields, ``survey_rejects`` with the
+    reason, and ``survey_files``, which is returned.
     """
-    return timed_surveys(spark, root).select("user_uuid", "path", "kind", "answered_at", "valid")
+    out_dir = out_dir or fresh_dir(spark, "typed-surveys")
+    parsed = timed_surveys(spark, root)
+    write_parquet(SV.app_surveys(parsed), f"{out_dir}/app_surveys")
+    write_parquet(SV.health_surveys(parsed), f"{out_dir}/health_surveys")
+    write_parquet(SV.rejects(parsed), f"{out_dir}/survey_rejects")
+    files = parsed.select("user_uuid", "path", "kind", "answered_at", "valid")
+    write_parquet(files, f"{out_dir}/survey_files")
+    return spark.read.schema(files.schema).parquet(f"{out_dir}/survey_files")
 
 
 def ingest_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -67,32 +92,16 @@ def dropped_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
     t = as_long(first_field("line"))
     return (lines.groupBy("path")
             .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count(F.when(F.coalesce(t, F.lit(0)) <= 0, 1)).alias("n_dropped")))
+                 F.count(F.when(~F.coalesce(t.between(1, LAST_MS), F.lit(False)), 1)).alias("n_dropped")))
 
 
 def write_typed_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write the typed score, raw and log tables and the survey tables.
-
-    Scores and raw samples are partitioned by user and UTC day; personal
-    survey fields are removed before anything is written; rejected survey
-    files are kept apart with their reason.
-    """
-    out = {}
-    for name, df in [("points", ingest_points(spark, root)), ("raw", ingest_raw(spark, root))]:
-        day = utc_day("ts")
-        out[name] = write_parquet(df.withColumn("day", day).repartition("user_uuid", "day"),
-                                  f"{out_dir}/{name}", ["user_uuid", "day"])
-    logs = ingest_logs(spark, root)
-    out["logs"] = write_parquet(logs.withColumn("day", F.to_date("ts"))
-                                .repartition("user_uuid", "day"),
-                                f"{out_dir}/logs", ["user_uuid", "day"])
-    parsed = timed_surveys(spark, root)
-    out["app_surveys"] = write_parquet(SV.app_surveys(parsed), f"{out_dir}/app_surveys")
-    out["health_surveys"] = write_parquet(SV.health_surveys(parsed), f"{out_dir}/health_surveys")
-    out["survey_rejects"] = write_parquet(SV.rejects(parsed), f"{out_dir}/survey_rejects")
-    out["dropped_lines"] = write_parquet(dropped_lines_per_file(spark, root),
-                                         f"{out_dir}/dropped_lines")
-    return out
+    """Run all ingest jobs into one folder; the written tables by name."""
+    for job in (ingest_points, ingest_raw, ingest_logs, ingest_feedback):
+        job(spark, root, out_dir)
+    return {name: f"{out_dir}/{name}" for name in
+            ("points", "raw", "logs", "app_surveys", "health_surveys", "survey_rejects",
+             "survey_files", "dropped_lines")}
 
 
 # Reference SQL (DuckDB) of the ingest jobs, over the input tables.

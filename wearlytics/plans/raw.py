@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearlytics import tables as T
 from wearlytics.functions.fields import field_count, sensors_per_side
 from wearlytics.functions.paths import folder_of, kind_of
+from wearlytics.functions.times import utc_day
 from wearlytics.operators import histogram as H
 from wearlytics.operators import raw as R
 from wearlytics.plans import inputs
+from wearlytics.sources.activity import latest_note_per_day
 from wearlytics.sources.catalog import version_text
 from wearlytics.sources.lines import distinct_lines
 
@@ -18,6 +22,7 @@ from wearlytics.sources.lines import distinct_lines
 # +-35 degrees, 10 bins each.
 POSTURE_LIMITS = [(-60.0, 60.0), (-35.0, 35.0)]
 POSTURE_BINS = 10
+SOLVED_LIMITS = [(math.radians(a), math.radians(b)) for a, b in POSTURE_LIMITS]
 
 
 def pack_arrays(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +93,24 @@ def posture_distribution(spark: SparkSession, root: str, n: int = POSTURE_BINS,
                        (F.col("bin") % n).cast("int").alias("bend_bin"), "count")
 
 
+def posture_by_activity(spark: SparkSession, root: str, n: int = POSTURE_BINS) -> DataFrame:
+    """Per user and self-reported activity, the posture distribution of the day's samples.
+
+    Uses solved angles: bend is the sum of the first nine segment angles,
+    tilt the case's pitch less 1.5 times the last segment's direction.
+    """
+    raw = inputs.raw(spark, root).select("user_uuid", "path", "line_no", utc_day("ts").alias("day"))
+    solved = (T.read_table(spark, root, T.SOLVED_ANGLES)
+              .select("path", "line_no", R.solved_tilt("pitch", "end_y", "end_z").alias("tilt"),
+                      R.solved_bend("alpha").alias("bend")).distinct())
+    notes = latest_note_per_day(inputs.activities(spark, root)).select("user_uuid", "day", "label")
+    samples = raw.join(solved, ["path", "line_no"]).join(notes, ["user_uuid", "day"], "left")
+    hist = H.nd_histogram(samples, ["tilt", "bend"], n, SOLVED_LIMITS, by=["user_uuid", "label"])
+    total = Window.partitionBy("user_uuid", "label")
+    return hist.select("user_uuid", "label", "bin", F.col("count").alias("n_samples"),
+                       (F.col("count") / F.sum("count").over(total)).alias("share"))
+
+
 # Reference SQL (DuckDB) of the raw-sample jobs, over the input tables.
 _RAW = "WITH " + inputs.RAW_ROWS_SQL
 

@@ -7,10 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.functions.times import utc_day, utc_instant
+from wearlytics import tables as T
+from wearlytics.functions.paths import begin_ms_of_name, file_name_of, user_of_path
+from wearlytics.functions.times import utc_day, utc_day_of_millis, utc_instant
 from wearlytics.operators import scores as SC
 from wearlytics.operators import sequence as SQ
 from wearlytics.plans import inputs
+from wearlytics.sources.files import files_of_kind, with_begin_ms
+from wearlytics.sources.lines import SCORE_COLUMNS, score_rows
 
 STUDY_BEGIN = dt.datetime(2023, 1, 1)
 STUDY_END = dt.datetime(2024, 1, 1)
@@ -74,6 +78,32 @@ def one_day(spark: SparkSession, root: str, day=dt.date(2023, 6, 1)) -> DataFram
             .select("user_uuid", "path", "line_no", "ts", "score"))
 
 
+def user_day_scores(spark: SparkSession, root: str, user_uuid: str | None = None,
+                    day: dt.date | None = None) -> DataFrame:
+    """One user's score rows of one UTC day, from the files that can reach it.
+
+    A file can when its name gives a begin before the day's end, or none.
+    Other files' lines are filtered out by their path, before any parsing.
+    By default, the user with most score files in the listing, and the day
+    on which most of them begin.
+    """
+    if user_uuid is None or day is None:
+        begun = (with_begin_ms(files_of_kind(inputs.listing(spark, root), "points"))
+                 .where(F.col("begin_ms") > 0).withColumn("user_uuid", user_of_path("path"))
+                 .where(F.col("user_uuid").isNotNull() if user_uuid is None else F.col("user_uuid") == user_uuid))
+        if user_uuid is None:
+            top = begun.groupBy("user_uuid").count().orderBy(F.desc("count"), "user_uuid").first()
+            user_uuid = top["user_uuid"] if top else ""
+        if day is None:
+            top = (begun.where(F.col("user_uuid") == user_uuid)
+                   .groupBy(utc_day_of_millis("begin_ms").alias("day")).count().orderBy(F.desc("count"), "day").first())
+            day = top["day"] if top else dt.date(1970, 1, 1)
+    low, high = utc_instant(day), utc_instant(day + dt.timedelta(days=1))
+    lines = T.read_table(spark, root, T.POINT_LINES).where(
+        (user_of_path("path") == user_uuid) & (begin_ms_of_name(file_name_of("path")) < F.unix_millis(high)))
+    return (score_rows(lines).where((F.col("ts") >= low) & (F.col("ts") < high)).select(*SCORE_COLUMNS))
+
+
 def epoch_to_ts(spark: SparkSession, root: str) -> DataFrame:
     rows = inputs.scores(spark, root, valid_folders_only=False)
     return rows.select("path", "line_no", "t", "ts")
@@ -82,15 +112,13 @@ def epoch_to_ts(spark: SparkSession, root: str) -> DataFrame:
 def data_points(spark: SparkSession, root: str, value: str = "posture") -> DataFrame:
     """(time in ms, value) pairs; a null value fails the job.
 
-    The check is part of the plan (``raise_error`` on a null), so it runs
-    where the rows are and no result is returned when it fails.
+    The check is a row filter, so it runs where the rows are, also for a
+    caller that only counts them or selects other columns.
     """
     rows = inputs.scores(spark, root)
-    checked = F.when(F.col(value).isNull(),
-                     F.raise_error(F.lit(f"null {value} in score rows")).cast("double")) \
-        .otherwise(F.col(value))
-    return rows.select("user_uuid", F.unix_millis("ts").alias("t_ms"),
-                       checked.cast("double").alias("value"))
+    fails = F.raise_error(F.lit(f"null {value} in score rows")).cast("boolean")
+    return (rows.where(F.when(F.col(value).isNull(), fails).otherwise(True))
+            .select("user_uuid", F.unix_millis("ts").alias("t_ms"), F.col(value).cast("double").alias("value")))
 
 
 def diff(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,8 @@ def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
         if kind == "metadata":
             written = spark.read.schema("value string, user_uuid string").text(f"{out_dir}/{kind}")
         else:
-            written = spark.read.parquet(f"{out_dir}/{kind}")
+            # A kind without rows leaves no file to infer a schema from.
+            written = spark.read.schema("user_uuid string").parquet(f"{out_dir}/{kind}")
         c = (written.groupBy("user_uuid")
              .agg(F.count(F.lit(1)).alias("n_rows")).withColumn("kind", F.lit(kind)))
         counts = c if counts is None else counts.unionByName(c)

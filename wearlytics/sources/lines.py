@@ -21,7 +21,7 @@ from wearlytics.functions.fields import (as_double, as_int_array, as_long,
                                          last_field, nth_field, sensors_per_side, split_fields)
 from wearlytics.functions.logs import normalize_level
 from wearlytics.functions.paths import user_of_path
-from wearlytics.functions.times import millis_to_ts, parse_app_time
+from wearlytics.functions.times import LAST_MS, millis_to_ts, parse_app_time
 
 LINE_KEY = ["path", "line_no"]
 
@@ -60,7 +60,7 @@ def score_rows(lines: DataFrame, valid_folders_only: bool = True) -> DataFrame:
     """
     t = as_long(first_field("line"))
     parts = split_fields("line")
-    return (_unique(lines, t > 0, valid_folders_only)
+    return (_unique(lines, t.between(1, LAST_MS), valid_folders_only)
             .withColumn("_f", parts)
             .select("user_uuid", "path", "line_no", t.alias("t"), millis_to_ts(t).alias("ts"),
                     as_double(F.get("_f", 1)).alias("score"),
@@ -85,7 +85,7 @@ def raw_rows(lines: DataFrame, valid_folders_only: bool = True,
     # 2n+8 fields put t last; any other count leaves t past the end.
     nf = field_count("line")
     t = F.when(nf % 2 == 0, as_long(last_field("line")))
-    keep = (nf > 7) & (t > 0)
+    keep = (nf > 7) & t.between(1, LAST_MS)
     if require_motion:
         # x, y, z are the 8th, 7th and 6th fields from the end of a 2n+8 line.
         for k in (8, 7, 6):

@@ -22,7 +22,8 @@ from wearlytics.functions.times import utc_day
 from wearlytics.operators import raw as R
 from wearlytics.operators import scores as SC
 from wearlytics.operators import sequence as SQ
-from wearlytics.sources.lines import LOG_COLUMNS, SCORE_COLUMNS, log_entries, raw_rows, score_rows
+from wearlytics.sources.lines import (LOG_COLUMNS, SCORE_COLUMNS, distinct_lines, log_entries,
+                                      raw_rows, score_rows)
 from wearlytics.streaming.store import append_new, read_if_exists, read_view, write_view_batch
 
 LINE_SCHEMA = "path string, line_no int, line string"
@@ -163,31 +164,44 @@ def quality_stream(spark: SparkSession, lines_landing: str, listing_landing: str
                    max_files_per_trigger: int | None = None,
                    available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Quality verdict per raw file from two streams: raw lines and the
-    file listing.  A file's verdict is written when it is listed, and
-    rewritten if more of its lines arrive later."""
+    file listing.
+
+    A file gets its verdict once it is complete: when it is listed and the
+    bytes of its distinct lines, each with its line break, add up to the
+    listed size.  An empty file is complete as soon as it is listed."""
     def bucket(path: str = "path"):
         return F.pmod(F.xxhash64(path), F.lit(PATH_BUCKETS)).cast("int").alias("bucket")
 
     lines = file_stream(spark, lines_landing, LINE_SCHEMA, max_files_per_trigger).select(
         F.lit("line").alias("src"), "path", "line_no", "line",
-        F.lit(None).cast("timestamp").alias("modified_at"))
+        F.lit(None).cast("bigint").alias("size_bytes"))
     listing = file_stream(spark, listing_landing, LISTING_SCHEMA, max_files_per_trigger).select(
         F.lit("file").alias("src"), "path", F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("string").alias("line"), "modified_at")
+        F.lit(None).cast("string").alias("line"), "size_bytes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            facts = (raw_rows(batch.where(F.col("src") == "line"), valid_folders_only=False)
-                     .select("path", "line_no", R.faulty_row().alias("faulty"), bucket()))
+            arrived = batch.where(F.col("src") == "line")
+            parsed = (raw_rows(arrived, valid_folders_only=False)
+                      .select("path", "line_no", R.faulty_row().alias("faulty")))
+            # Lines that the parser drops count towards a file's size too.
+            facts = (distinct_lines(arrived.select("path", "line_no", "line"))
+                     .select("path", "line_no", (F.octet_length("line") + 1).alias("n_bytes"))
+                     .join(parsed, LINE_KEY, "left")
+                     .select("path", "line_no", "n_bytes", "faulty", bucket()))
             append_new(facts, facts_dir, LINE_KEY, ["bucket"])
             files = (batch.where((F.col("src") == "file") & (kind_of("path") == "raw"))
-                     .select("path", bucket()))
+                     .select("path", "size_bytes", bucket()))
             append_new(files, files_dir, ["path"], ["bucket"])
             touched = batch.select("path", bucket()).distinct()
             listed = _stored(spark, files_dir, files, touched, ["bucket", "path"])
             stored = _stored(spark, facts_dir, facts, listed, ["bucket", "path"])
-            write_view_batch(R.file_quality(stored, listed, faulty="faulty"), view_dir, batch_id)
+            received = stored.groupBy("path").agg(F.sum("n_bytes").alias("received"))
+            complete = (listed.join(received, "path", "left")
+                        .where(F.coalesce("received", F.lit(0)) == F.col("size_bytes")))
+            write_view_batch(R.file_quality(stored.where(F.col("faulty").isNotNull()), complete, faulty="faulty"),
+                             view_dir, batch_id)
         finally:
             batch.unpersist()
 

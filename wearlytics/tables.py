@@ -17,6 +17,7 @@ RAW_LINES = "raw_lines"
 LOG_LINES = "log_lines"
 FEEDBACK_FILES = "feedback_files"
 ACTIVITY_FILES = "activity_files"
+SOLVED_ANGLES = "solved_angles"
 
 LINE_TABLES = (POINT_LINES, RAW_LINES, LOG_LINES)
 
