@@ -14,6 +14,7 @@ from wearlytics.functions.times import utc_day
 from wearlytics.operators import histogram as H
 from wearlytics.operators import raw as R
 from wearlytics.plans import inputs
+from wearlytics.plans.ingest import INGEST_DAILY_ACTIVITY_SQL
 from wearlytics.sources.activity import latest_note_per_day
 from wearlytics.sources.catalog import version_text
 from wearlytics.sources.lines import distinct_lines
@@ -181,3 +182,21 @@ FROM movement GROUP BY user_uuid, day"""
 NTH_SAMPLE_SQL = _RAW + """SELECT user_uuid, ts, path, line_no, acc FROM (
   SELECT *, row_number() OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) - 1 AS i
   FROM raw) WHERE i = 0"""
+
+POSTURE_BY_ACTIVITY_SQL = _RAW + f""", solved AS (
+  SELECT DISTINCT path, line_no, pitch - 1.5 * atan2(end_y, end_z) AS tilt,
+    CASE WHEN len(list_filter(alpha[1:9], lambda x: x IS NULL)) = 0 THEN list_sum(alpha[1:9]) END AS bend
+  FROM solved_angles),
+notes AS (
+  SELECT user_uuid, CAST(time AS DATE) AS day, arg_max(label, (time, path)) AS label
+  FROM ({INGEST_DAILY_ACTIVITY_SQL}) GROUP BY ALL),
+binned AS (
+  SELECT raw.user_uuid, label,
+    CAST(greatest(0, floor((tilt + radians(60)) / (radians(120) + 1e-8) * 10)) * 10
+         + greatest(0, floor((bend + radians(35)) / (radians(70) + 1e-8) * 10)) AS BIGINT) AS bin
+  FROM raw JOIN solved USING (path, line_no)
+  LEFT JOIN notes ON notes.user_uuid = raw.user_uuid AND notes.day = CAST(raw.ts AS DATE)
+  WHERE tilt IS NOT NULL AND bend IS NOT NULL AND NOT isnan(tilt) AND NOT isnan(bend)),
+counted AS (SELECT user_uuid, label, bin, count(*) AS n_samples FROM binned WHERE bin < 100 GROUP BY ALL)
+SELECT user_uuid, label, CAST(bin AS INTEGER) AS bin, n_samples,
+  n_samples / sum(n_samples) OVER (PARTITION BY user_uuid, label) AS share FROM counted"""
