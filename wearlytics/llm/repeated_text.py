@@ -188,13 +188,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     slots = (docs.mapInArrow(_short_strings, "slot int, low long, high long").groupBy("slot")
              .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("slot"))
-    rows = written(docs.mapInArrow(_phrase_rows(_filter(slots)),
-                                   "slot int, content long, doc_id long, first int, n int"), "phrases")
+    shared = _filter(slots)
+    rows = written(docs.mapInArrow(_phrase_rows(shared), "slot int, content long, doc_id long, first int, n int"), "phrases")
+    shared.destroy()
     mixed = rows.groupBy("slot").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("slot")
     firsts = rows.groupBy("content").agg(F.min("doc_id").alias("low")).mapInArrow(_pair_slots, "slot int")
-    windows = docs.mapInArrow(_window_rows(_filter(mixed), _filter(firsts)), "content long, doc_id long, first int")
+    filters = _filter(mixed), _filter(firsts)
+    windows = written(docs.mapInArrow(_window_rows(*filters), "content long, doc_id long, first int"), "windows")
+    for one in filters:
+        one.destroy()
     found = (_later(rows).select("doc_id", "first", "n")
-             .unionByName(_later(written(windows, "windows")).select("doc_id", "first", F.lit(1).alias("n"))))
+             .unionByName(_later(windows).select("doc_id", "first", F.lit(1).alias("n"))))
     runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return docs.join(runs, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
