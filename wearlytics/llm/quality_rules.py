@@ -62,17 +62,16 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(batch.num_rows):
                 own = bucket[at[i]:at[i + 1]]
                 shares[i, k] = np.bincount(own, minlength=BUCKETS) / max(len(own), 1)
-        yield pa.record_batch([batch.column("good"), pa.array([x.tobytes() for x in shares], pa.binary())],
+        yield pa.record_batch([batch.column("good"), pa.array([(x * 256).astype(np.float16).tobytes() for x in shares], pa.binary())],
                               ["good", "shares"])
 
 
 def _descend(x: np.ndarray, good: np.ndarray, steps: int, rate: float, decay: float) -> np.ndarray:
     """Weights of a logistic regression; the last one is the intercept."""
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    w, mean, square = (np.zeros(x.shape[1], np.float32) for _ in range(3))
+    w, mean, square = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for t in range(1, steps + 1):
-        miss = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - good
-        slope = (miss.astype(np.float32) @ x) / len(x) + decay * w
+        miss = 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30))) - good
+        slope = np.append(miss.astype(np.float32) @ x, miss.sum()).astype(np.float32) / len(x) + decay * w
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         w -= rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
@@ -96,13 +95,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     good = rows.column("good").to_numpy()
     if len(set(good.tolist())) < 2:
         return np.zeros((KINDS, BUCKETS)), 0.0, 30.0
-    x = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in rows.column("shares").combine_chunks()])
-    del rows
-    scale = 1 / (np.sqrt((x**2).mean(0)) + 1e-4)
+    # The held-out fifth goes last, so that both parts are views of one array.
+    order = np.argsort(np.arange(len(good)) % 5 == 4, kind="stable")
+    good, cut = good[order], len(good) - len(good) // 5
+    x, shares = np.empty((len(good), KINDS * BUCKETS), np.float32), rows.column("shares").combine_chunks()
+    for i, k in enumerate(order.tolist()):
+        x[i] = np.frombuffer(shares[k].as_buffer(), np.float16)
+    x /= 256
+    del rows, shares
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + 1e-4)
     x *= scale / np.sqrt(KINDS * BUCKETS)
-    held = np.arange(len(x)) % 5 == 4
-    w = _descend(x[~held], good[~held], 300, 0.05, 1e-4)
-    held = held if len(set(good[held].tolist())) == 2 else ~held
+    w = _descend(x[:cut], good[:cut], 300, 0.05, 1e-4)
+    held = slice(cut, None) if len(set(good[cut:].tolist())) == 2 else slice(0, cut)
     slope, base = _descend((x[held] @ w[:-1])[:, None], good[held], 400, 0.05, 1e-3)
     weights = (w[:-1] * scale / np.sqrt(KINDS * BUCKETS)).reshape(KINDS, BUCKETS)
     return weights.astype(np.float64), float(slope), float(base)
