@@ -7,15 +7,19 @@ what is unique at one length is not looked at again:
 1. Of the short strings inside each LENGTH-byte window, the one of smallest
    hash stands for the window.  Equal windows have equal ones, and neighbours
    mostly share theirs, so few have to be compared between documents.
-2. A run of windows with one such string is a phrase.  Equal phrases are
-   ranked by their first document; all later ones are covered.
-3. Only where one short string is in different phrases are the single windows
+2. A run of windows with one such string is a phrase, and some PHRASES
+   phrases in a row make a section, whose bounds depend on its text alone.
+   Equal sections are ranked by their first document; all later ones are
+   covered, and only the first goes on.  So copies of a text cost little.
+3. Equal phrases are ranked in the same way.
+4. Only where one short string is in different phrases are the single windows
    ranked, each phrase's at its first document.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +32,15 @@ from wearlytics.llm.words import Spans, mix, pieces, text_bytes
 
 LENGTH = 50
 SHORT = 24
+#: Phrases in a section, on average.
+PHRASES = 32
 #: Bits of the filters that tell tasks which short strings still matter.
 FILTER_BITS = 28
 BLOCK_BITS = 20
+#: Texts are read in pieces of so many bytes, whose arrays stay in the processor's cache.
+PIECE = 1 << 18
+
+SEEN = "block int, one binary, several binary"
 
 
 def phrases(spans: Spans, at: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -56,41 +66,114 @@ def phrases(spans: Spans, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[first], text[first], first, last - first
 
 
+def sections(spans: Spans, short: np.ndarray, text: np.ndarray, first: np.ndarray,
+             n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of phrases: their content's hash, text, first window, windows and phrases."""
+    new = (short % np.uint64(PHRASES) == 0) | (np.diff(text, prepend=-1) != 0)
+    head = np.flatnonzero(new)
+    size = np.diff(head, append=len(short))
+    begin, tail = first[head], head + size - 1
+    end = first[tail] + n[tail]
+    return spans.span_hash(begin, end + LENGTH - 1), text[head], begin, end - begin, size
+
+
 def _slot(short: np.ndarray) -> np.ndarray:
     return (mix(short + np.uint64(1)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def _has(bits: np.ndarray, short: np.ndarray) -> np.ndarray:
-    slot = _slot(short)
+    return _marked(bits, _slot(short))
+
+
+def _marked(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _short_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+def _section_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, PIECE):
+        data, at = text_bytes(batch.column("text"))
+        spans = Spans(data)
+        content, text, first, n, _ = sections(spans, *phrases(spans, at))
+        yield pa.record_batch(
+            [pa.array(content.view(np.int64)), pa.array(batch.column("doc_id").to_numpy()[text]),
+             pa.array((first - at[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
+            ["content", "doc_id", "first", "n"])
+
+
+def _new_phrases(begun: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Phrases in sections that no earlier document has: the texts' spans and starts, then
+    each phrase's short string, doc_id, text, first window and windows."""
+    for batch in pieces(batches, PIECE):
         data, at = text_bytes(batch.column("text"))
-        short, text, _, _ = phrases(Spans(data), at)
-        ids = batch.column("doc_id").to_numpy()[text]
-        slot = _slot(short)
-        order = np.lexsort((ids, slot))
-        slot, ids = slot[order], ids[order]
-        head = np.flatnonzero(np.diff(slot, prepend=-1))
-        tail = np.append(head[1:], len(slot)) - 1
-        yield pa.record_batch([pa.array(slot[head].astype(np.int32)), pa.array(ids[head]), pa.array(ids[tail])],
-                              ["slot", "low", "high"])
-
-
-def _phrase_rows(shared):
+        spans, ids = Spans(data), batch.column("doc_id").to_numpy()
+        short, text, first, n = phrases(spans, at)
+        content, of, _, _, size = sections(spans, short, text, first, n)
+        keep = np.repeat(_has(begun, _pair(content, ids[of])), size)
+        short, text, first, n = (x[keep] for x in (short, text, first, n))
+        yield spans, at, short, ids[text], text, first, n
+
+
+class _Seen:
+    """Bitmaps of the slots that one document has, and of those that several have."""
+
+    def __init__(self):
+        self.bits = np.zeros((2, 1 << (FILTER_BITS - 3)), np.uint8)
+
+    def add(self, slot: np.ndarray, text: np.ndarray) -> None:
+        """Add the slots of whole documents, each with the number of its text."""
+        pair = np.sort(slot << 17 | text)
+        pair = pair[np.diff(pair, prepend=-1) != 0]
+        slot = pair >> 17
+        if len(slot):
+            again = slot[1:][slot[1:] == slot[:-1]]
+            self._set(1, slot[_marked(self.bits[0], slot)])
+            self._set(1, again)
+            self._set(0, slot)
+
+    def _set(self, which: int, slot: np.ndarray) -> None:
+        if len(slot):
+            head = np.flatnonzero(np.diff(slot >> 3, prepend=-1))
+            flags = np.uint8(128) >> (slot & 7).astype(np.uint8)
+            self.bits[which][slot[head] >> 3] |= np.bitwise_or.reduceat(flags, head)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for i, (one, several) in enumerate(zip(*self.bits.reshape(2, -1, 1 << (BLOCK_BITS - 3)))):
+            if one.any():
+                yield pa.record_batch([pa.array([i], pa.int32()), *(pa.array([zlib.compress(x, 1)]) for x in (one, several))],
+                                      ["block", "one", "several"])
+
+
+def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the tasks' bitmaps block by block: slots that several documents have."""
+    found = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            one, several = (np.frombuffer(zlib.decompress(row[x]), np.uint8) for x in ("one", "several"))
+            before = found.get(row["block"])
+            found[row["block"]] = ((one, several) if before is None else
+                                   (before[0] | one, before[1] | several | before[0] & one))
+    for block, (_, several) in found.items():
+        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([several.tobytes()])], ["block", "bits"])
+
+
+def _short_strings(begun):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Seen()
+        for _, _, short, _, text, _, _ in _new_phrases(begun.value, batches):
+            seen.add(_slot(short), text)
+        yield from seen.rows()
+    return run
+
+
+def _phrase_rows(begun, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            data, at = text_bytes(batch.column("text"))
-            spans = Spans(data)
-            short, text, first, n = phrases(spans, at)
+        for spans, at, short, ids, text, first, n in _new_phrases(begun.value, batches):
             keep = _has(shared.value, short)
-            short, text, first, n = (x[keep] for x in (short, text, first, n))
+            short, ids, text, first, n = (x[keep] for x in (short, ids, text, first, n))
             yield pa.record_batch(
                 [pa.array(_slot(short).astype(np.int32)), pa.array(spans.span_hash(first, first + n + LENGTH - 1).view(np.int64)),
-                 pa.array(batch.column("doc_id").to_numpy()[text]), pa.array((first - at[text]).astype(np.int32)),
-                 pa.array(n.astype(np.int32))], ["slot", "content", "doc_id", "first", "n"])
+                 pa.array(ids), pa.array((first - at[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
+                ["slot", "content", "doc_id", "first", "n"])
     return run
 
 
@@ -105,21 +188,34 @@ def _pair_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(_slot(pair).astype(np.int32))], ["slot"])
 
 
-def _window_rows(mixed, firsts):
+def _mixed_windows(begun, mixed, firsts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Single windows of first phrases that share a short string with others:
+    content, doc_id, text, place in the text."""
+    for spans, at, short, ids, text, first, n in _new_phrases(begun.value, batches):
+        keep = _has(mixed.value, short)
+        ids, text, first, n = (x[keep] for x in (ids, text, first, n))
+        keep = _has(firsts.value, _pair(spans.span_hash(first, first + n + LENGTH - 1), ids))
+        ids, text, first, n = (x[keep] for x in (ids, text, first, n))
+        window = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+        text = np.repeat(text, n)
+        yield spans.span_hash(window, window + LENGTH), np.repeat(ids, n), text, window - at[text]
+
+
+def _window_slots(*filters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            data, at = text_bytes(batch.column("text"))
-            spans = Spans(data)
-            short, text, first, n = phrases(spans, at)
-            pair = _pair(spans.span_hash(first, first + n + LENGTH - 1), batch.column("doc_id").to_numpy()[text])
-            keep = _has(mixed.value, short) & _has(firsts.value, pair)
-            text, first, n = (x[keep] for x in (text, first, n))
-            window = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
-            text = np.repeat(text, n)
-            yield pa.record_batch(
-                [pa.array(spans.span_hash(window, window + LENGTH).view(np.int64)),
-                 pa.array(batch.column("doc_id").to_numpy()[text]), pa.array((window - at[text]).astype(np.int32))],
-                ["content", "doc_id", "first"])
+        seen = _Seen()
+        for content, _, text, _ in _mixed_windows(*filters, batches):
+            seen.add(_slot(content), text)
+        yield from seen.rows()
+    return run
+
+
+def _window_rows(shared, *filters):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content, ids, _, place in _mixed_windows(*filters, batches):
+            keep = _has(shared.value, content)
+            yield pa.record_batch([pa.array(content[keep].view(np.int64)), pa.array(ids[keep]),
+                                   pa.array(place[keep].astype(np.int32))], ["content", "doc_id", "first"])
     return run
 
 
@@ -131,13 +227,26 @@ def _bits(table: pa.Table) -> pa.Table:
 
 def _filter(slots: DataFrame):
     """Broadcast a bitmap of fixed size that holds these slots."""
-    blocks = (slots.withColumn("block", F.shiftright("slot", BLOCK_BITS)).groupBy("block")
-              .applyInArrow(_bits, "block int, bits binary").collect())
+    return _sent(slots.withColumn("block", F.shiftright("slot", BLOCK_BITS)).groupBy("block")
+                 .applyInArrow(_bits, "block int, bits binary"))
+
+
+def _shared_filter(seen: DataFrame):
+    """Broadcast a bitmap of the slots that several documents have, from the tasks' bitmaps."""
+    return _sent(seen.repartition("block").mapInArrow(_several, "block int, bits binary"))
+
+
+def _sent(blocks: DataFrame):
     out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     size = 1 << (BLOCK_BITS - 3)
-    for row in blocks:
+    for row in blocks.collect():
         out[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return slots.sparkSession.sparkContext.broadcast(out)
+    return blocks.sparkSession.sparkContext.broadcast(out)
+
+
+def _first_pairs(rows: DataFrame) -> DataFrame:
+    """Slots of each content with the first document that has it."""
+    return rows.groupBy("content").agg(F.min("doc_id").alias("low")).mapInArrow(_pair_slots, "slot int")
 
 
 def _later(rows: DataFrame) -> DataFrame:
@@ -148,7 +257,7 @@ def _later(rows: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches):
+    for batch in pieces(batches, PIECE):
         data, at = text_bytes(batch.column("text"))
         rows = []
         for i, runs in enumerate(batch.column("runs")):
@@ -182,22 +291,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     one doc_id must have one text.  Rows without a doc_id are left out; other
     columns are ignored.
 
-    Three bitmaps of fixed size carry what tasks must know of the whole corpus.
+    Five bitmaps of fixed size carry what tasks must know of the whole corpus.
     They may let through too much, which costs time but changes no result.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    slots = (docs.mapInArrow(_short_strings, "slot int, low long, high long").groupBy("slot")
-             .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("slot"))
-    shared = _filter(slots)
-    rows = written(docs.mapInArrow(_phrase_rows(shared), "slot int, content long, doc_id long, first int, n int"), "phrases")
+    whole = written(docs.mapInArrow(_section_rows, "content long, doc_id long, first int, n int"), "sections")
+    begun = _filter(_first_pairs(whole))
+    shared = _shared_filter(docs.mapInArrow(_short_strings(begun), SEEN))
+    rows = written(docs.mapInArrow(_phrase_rows(begun, shared), "slot int, content long, doc_id long, first int, n int"), "phrases")
     shared.destroy()
-    mixed = rows.groupBy("slot").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b").select("slot")
-    firsts = rows.groupBy("content").agg(F.min("doc_id").alias("low")).mapInArrow(_pair_slots, "slot int")
-    filters = _filter(mixed), _filter(firsts)
-    windows = written(docs.mapInArrow(_window_rows(*filters), "content long, doc_id long, first int"), "windows")
-    for one in filters:
+    mixed = _filter(rows.groupBy("slot").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+                    .where("a < b").select("slot"))
+    firsts = _filter(_first_pairs(rows))
+    several = _shared_filter(docs.mapInArrow(_window_slots(begun, mixed, firsts), SEEN))
+    windows = written(docs.mapInArrow(_window_rows(several, begun, mixed, firsts), "content long, doc_id long, first int"), "windows")
+    for one in begun, mixed, firsts, several:
         one.destroy()
-    found = (_later(rows).select("doc_id", "first", "n")
+    found = (_later(whole).select("doc_id", "first", "n")
+             .unionByName(_later(rows).select("doc_id", "first", "n"))
              .unionByName(_later(windows).select("doc_id", "first", F.lit(1).alias("n"))))
     runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return docs.join(runs, "doc_id", "left").mapInArrow(

@@ -41,6 +41,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def equal_groups(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An index of each distinct 64-bit hash, ascending by hash, and every item's group.
+
+    Sorts the hashes with their positions in the low bits, which is several
+    times as fast as an index sort.  That leaves 42 bits or more of each hash.
+    """
+    bits = len(key).bit_length()
+    if bits > 22 or not len(key):
+        return np.unique(key, return_index=True, return_inverse=True)[1:]
+    low = np.uint64((1 << bits) - 1)
+    order = np.sort((key & ~low) | np.arange(len(key), dtype=np.uint64))
+    at = (order & low).astype(np.int64)
+    order >>= np.uint64(bits)
+    new = np.ones(len(key), bool)
+    new[1:] = order[1:] != order[:-1]
+    of = np.empty(len(key), np.int64)
+    of[at] = np.cumsum(new) - 1
+    return at[new], of
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts and ends.
 
@@ -57,13 +77,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most PIECE_BYTES of text, or one row."""
+def pieces(batches: Iterator[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
-        at = text_bytes(batch.column(text))[1]
+        at = text_bytes(batch.column("text"))[1]
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(at, at[first] + PIECE_BYTES, "right")) - 1
+            last = int(np.searchsorted(at, at[first] + size, "right")) - 1
             last = min(max(last, first + 1), first + PIECE_ROWS, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
