@@ -153,13 +153,13 @@ def _several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found[row["block"]] = ((one, several) if before is None else
                                    (before[0] | one, before[1] | several | before[0] & one))
     for block, (_, several) in found.items():
-        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([several.tobytes()])], ["block", "bits"])
+        yield pa.record_batch([pa.array([block], pa.int32()), pa.array([zlib.compress(several, 1)])], ["block", "bits"])
 
 
 def _short_strings(begun):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Seen()
-        for _, _, short, _, text, _, _ in _new_phrases(begun.value, batches):
+        for _, _, short, _, text, _, _ in _new_phrases(_bitmap(begun), batches):
             seen.add(_slot(short), text)
         yield from seen.rows()
     return run
@@ -167,8 +167,9 @@ def _short_strings(begun):
 
 def _phrase_rows(begun, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans, at, short, ids, text, first, n in _new_phrases(begun.value, batches):
-            keep = _has(shared.value, short)
+        wanted = _bitmap(shared)
+        for spans, at, short, ids, text, first, n in _new_phrases(_bitmap(begun), batches):
+            keep = _has(wanted, short)
             short, ids, text, first, n = (x[keep] for x in (short, ids, text, first, n))
             yield pa.record_batch(
                 [pa.array(_slot(short).astype(np.int32)), pa.array(spans.span_hash(first, first + n + LENGTH - 1).view(np.int64)),
@@ -177,6 +178,14 @@ def _phrase_rows(begun, shared):
     return run
 
 
+def _bitmap(sent) -> np.ndarray:
+    """The bitmap that a broadcast holds as compressed blocks."""
+    out = np.zeros((1 << (FILTER_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
+    for block, bits in sent.value.items():
+        out[block] = np.frombuffer(zlib.decompress(bits), np.uint8)
+    return out.ravel()
+
+
 def _pair(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """One hash of a phrase and a document that has it."""
     return mix(content + mix(ids.astype(np.uint64)))
@@ -191,10 +200,11 @@ def _pair_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _mixed_windows(begun, mixed, firsts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Single windows of first phrases that share a short string with others:
     content, doc_id, text, place in the text."""
-    for spans, at, short, ids, text, first, n in _new_phrases(begun.value, batches):
-        keep = _has(mixed.value, short)
+    mixed, firsts = _bitmap(mixed), _bitmap(firsts)
+    for spans, at, short, ids, text, first, n in _new_phrases(_bitmap(begun), batches):
+        keep = _has(mixed, short)
         ids, text, first, n = (x[keep] for x in (ids, text, first, n))
-        keep = _has(firsts.value, _pair(spans.span_hash(first, first + n + LENGTH - 1), ids))
+        keep = _has(firsts, _pair(spans.span_hash(first, first + n + LENGTH - 1), ids))
         ids, text, first, n = (x[keep] for x in (ids, text, first, n))
         window = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
         text = np.repeat(text, n)
@@ -212,8 +222,9 @@ def _window_slots(*filters):
 
 def _window_rows(shared, *filters):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = _bitmap(shared)
         for content, ids, _, place in _mixed_windows(*filters, batches):
-            keep = _has(shared.value, content)
+            keep = _has(wanted, content)
             yield pa.record_batch([pa.array(content[keep].view(np.int64)), pa.array(ids[keep]),
                                    pa.array(place[keep].astype(np.int32))], ["content", "doc_id", "first"])
     return run
@@ -222,7 +233,7 @@ def _window_rows(shared, *filters):
 def _bits(table: pa.Table) -> pa.Table:
     flags = np.zeros(1 << BLOCK_BITS, np.uint8)
     flags[table.column("slot").to_numpy() & ((1 << BLOCK_BITS) - 1)] = 1
-    return pa.table({"block": table.column("block")[:1], "bits": pa.array([np.packbits(flags).tobytes()], pa.binary())})
+    return pa.table({"block": table.column("block")[:1], "bits": pa.array([zlib.compress(np.packbits(flags), 1)], pa.binary())})
 
 
 def _filter(slots: DataFrame):
@@ -237,11 +248,8 @@ def _shared_filter(seen: DataFrame):
 
 
 def _sent(blocks: DataFrame):
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    size = 1 << (BLOCK_BITS - 3)
-    for row in blocks.collect():
-        out[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    return blocks.sparkSession.sparkContext.broadcast(out)
+    """Broadcast a bitmap in compressed blocks, which take little room while few bits are set."""
+    return blocks.sparkSession.sparkContext.broadcast({row["block"]: bytes(row["bits"]) for row in blocks.collect()})
 
 
 def _first_pairs(rows: DataFrame) -> DataFrame:
