@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearlytics.llm.toxic_words import ToxicWords, fit_toxic_words, not_toxic
 from wearlytics.llm.words import Words, mix, pieces
 
 #: Hashed features of each kind: byte 4-grams, words, word pairs.
@@ -152,7 +153,7 @@ def text_counts(words: Words) -> dict[str, np.ndarray]:
             "n_repeat_words": per_text(in_again, words.first)}
 
 
-def _judge(weights: np.ndarray, slope: float, base: float, least: float):
+def _judge(weights: np.ndarray, slope: float, base: float, least: float, toxic: ToxicWords):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = Words(batch.column("text"), lower=False)
@@ -160,10 +161,11 @@ def _judge(weights: np.ndarray, slope: float, base: float, least: float):
             failed = ((counts["n_words"] < MIN_WORDS)
                       | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"]))
             chance = 1 / (1 + np.exp(-np.clip(slope * _means(words, weights) + base, -30, 30)))
+            bad = toxic.found(batch.column("text"))
             yield pa.record_batch(
                 [batch.column("doc_id"), *(pa.array(x.astype(np.int64)) for x in counts.values()),
-                 pa.array(failed), pa.array(chance), pa.array(~failed & (chance >= least))],
-                ["doc_id", *counts, "base_failed", "probability", "kept"])
+                 pa.array(failed), pa.array(chance), pa.array(bad), pa.array(~failed & ~bad & (chance >= least))],
+                ["doc_id", *counts, "base_failed", "probability", "toxic", "kept"])
     return run
 
 
@@ -174,14 +176,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_probability: float = M
     words), ``n_symbols`` (``#*$%&|<>``), ``n_dup_lines`` (lines with a word
     that repeat an earlier line) and ``n_repeat_words`` (words in three-word
     windows found twice or more), then ``base_failed`` (under MIN_WORDS words,
-    or mostly repeated ones), the calibrated ``probability`` of good quality
-    and ``kept``.
+    or mostly repeated ones), the calibrated ``probability`` of good quality,
+    ``toxic`` (has words that labelled toxic texts have) and ``kept``.
 
     A null text has no words and fails.  Each input row gives one row, with
     its doc_id even if null or repeated.  Other columns are ignored.
     """
-    fitted = fit_quality(docs, labels)
+    toxic = fit_toxic_words(docs, labels)
+    fitted = fit_quality(docs, not_toxic(labels))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _judge(*fitted, min_probability),
+        _judge(*fitted, min_probability, toxic),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, base_failed boolean, probability double, kept boolean")
+        "n_repeat_words long, base_failed boolean, probability double, toxic boolean, kept boolean")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wearlytics.llm.quality_rules import KINDS, hashed_features
 from wearlytics.llm.store import written
+from wearlytics.llm.toxic_words import NO_WORDS, ToxicWords, fit_toxic_words, not_toxic
 from wearlytics.llm.words import Words, pieces
 
 BUCKETS = 1 << 15
@@ -45,14 +46,15 @@ def ngram_model(docs: DataFrame) -> np.ndarray:
     return np.log(total / total.sum(1, keepdims=True))
 
 
-def _weigh(ratio: np.ndarray):
+def _weigh(ratio: np.ndarray, toxic: ToxicWords):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             out = np.zeros(batch.num_rows)
             for (bucket, at), own in zip(hashed_features(Words(batch.column("text"), lower=False), BUCKETS), ratio):
                 total = np.concatenate([[0.0], np.cumsum(own[bucket])])
                 out += EVIDENCE * (total[at[1:]] - total[at[:-1]]) / np.maximum(np.diff(at), 1)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(out)], ["doc_id", "log_weight"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(out), pa.array(toxic.found(batch.column("text")))],
+                                  ["doc_id", "log_weight", "toxic"])
     return run
 
 
@@ -89,7 +91,7 @@ def largest(keys: DataFrame, k: int) -> DataFrame:
     return keys.where(F.col("key") > high).unionByName(last.select(*keys.columns))
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
+def resample(docs: DataFrame, target: DataFrame, share: float, toxic: ToxicWords = NO_WORDS) -> DataFrame:
     """Draw a share of the documents, those most like the target texts first.
 
     Two generative models of hashed byte 4-grams, words and word pairs are
@@ -100,6 +102,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
     weight; the noise comes from the doc_id, so a repeated run agrees.
     Returns doc_id, ``log_weight`` and ``kept``.
 
+    A document with a text that ``toxic`` finds is never drawn, however much
+    the rest of it is like the target; ``share`` is that of the others.
+
     A null, empty or blank text has log weight 0.  A doc_id that comes more
     than once is one document, at its largest weight.  Rows without a doc_id
     are left out; other columns are ignored.  Without target texts all
@@ -109,24 +114,27 @@ def resample(docs: DataFrame, target: DataFrame, share: float) -> DataFrame:
     fitted = ngram_model(target)
     ratio = fitted - ngram_model(docs) if np.ptp(fitted) else np.zeros_like(fitted)
     even = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scored = (docs.mapInArrow(_weigh(ratio), "doc_id long, log_weight double")
-              .groupBy("doc_id").agg(F.max("log_weight").alias("log_weight"))
+    scored = (docs.mapInArrow(_weigh(ratio, toxic), "doc_id long, log_weight double, toxic boolean")
+              .groupBy("doc_id").agg(F.max("log_weight").alias("log_weight"), F.max("toxic").alias("toxic"))
               .withColumn("key", F.col("log_weight") - F.log(-F.log(even))))
     scored = written(scored, "weights")
-    drawn = largest(scored.select("doc_id", "key"), round(share * scored.count()))
+    clean = scored.where("not toxic").select("doc_id", "key")
+    drawn = largest(clean, round(share * clean.count()))
     return (scored.join(drawn.select("doc_id", F.lit(True).alias("kept")), "doc_id", "left")
             .select("doc_id", "log_weight", F.coalesce("kept", F.lit(False)).alias("kept")))
 
 
 def select_quality(docs: DataFrame, labels: DataFrame, max_target: int = MAX_TARGET) -> DataFrame:
-    """Keep the documents most like those labelled good, and as large a share.
+    """Drop toxic documents, and keep those of the others that are most like good ones.
 
-    The target is the ``max_target`` good rows of smallest id hash; the share
-    of good ones among all labels is the share that is kept.  Without labels
-    every document stays.  For the rest, see ``resample``.
+    Good are rows of ``quality`` 1 that aren't labelled ``toxic``.  The target
+    is the ``max_target`` good rows of smallest id hash; their share among all
+    labels that aren't toxic is the share that is kept of such documents.
+    Without labels every document stays.  For the rest, see ``resample``.
     """
-    labels = labels.where("doc_id is not null and quality is not null")
+    toxic = fit_toxic_words(docs, labels)
+    labels = not_toxic(labels).where("doc_id is not null and quality is not null")
     share = labels.agg(F.avg((F.col("quality") > 0).cast("double"))).first()[0]
     good = (labels.where("quality > 0").select("doc_id").distinct()
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target))
-    return resample(docs, docs.join(F.broadcast(good), "doc_id"), 1.0 if share is None else share)
+    return resample(docs, docs.join(F.broadcast(good), "doc_id"), 1.0 if share is None else share, toxic)
