@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 ACCESS_KEY = r"(?<![\p{L}\p{N}])A[KS]IA[0-9A-Z]{16}(?![\p{L}\p{N}])"
-SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\d-])|(?<![\d+])\+\d{8,15}(?!\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\d)"
 #: A name and what is assigned to it; only the value is replaced.
-PASSWORD = r"(?i:password|passwd|pwd|secret|api_?key|token)[=:][^\s\"',;]{6,256}"
+PASSWORD = r"(?i:password|passwd|pwd|secret|api_?key|token)[=:][^\s\"',;]{6,}+"
 ANY = "|".join([SECRET, ACCESS_KEY, PASSWORD, EMAIL, ADDRESS, DATE, CARD, PHONE])
 
 #: Dates from 1900-01-01 on that are permuted among each other: 250 * 292 days.
@@ -90,12 +90,17 @@ def pseudonym(key: str) -> str:
     phone = _let("d", number, _let("t", f"substr(d, {prefix} + 1)",
                                    _refill("m", f"concat(left(d, {prefix}), {_digits('t', key, 'phone')})")))
     digest = f"sha2(concat_ws(':', {_sql(key)}, 'text', lower(m)), 512)"
+
+    def hex_digits(length: str) -> str:
+        # A digest has 128 digits; longer values get digests of the first one and a number.
+        more = f"transform(sequence(1, cast(({length} - 1) div 128 as int)), i -> sha2(concat_ws(':', {_sql(key)}, h, i), 512))"
+        return _let("h", digest, f"if({length} <= 128, left(h, {length}), left(concat(h, array_join({more}, '')), {length}))")
     name = "regexp_extract(m, '^[A-Za-z_]+[=:]', 0)"
     return f"""case
-      when m rlike {_sql('^' + PASSWORD + '$')} then concat({name}, left({digest}, length(m) - length({name})))
+      when m rlike {_sql('^' + PASSWORD + '$')} then concat({name}, {hex_digits(f'(length(m) - length({name}))')})
       when contains(m, '@') then concat('user', left({digest}, 16), '@example.invalid')
       when m rlike {_sql('^' + ACCESS_KEY + '$')} then concat(left(m, 4), upper(left({digest}, 16)))
-      when m rlike {_sql('^' + SECRET + '$')} then left({digest}, length(m))
+      when m rlike {_sql('^' + SECRET + '$')} then {hex_digits('length(m)')}
       when m rlike {_sql('^' + ADDRESS + '$')} then if({' and '.join(f'{x} < 256' for x in octets)},
         {_let('p', address, "concat_ws('.', p.l div 256, p.l % 256, p.r div 256, p.r % 256)")}, m)
       when m rlike {_sql('^' + DATE + '$')} then if({day} between 0 and {a * b - 1},
@@ -122,7 +127,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     - IPv4 addresses: another address;
     - ISO dates from 1900 on: another date of the same two centuries;
     - keys and tokens of 32 or more hex digits, and what is assigned to a name
-      such as ``password=``: as many hex digits, up to 128; so are cloud access key ids;
+      such as ``password=``: as many hex digits, however long; so are cloud access key ids;
     - e-mail addresses: ``user<digest>@example.invalid``.
 
     What looks like one of these but isn't valid, such as a number with a
