@@ -6,15 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlytics.llm.store import written
 from wearlytics.llm.words import Words, pieces
 
-#: Values of each dimension that get a share of their own; the others form one group.
-MAX_VALUES = {"source": 200, "lang": 50, "topic": 20}
-OTHER = "(other)"
+DIMENSIONS = ("source", "lang", "topic")
+#: Name of the null values in given targets.
+NONE = "(none)"
 TOPICS = 8
 TOPIC_WORD_BYTES = 7
 
@@ -58,6 +58,22 @@ def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray]
     return rate
 
 
+def _code(value: Column) -> Column:
+    """A number for each value, null included."""
+    return F.xxhash64(value, value.isNull())
+
+
+def _target_shares(spark: SparkSession, values: np.ndarray, target: dict[str, float]) -> np.ndarray:
+    """The given share of each coded value; values that aren't named get none."""
+    named = spark.createDataFrame([(name, float(x)) for name, x in target.items()] + [(None, float(target.get(NONE, 0.0)))],
+                                  "name string, share double").select(_code(F.col("name")).alias("code"), "share").toArrow()
+    code, share = named["code"].to_numpy(), named["share"].to_numpy()
+    order = np.argsort(code)
+    place = np.minimum(np.searchsorted(code[order], values), len(code) - 1)
+    out = np.where(code[order][place] == values, share[order][place], 0.0)
+    return out / max(out.sum(), 1e-300)
+
+
 def mix_sources(docs: DataFrame, keep: float = 0.5, power: float = 0.7,
                 targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Sample documents towards target token shares by source, language and topic.
@@ -70,43 +86,32 @@ def mix_sources(docs: DataFrame, keep: float = 0.5, power: float = 0.7,
 
     Returns doc_id, source, lang, topic, ``n_tokens`` (words),
     ``probability`` (its cell's rate) and ``kept``, drawn by a hash of the
-    doc_id.  Null values are a group of their own, and so are all values
-    beyond the MAX_VALUES largest of a dimension.  A null text has no tokens
+    doc_id.  Every value has a share of its own, however many there are; so
+    have null values, which ``targets`` calls NONE.  A null text has no tokens
     and is drawn at its cell's rate.  Each row gives one row; rows with one
     doc_id, or none, are drawn alike.  Other columns are ignored.
 
-    Tokens are summed by cell in Spark; only these sums, at most one for each
-    combination of groups, come to the driver.
+    Tokens are summed by cell in Spark.  Of each combination of values that
+    occurs, four numbers come to the driver, which needs the memory for them.
     """
-    dims = list(MAX_VALUES)
     sized = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                                 F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"))
                     .mapInArrow(_measure, "doc_id long, source string, lang string, topic string, n_tokens long"), "sizes")
-    cells = sized.groupBy(*dims).agg(F.sum("n_tokens").alias("n"))
-    named = {}
-    for d in dims:
-        rows = cells.groupBy(d).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), d).limit(MAX_VALUES[d]).collect()
-        named[d] = {r[d] for r in rows}
-    folded = {d: F.when(F.col(d).isNull(), F.lit("(none)")).when(
-        F.col(d).isin([x for x in named[d] if x is not None]), F.concat(F.lit("="), d)).otherwise(OTHER) for d in dims}
-    grouped = cells.select(*(folded[d].alias(f"_{d}") for d in dims), "n")
-    found = grouped.groupBy(*(f"_{d}" for d in dims)).agg(F.sum("n").alias("n")).collect()
-    tokens = np.array([r.n for r in found], float)
+    codes = [f"_{d}" for d in DIMENSIONS]
+    coded = {f"_{d}": _code(F.col(d)) for d in DIMENSIONS}
+    cells = sized.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n")).select(*(coded[c].alias(c) for c in codes), "n").toArrow()
+    tokens = cells["n"].to_numpy().astype(float)
     groups, wanted = [], []
-    for d in dims:
-        names, group = np.unique([r[f"_{d}"] for r in found] or [""], return_inverse=True)
-        group = group[:len(found)]
-        share = tempered(np.bincount(group, tokens, len(names)), power) if tokens.sum() else np.ones(len(names))
+    for d in DIMENSIONS:
+        values, group = np.unique(cells[f"_{d}"].to_numpy(), return_inverse=True)
+        share = tempered(np.bincount(group, tokens, len(values)), power) if tokens.sum() else np.ones(len(values))
         if targets and d in targets:
-            share = np.array([targets[d].get(x.removeprefix("="), 0.0) for x in names])
-            share = share / max(share.sum(), 1e-300)
+            share = _target_shares(docs.sparkSession, values, targets[d])
         groups.append(group)
         wanted.append(share)
-    rate = rake(tokens, groups, wanted, keep * tokens.sum()) if tokens.sum() else np.full(len(found), keep)
-    rates = docs.sparkSession.createDataFrame(
-        [(*(r[f"_{d}"] for d in dims), float(p)) for r, p in zip(found, rate)],
-        ", ".join(f"_{d} string" for d in dims) + ", probability double")
+    rate = rake(tokens, groups, wanted, keep * tokens.sum()) if tokens.sum() else np.full(len(tokens), keep)
+    rates = written(docs.sparkSession.createDataFrame(cells.select(codes).append_column("probability", pa.array(rate, pa.float64()))),
+                    "rates")
     even = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
-    return (sized.withColumns({f"_{d}": folded[d] for d in dims})
-            .join(F.broadcast(rates), [f"_{d}" for d in dims])
-            .select("doc_id", *dims, "n_tokens", "probability", (even < F.col("probability")).alias("kept")))
+    return (sized.withColumns(coded).join(rates, codes)
+            .select("doc_id", *DIMENSIONS, "n_tokens", "probability", (even < F.col("probability")).alias("kept")))
