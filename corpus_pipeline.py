@@ -43,8 +43,8 @@ def pseudonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents towards evener sources, languages and topics."""
-    return _kept(docs, mix_sources(docs))
+    """Even out sources, languages and topics, with as many documents as that allows."""
+    return _kept(docs, mix_sources(docs, keep=None))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ from wearlytics.llm.words import Words, pieces
 DIMENSIONS = ("source", "lang", "topic")
 #: Name of the null values in given targets.
 NONE = "(none)"
+#: Share of the drawn tokens that may be in the wrong group when targets count as met.
+#: Without it, one tiny group that can't reach its share would hold all others back.
+MISSED = 0.005
 TOPICS = 8
 TOPIC_WORD_BYTES = 7
 
@@ -58,6 +61,26 @@ def rake(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray]
     return rate
 
 
+def largest_budget(tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray]) -> float:
+    """The most tokens that can be drawn with every dimension's targets still met.
+
+    Targets that contradict each other are missed by any draw; they count as
+    met as long as a larger draw misses them by no more than a small one.
+    """
+    def missed(budget: float) -> float:
+        drawn = rake(tokens, groups, targets, budget) * tokens
+        return max(np.abs(np.bincount(g, drawn, len(t)) / budget - t).sum() / 2 for g, t in zip(groups, targets))
+
+    low, high = tokens.sum() / 1000, tokens.sum()
+    most = missed(low) + MISSED
+    if missed(high) <= most:
+        return high
+    while high - low > tokens.sum() / 1000:
+        middle = (low + high) / 2
+        low, high = (middle, high) if missed(middle) <= most else (low, middle)
+    return low
+
+
 def _code(value: Column) -> Column:
     """A number for each value, null included."""
     return F.xxhash64(value, value.isNull())
@@ -74,11 +97,12 @@ def _target_shares(spark: SparkSession, values: np.ndarray, target: dict[str, fl
     return out / max(out.sum(), 1e-300)
 
 
-def mix_sources(docs: DataFrame, keep: float = 0.5, power: float = 0.7,
+def mix_sources(docs: DataFrame, keep: float | None = 0.5, power: float = 0.7,
                 targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Sample documents towards target token shares by source, language and topic.
 
-    ``keep`` is the share of all tokens to draw.  ``targets`` gives, by
+    ``keep`` is the share of all tokens to draw; None draws as many as the
+    targets allow.  ``targets`` gives, by
     dimension (source, lang, topic), the wanted share of each value; a
     dimension that it leaves out is evened out by ``power``, from 1 (as it
     is) to 0 (all equal).  A document's topic is the group, of TOPICS groups
@@ -109,7 +133,10 @@ def mix_sources(docs: DataFrame, keep: float = 0.5, power: float = 0.7,
             share = _target_shares(docs.sparkSession, values, targets[d])
         groups.append(group)
         wanted.append(share)
-    rate = rake(tokens, groups, wanted, keep * tokens.sum()) if tokens.sum() else np.full(len(tokens), keep)
+    if tokens.sum():
+        rate = rake(tokens, groups, wanted, largest_budget(tokens, groups, wanted) if keep is None else keep * tokens.sum())
+    else:
+        rate = np.full(len(tokens), 1.0 if keep is None else keep)
     rates = written(docs.sparkSession.createDataFrame(cells.select(codes).append_column("probability", pa.array(rate, pa.float64()))),
                     "rates")
     even = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit("mix")), F.lit(1 << 52)) / float(1 << 52)
