@@ -19,14 +19,19 @@ from wearlytics.llm.private_data import pseudonymize
 from wearlytics.llm.quality_rules import judge_quality
 from wearlytics.llm.repeated_text import remove_repeats
 from wearlytics.llm.resampling import select_quality
+from wearlytics.llm.spelling import spelling_variants
 from wearlytics.llm.text_model import score_texts
+from wearlytics.llm.token_counts import count_tokens
 from wearlytics.llm.warc import archive_round_trip
+from wearlytics.llm.whitening import whiten
 from wearlytics.tables import read_table
 
 #: Documents that scoring doesn't learn from: one in seven, by id.
 HELD_OUT = "crc32(cast(doc_id as string)) % 7 = 2"
 #: File in the tokenizer folder that packing uses.
 TOKENIZER = "word_bpe_49k.json"
+#: File there that token counts are for.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +89,22 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(read_table(spark, root, "documents"), os.path.join(folder, TOKENIZER))
+
+
+def spelling_variants_of_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of the documents with its more frequent spelling."""
+    return spelling_variants(read_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight leading components, whitened."""
+    return whiten(read_table(spark, root, "embeddings"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length of every document in bytes and in tokens.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return count_tokens(read_table(spark, root, "documents"), os.path.join(folder, PIECE_MODEL))
