@@ -52,7 +52,7 @@ class Vectors:
     def __init__(self, blocks: DataFrame, dim: int):
         self.blocks, self.dim = blocks, dim
         self._rows = blocks.select("x").rdd
-        total = self._sum(lambda x: np.append(x.sum(axis=0), len(x)))
+        total = self._sum(lambda x: np.append(x.sum(axis=0), len(x))) + np.zeros(dim + 1, np.int64)
         self.sums, self.n = total[:-1], int(total[-1])
         self.mean = divmod(self.sums, self.n) if self.n else None
 
