@@ -30,6 +30,12 @@ _rng = np.random.default_rng(11)
 _FACTOR = _rng.integers(0, 2**31, SAMPLES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def contents(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of each set ``ids[at[i]:at[i + 1]]``, whatever its order."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.astype(np.uint64)))])
+    return (total[at[1:]] - total[at[:-1]]).view(np.int64)
+
+
 def min_hashes(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     """SAMPLES MinHash values for each non-empty set ``ids[at[i]:at[i + 1]]``."""
     code = (mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
@@ -74,7 +80,6 @@ def _signatures(width: int):
             ids, at = distinct_shingles(Words(batch.column("text")), width)
             size = np.diff(at)
             full = np.flatnonzero(size)
-            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.astype(np.uint64)))])
             keys = np.zeros((len(full), BANDS), np.uint64)
             if len(full):
                 samples = min_hashes(ids, np.append(at[full], len(ids)))
@@ -84,7 +89,7 @@ def _signatures(width: int):
                                          + samples[:, k * ROWS + r] + np.uint64(k + 1))
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(size),
-                pa.array((total[at[1:]] - total[at[:-1]]).view(np.int64)),
+                pa.array(contents(ids, at)),
                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(size > 0) * BANDS]).astype(np.int32),
                                          keys.view(np.int64).ravel())],
                 ["doc_id", "n_shingles", "content", "bands"])
@@ -95,6 +100,12 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             ids, at = distinct_shingles(Words(batch.column("text")), width)
+            # Of several texts under one doc_id, only the chosen one counts.
+            chosen = (contents(ids, at) == batch.column("content").to_numpy()) & (np.diff(at) > 0)
+            if not chosen.any():
+                continue
+            ids, batch = ids[np.repeat(chosen, np.diff(at))], batch.filter(pa.array(chosen))
+            at = np.concatenate([[0], np.cumsum(np.diff(at)[chosen])])
             sketch = odd_sketches(min_hashes(ids, at))
             yield pa.record_batch([
                 batch.column("cluster"), batch.column("blocks"), batch.column("doc_id"),
@@ -178,11 +189,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     clusters = written(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
                        .unionByName(clusters.select(F.col("component").alias("doc_id"),
                                                     F.col("component").alias("cluster")).distinct()), "clusters")
-    sizes = (clusters.join(each, "doc_id").groupBy("cluster")
+    clusters = clusters.join(each, "doc_id")
+    sizes = (clusters.groupBy("cluster")
              .agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
                   .cast("int").alias("blocks")))
     members = clusters.join(dealt(sizes), "cluster")
-    full = (docs.join(members, "doc_id").select("cluster", "blocks", "doc_id", "text")
+    full = (docs.join(members, "doc_id").select("cluster", "blocks", "doc_id", "content", "text")
             .mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, shingles binary, sketch binary"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = (full.withColumn("own", own)
