@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 ACCESS_KEY = r"(?<![\p{L}\p{N}])A[KS]IA[0-9A-Z]{16}(?![\p{L}\p{N}])"
+# Groups that repeat without a limit are possessive: the others recurse, and a long text would exhaust the stack.
 SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)++"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?![\d-])|(?<![\d+])\+\d{8,15}(?!\d)"
@@ -33,13 +34,13 @@ def _sql(text: str) -> str:
 
 
 def permuted(left: str, right: str, left_size: str, right_size: str, key: str, kind: str) -> str:
-    """SQL for a keyed permutation of pairs (left, right) below the two sizes.
+    """SQL for a keyed permutation of pairs (left, right) below the two sizes; ``key`` is SQL, too.
 
     An unbalanced Feistel network: in turn, each part is shifted, modulo its
     size, by a keyed digest of the other.  Gives a struct of ``l`` and ``r``.
     """
     def shift(other: str) -> str:
-        return (f"cast(conv(substr(sha2(concat_ws(':', {_sql(key)}, {_sql(kind)}, {left_size}, {right_size}, i, "
+        return (f"cast(conv(substr(sha2(concat_ws(':', {key}, {_sql(kind)}, {left_size}, {right_size}, i, "
                 f"{other}), 256), 1, 14), 16, 10) as bigint)")
     start = f"struct(cast({left} as bigint) as l, cast({right} as bigint) as r)"
     return (f"aggregate(sequence(1, {ROUNDS}), {start}, (s, i) -> if(i % 2 = 1, "
@@ -89,11 +90,11 @@ def pseudonym(key: str) -> str:
     prefix = "greatest(length(d) - 10, 0)"
     phone = _let("d", number, _let("t", f"substr(d, {prefix} + 1)",
                                    _refill("m", f"concat(left(d, {prefix}), {_digits('t', key, 'phone')})")))
-    digest = f"sha2(concat_ws(':', {_sql(key)}, 'text', lower(m)), 512)"
+    digest = f"sha2(concat_ws(':', {key}, 'text', lower(m)), 512)"
 
     def hex_digits(length: str) -> str:
         # A digest has 128 digits; longer values get digests of the first one and a number.
-        more = f"transform(sequence(1, cast(({length} - 1) div 128 as int)), i -> sha2(concat_ws(':', {_sql(key)}, h, i), 512))"
+        more = f"transform(sequence(1, cast(({length} - 1) div 128 as int)), i -> sha2(concat_ws(':', {key}, h, i), 512))"
         return _let("h", digest, f"if({length} <= 128, left(h, {length}), left(concat(h, array_join({more}, '')), {length}))")
     name = "regexp_extract(m, '^[A-Za-z_]+[=:]', 0)"
     return f"""case
@@ -111,7 +112,7 @@ def pseudonym(key: str) -> str:
 
 
 def replaced(text: str, key: str) -> Column:
-    """The column ``text`` with pseudonyms for the personal data in it."""
+    """The column ``text`` with pseudonyms for the personal data in it; ``key`` is SQL, such as a column's name."""
     # The text between the finds and the finds' pseudonyms, in turn.
     return F.expr(f"""case when `{text}` rlike {_sql(ANY)} then array_join(zip_with(
         split(`{text}`, {_sql(ANY)}, -1),
@@ -134,5 +135,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     wrong check digit or an octet of 300, stays.  A null text stays null.
     A column ``n_chars``, if there is one, gets the new text's length.
     """
-    out = docs.withColumn("text", replaced("text", key))
+    name = "pseudonym_key"
+    while name in docs.columns:
+        name += "_"
+    # As the result of a query, the key is no text in plans and event logs.
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
+    out = docs.withColumn(name, secret).withColumn("text", replaced("text", f"`{name}`")).drop(name)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
