@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import write_tables
 from tests.reference import diff_rows, duckdb_rows
-from wearlytics.plans import ingest, raw, scores, surveys, users
+from wearlytics.plans import ingest, raw, roundtrip, scores, study, surveys, users
 
 FOLDER = "2023-03-01_10:00:00.000001_acme_one_1.2.3-4_" + "0" * 35 + "a"
 LINES = "path string, line_no int, line string"
@@ -67,3 +67,17 @@ def test_flat_lines_keep_numbers_and_hide_free_text_in_files(spark, data_dir, tm
     header = surveys.SV.flat_header()
     assert header in files and len(header.split(";")) == 41
     assert len([x for x in files if x != header]) == len(lines)
+
+
+def test_blanks_in_paths_survive_csv(spark, tmp_path):
+    path = f"{FOLDER}/raw/a 1 "
+    root = write_tables(spark, tmp_path / "t", raw_lines=([(path, 0, ",".join(["1"] * 43 + [str(T0)]))], LINES))
+    rows = roundtrip.roundtrip_csv(spark, root, str(tmp_path / "csv")).collect()
+    assert [r.path for r in rows] == [path]
+
+
+def test_sensor_faults_take_any_reading(spark, tmp_path):
+    line = ",".join(["-2147483648", "501", "-500", *["1"] * 40, str(T0)])
+    root = write_tables(spark, tmp_path, raw_lines=([(f"{FOLDER}/raw/{T0}-a.csv", 0, line)], LINES))
+    over = {r.position: r.n_over for r in study.sensor_faults(spark, root).collect() if r.side == "left"}
+    assert (over[1], over[2], over[3]) == (1, 1, 0)

@@ -22,10 +22,11 @@ def sensor_faults(spark: SparkSession, root: str) -> DataFrame:
     """
     sides = F.array(*(F.struct(F.lit(x).alias("side"), F.col(x).alias("readings")) for x in ("left", "right")))
     readings = (inputs.raw(spark, root).select("user_uuid", utc_day("ts").alias("day"), F.explode(sides).alias("s"))
-                .select("user_uuid", "day", "s.side", F.posexplode("s.readings").alias("place", "value")))
+                .select("user_uuid", "day", "s.side", F.posexplode("s.readings").alias("place", "value"))
+                .withColumn("size", F.abs(F.col("value").cast("long"))))
     return (readings.groupBy("user_uuid", "day", "side", (F.col("place") + 1).alias("position"))
             .agg(F.count("*").alias("n_samples"), F.count_if(F.col("value").isNull()).alias("n_missing"),
-                 F.count_if(F.abs("value") > STRAIN_LIMIT).alias("n_over"), F.min("value").alias("min_value"),
+                 F.count_if(F.col("size") > STRAIN_LIMIT).alias("n_over"), F.min("value").alias("min_value"),
                  F.max("value").alias("max_value"), F.avg("value").alias("mean_value")))
 
 

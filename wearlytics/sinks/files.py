@@ -20,8 +20,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_headerless_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write CSV without a header; nulls as empty cells."""
-    df.write.mode(mode).option("header", "false").option("nullValue", "") \
-        .option("emptyValue", "").csv(path)
+    (df.write.mode(mode).option("header", "false").option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return path
 
 
