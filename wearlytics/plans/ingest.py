@@ -2,12 +2,14 @@
 
 Each ``ingest_*`` job writes its typed tables under ``out_dir`` (a new
 folder in the shared folder when not given) and returns the rows read back.
-Data rows are partitioned by user and UTC day, so a user's or a day's files
-are found by partition pruning.
+Data rows are partitioned by UTC day and user group, so a day's or a user's
+files are found by partition pruning; ``plans.inputs`` reads them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ from wearlytics.plans import inputs
 from wearlytics.session import fresh_dir
 from wearlytics.sinks.files import write_parquet
 from wearlytics.sources.lines import LOG_COLUMNS, RAW_COLUMNS, SCORE_COLUMNS, distinct_lines
-from wearlytics.functions.paths import user_of_path
+from wearlytics.functions.paths import kind_of, user_of_path
 from wearlytics.functions.fields import as_long, first_field
+from wearlytics.sources.store import LINE_KINDS, TEXT_KINDS, import_store
 
 
 def _by_day(rows: DataFrame, day: Column, path: str) -> DataFrame:
-    """Write rows partitioned by user and day and read them back."""
-    out = rows.withColumn("day", day)
-    write_parquet(out.repartition("user_uuid", "day"), path, ["user_uuid", "day"])
+    """Write rows partitioned by day and user group and read them back.
+
+    The number of folders grows with the days, not with the users. Adaptive
+    execution splits a large group over several files and puts small ones in
+    one task. Each file is sorted by user, so row groups can be skipped.
+    """
+    out = rows.withColumn("day", day).withColumn("user_group", T.user_group("user_uuid"))
+    keys = ["day", "user_group"]
+    write_parquet(out.hint("rebalance", *keys).sortWithinPartitions(*keys, "user_uuid"), path, keys)
     return rows.sparkSession.read.schema(out.schema).parquet(path).select(*rows.columns)
 
 
@@ -78,8 +87,13 @@ def ingest_feedback(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.schema(files.schema).parquet(f"{out_dir}/survey_files")
 
 
-def ingest_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.activities(spark, root)
+def ingest_daily_activity(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Time and label of each daily activity note; written as ``activities`` if ``out_dir`` is given."""
+    notes = inputs.activities(spark, root)
+    if out_dir is None:
+        return notes
+    write_parquet(notes, f"{out_dir}/activities")
+    return spark.read.schema(notes.schema).parquet(f"{out_dir}/activities")
 
 
 def dropped_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
@@ -97,11 +111,31 @@ def dropped_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 def write_typed_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Run all ingest jobs into one folder; the written tables by name."""
-    for job in (ingest_points, ingest_raw, ingest_logs, ingest_feedback):
+    for job in (ingest_points, ingest_raw, ingest_logs, ingest_feedback, ingest_daily_activity):
         job(spark, root, out_dir)
     return {name: f"{out_dir}/{name}" for name in
             ("points", "raw", "logs", "app_surveys", "health_surveys", "survey_rejects",
-             "survey_files", "dropped_lines")}
+             "survey_files", "activities", "dropped_lines")}
+
+
+def load_upload_store(spark: SparkSession, store: str, out_dir: str | None = None) -> DataFrame:
+    """Load a store of real upload files into the typed tables of all users.
+
+    Writes the snapshot tables to ``<out_dir>/snapshot`` and the typed tables
+    to ``<out_dir>/typed``. Returns a row for each file of the five kinds in a
+    valid upload folder: ``path``, ``user_uuid``, ``kind``, ``size_bytes`` and
+    ``n_rows``, the typed rows that it gave (1 or 0 for a survey or a note).
+    """
+    out_dir = out_dir or fresh_dir(spark, "upload-store")
+    root = import_store(spark, store, f"{out_dir}/snapshot")
+    typed = write_typed_tables(spark, root, f"{out_dir}/typed")
+    tables = {name: spark.read.parquet(typed[name]) for name in ("points", "raw", "logs", "activities")}
+    tables["surveys"] = spark.read.parquet(typed["survey_files"]).where("valid")
+    rows = reduce(DataFrame.unionByName, (t.groupBy("path").agg(F.count("*").alias("n_rows")) for t in tables.values()))
+    files = inputs.listing(spark, root).select(
+        "path", user_of_path("path").alias("user_uuid"), kind_of("path").alias("kind"), "size_bytes")
+    return (files.where(F.col("user_uuid").isNotNull() & F.col("kind").isin(*LINE_KINDS, *TEXT_KINDS))
+            .join(rows, "path", "left").fillna(0, "n_rows"))
 
 
 # Reference SQL (DuckDB) of the ingest jobs, over the input tables.

@@ -1,10 +1,19 @@
-"""Typed inputs shared by the jobs."""
+"""Typed inputs shared by the jobs.
+
+``root`` is a snapshot folder with the store's lines or a folder with the
+tables that the ingest jobs wrote. Scores and raw samples come from either;
+typed tables hold the rows of valid upload folders only.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearlytics import tables as T
+from wearlytics.functions.times import utc_instant
 from wearlytics.operators.surveys import parse_surveys
 from wearlytics.sources.activity import daily_activities
 from wearlytics.sources.catalog import upload_catalog
@@ -12,12 +21,30 @@ from wearlytics.sources.lines import log_entries, raw_rows, score_rows
 
 
 def scores(spark: SparkSession, root: str, valid_folders_only: bool = True) -> DataFrame:
+    typed = T.typed_table(spark, root, "points")
+    if typed is not None:
+        return typed.withColumn("t", F.unix_millis("ts"))
     return score_rows(T.read_table(spark, root, T.POINT_LINES), valid_folders_only)
 
 
+def scores_between(spark: SparkSession, root: str, low: dt.datetime, high: dt.datetime) -> DataFrame:
+    """Score rows with low <= ts <= high (UTC); of a typed table, only these days are read."""
+    rows = scores(spark, root)
+    if "day" in rows.columns:
+        rows = rows.where(F.col("day").between(low.date(), high.date()))
+    return rows.where(F.col("ts").between(utc_instant(low), utc_instant(high)))
+
+
 def raw(spark: SparkSession, root: str, valid_folders_only: bool = True,
         require_motion: bool = False) -> DataFrame:
-    return raw_rows(T.read_table(spark, root, T.RAW_LINES), valid_folders_only, require_motion)
+    typed = T.typed_table(spark, root, "raw")
+    if typed is None:
+        return raw_rows(T.read_table(spark, root, T.RAW_LINES), valid_folders_only, require_motion)
+    rows = typed.withColumn("t", F.unix_millis("ts"))
+    if require_motion:
+        for axis in range(3):
+            rows = rows.where(F.get("acc", axis).isNotNull())
+    return rows
 
 
 def logs(spark: SparkSession, root: str, valid_folders_only: bool = True) -> DataFrame:

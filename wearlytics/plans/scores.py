@@ -65,17 +65,16 @@ def between(spark: SparkSession, root: str, begin=dt.datetime(2023, 5, 1),
             end=dt.datetime(2023, 5, 31, 23, 59, 59)) -> DataFrame:
     """Score rows with begin <= ts <= end (UTC); the range reaches the scan
     as a filter on the epoch-ms column."""
-    rows = inputs.scores(spark, root)
-    return (rows.where(F.col("ts").between(utc_instant(begin), utc_instant(end)))
-            .select("user_uuid", "path", "line_no", "ts", "score"))
+    return inputs.scores_between(spark, root, begin, end).select("user_uuid", "path", "line_no", "ts", "score")
 
 
 def one_day(spark: SparkSession, root: str, day=dt.date(2023, 6, 1)) -> DataFrame:
-    lo = utc_instant(day)
-    hi = utc_instant(day + dt.timedelta(days=1))
-    rows = inputs.scores(spark, root)
-    return (rows.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-            .select("user_uuid", "path", "line_no", "ts", "score"))
+    return _scores_of_day(spark, root, day).select("user_uuid", "path", "line_no", "ts", "score")
+
+
+def _scores_of_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    begin = dt.datetime.combine(day, dt.time())
+    return (inputs.scores_between(spark, root, begin, begin + dt.timedelta(days=1, microseconds=-1)))
 
 
 def user_day_scores(spark: SparkSession, root: str, user_uuid: str | None = None,
@@ -85,8 +84,15 @@ def user_day_scores(spark: SparkSession, root: str, user_uuid: str | None = None
     A file can when its name gives a begin before the day's end, or none.
     Other files' lines are filtered out by their path, before any parsing.
     By default, the user with most score files in the listing, and the day
-    on which most of them begin.
+    on which most of them begin. With typed tables, both must be given; only
+    the day's folder of the user's group is read then.
     """
+    if T.typed_table(spark, root, "points") is not None:
+        if user_uuid is None or day is None:
+            raise ValueError("typed tables have no file listing: give user_uuid and day")
+        return (_scores_of_day(spark, root, day)
+                .where((F.col("user_group") == T.user_group(F.lit(user_uuid))) & (F.col("user_uuid") == user_uuid))
+                .select(*SCORE_COLUMNS))
     if user_uuid is None or day is None:
         begun = (with_begin_ms(files_of_kind(inputs.listing(spark, root), "points"))
                  .where(F.col("begin_ms") > 0).withColumn("user_uuid", user_of_path("path"))

@@ -8,7 +8,8 @@ activity files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UPLOAD_DIRS = "upload_dirs"
 FILE_LISTING = "file_listing"
@@ -21,6 +22,9 @@ SOLVED_ANGLES = "solved_angles"
 
 LINE_TABLES = (POINT_LINES, RAW_LINES, LOG_LINES)
 
+#: Groups that the typed tables deal users to; each is a folder for each day.
+USER_GROUPS = 16
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,3 +33,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def user_group(user: str | Column) -> Column:
+    """The group of a user in the typed tables."""
+    return F.pmod(F.xxhash64(user), F.lit(USER_GROUPS)).cast("int")
+
+
+def typed_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A typed table that an ingest job wrote to ``root``, or None if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}")
+    if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+        return None
+    return spark.read.parquet(path.toString())
