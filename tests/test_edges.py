@@ -288,20 +288,6 @@ def test_field_helpers_match_split(spark):
         assert r.third == (parts[2] if len(parts) > 2 else None)
 
 
-def test_strain_bend_equals_bend_of_angles(spark):
-    rows = [(list(range(18)), list(range(100, 118))),
-            ([1, None, 3] + [4] * 15, [5] * 18),
-            ([7, 8], [9, None]),
-            ([], [])]
-    df = spark.createDataFrame(rows, "left array<int>, right array<int>")
-    got = (R.segment_angles(df, 0.05)
-           .select(R.bend("angles").alias("a"), R.strain_bend(0.05).alias("b")).collect())
-    for r in got:
-        assert r.a == pytest.approx(r.b)
-    assert got[2].a == pytest.approx((7 + 9) / 2 * 0.05)
-    assert got[3].a == 0.0
-
-
 def test_raw_motion_check_on_text_matches_parsed(spark):
     def line(n, x="1", y="2", z="3", t="1680000000000"):
         return ",".join(["5"] * (2 * n) + [x, y, z, "4", "5", "6", "3900", t])
@@ -316,40 +302,6 @@ def test_raw_motion_check_on_text_matches_parsed(spark):
         sorted(r.line_no for r in parsed.collect()) == [0, 1, 5]
 
 
-def test_posture_distribution_matches_brute_force(spark, tmp_path):
-    import math
-    import random
-    rng = random.Random(7)
-    other = "00000000-0000-4000-8000-000000000002"
-    folders = [FOLDER, f"2023-03-05_08_00_00.5_acme_two_x_1.2.3-4_{other}"]
-    rows, expected = [], {}
-    for f_i, folder in enumerate(folders):
-        n = 18 if f_i == 0 else 2
-        user = folder[-36:]
-        for i in range(300):
-            left = [rng.randint(-499, 499) for _ in range(n)]
-            right = [rng.randint(-499, 499) for _ in range(n)]
-            acc = [rng.randint(-900, 900) for _ in range(3)]
-            cells = [str(v) for v in left + right + acc] + ["1", "2", "3", "3900", str(1000 + i)]
-            if i % 50 == 0:
-                cells[2 * n + 1] = ""  # y missing: pitch is null, the row counts nowhere
-            rows.append((f"{folder}/raw/1000-a.csv", i, ",".join(cells)))
-            if cells[2 * n + 1] == "":
-                continue
-            pitch = math.degrees(math.atan2(acc[1], acc[2]))
-            bend = sum((left[k] + right[k]) / 2 * 0.05 for k in range(min(9, n)))
-            idx = []
-            for v, (lo, hi) in zip((pitch, bend), [(-60.0, 60.0), (-35.0, 35.0)]):
-                delta = max(1e-8 + hi - lo, 1e-6)
-                idx.append(math.floor(max(min((v - lo) / delta * 10, 100.0), 0.0)))
-            flat = idx[0] * 10 + idx[1]
-            if flat < 100:
-                expected[(user, flat)] = expected.get((user, flat), 0) + 1
-    root = write_tables(spark, tmp_path, raw_lines=(rows, LINES))
-    got = {(r.user_uuid, r.bin): r["count"] for r in raw.posture_distribution(spark, root).collect()}
-    assert got == expected
-
-
 def test_survey_lines_written_under_header(spark, tmp_path):
     from wearlytics.operators.surveys import flat_header
     root = _feedback(spark, tmp_path, [("app_2023-03-05 10:00:00.json", APP_OK),

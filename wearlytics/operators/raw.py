@@ -141,30 +141,6 @@ def daily_movement(movement: DataFrame, user: str = "user_uuid") -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def segment_angles(raw: DataFrame, degrees_per_unit: float = 0.05,
-                   out: str = "angles") -> DataFrame:
-    """Stand-in segment angles from strain: the mean of the left and right
-    strain value of each segment times a linear calibration factor.
-
-    Use a solved angle column instead where one is available.
-    """
-    pairs = F.arrays_zip(F.col("left").alias("l"), F.col("right").alias("r"))
-    return raw.withColumn(out, F.transform(
-        pairs, lambda p: (p["l"] + p["r"]).cast("double") / 2 * degrees_per_unit))
-
-
-def bend(angles: str | Column = "angles", segments: int = BEND_SEGMENTS) -> Column:
-    """Sum of the first ``segments`` segment angles of a row (nulls and
-    missing segments as 0).
-
-    Written as a fixed sum of ``get`` terms rather than a lambda over the
-    array, so it compiles inside whole-stage code generation.
-    """
-    col = F.col(angles) if isinstance(angles, str) else angles
-    return sum((F.coalesce(F.get(col, i).cast("double"), F.lit(0.0)) for i in range(segments)),
-               F.lit(0.0))
-
-
 def solved_bend(angles: str = "alpha", segments: int = BEND_SEGMENTS) -> Column:
     """Sum of the first solved segment angles; null if one of them is."""
     return F.aggregate(F.slice(angles, 1, segments), F.lit(0.0), lambda total, x: total + x)
@@ -173,18 +149,3 @@ def solved_bend(angles: str = "alpha", segments: int = BEND_SEGMENTS) -> Column:
 def solved_tilt(pitch: str = "pitch", end_y: str = "end_y", end_z: str = "end_z") -> Column:
     """Trunk tilt in radians: the case's pitch, corrected by where the last segment points."""
     return F.col(pitch) - 1.5 * F.atan2(end_y, end_z)
-
-
-def strain_bend(degrees_per_unit: float = 0.05, segments: int = BEND_SEGMENTS,
-                left: str = "left", right: str = "right") -> Column:
-    """``bend(segment_angles(...))`` straight from the strain arrays,
-    without building the whole angle array."""
-    def angle(i: int) -> Column:
-        pair = F.get(F.col(left), i) + F.get(F.col(right), i)
-        return F.coalesce(pair.cast("double") / 2 * degrees_per_unit, F.lit(0.0))
-    return sum((angle(i) for i in range(segments)), F.lit(0.0))
-
-
-def trunk_pitch(acc: str = "acc") -> Column:
-    """Trunk pitch in degrees from the acceleration vector: atan2(y, z)."""
-    return F.degrees(F.atan2(F.get(acc, 1).cast("double"), F.get(acc, 2).cast("double")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+US_PER_DAY = 86_400_000_000
+
 
 def range_join(rows: DataFrame, spans: DataFrame, time_col: str, start_col: str,
                end_col: str, bucket_ms: int = 3_600_000, user: str = "user_uuid") -> DataFrame:
@@ -24,3 +26,28 @@ def range_join(rows: DataFrame, spans: DataFrame, time_col: str, start_col: str,
             .join(span_b, [user, "_b"])
             .where((F.col(time_col) >= F.col(start_col)) & (F.col(time_col) <= F.col(end_col)))
             .drop("_b"))
+
+
+def means_around(events: DataFrame, rows: DataFrame, value: str, window: int,
+                 user: str = "user_uuid", at: str = "at") -> DataFrame:
+    """Events with the mean of a user's values just before and just after each.
+
+    ``at`` is a time in microseconds in both inputs. ``mean_before`` covers
+    at - window <= t < at, ``mean_after`` at <= t < at + window; null without
+    a value there. A value serves every event that it is near to.
+
+    Both sides are frames of one window over a user's day, so nothing is
+    joined. Values near midnight also count in the day next to theirs.
+    """
+    def day(t: Column) -> Column:
+        return F.floor(t / US_PER_DAY)
+
+    t = F.col(at)
+    near = F.explode(F.sequence(day(t - window + 1), day(t + window)))
+    values = rows.where(F.col(value).isNotNull()).select(user, at, F.col(value).alias("_value"), near.alias("_day"))
+    marked = events.select(user, at, day(t).alias("_day"), F.struct(*events.columns).alias("_event"))
+    order = Window.partitionBy(user, "_day").orderBy(at)
+    return (values.unionByName(marked, allowMissingColumns=True)
+            .select("_event", F.avg("_value").over(order.rangeBetween(-window, -1)).alias("mean_before"),
+                    F.avg("_value").over(order.rangeBetween(0, window - 1)).alias("mean_after"))
+            .where(F.col("_event").isNotNull()).select("_event.*", "mean_before", "mean_after"))

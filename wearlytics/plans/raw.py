@@ -76,20 +76,23 @@ def nth_sample(spark: SparkSession, root: str, i: int = 0) -> DataFrame:
         "user_uuid", "ts", "path", "line_no", "acc")
 
 
-def bend(spark: SparkSession, root: str, degrees_per_unit: float = 0.05) -> DataFrame:
-    """Per raw sample: segment angles from strain and their bend."""
-    raw = inputs.raw(spark, root).select("user_uuid", "path", "line_no", "ts", "left", "right")
-    return (R.segment_angles(raw, degrees_per_unit)
-            .select("user_uuid", "path", "line_no", "ts", R.bend("angles").alias("bend")))
-
-
-def posture_distribution(spark: SparkSession, root: str, n: int = POSTURE_BINS,
-                         degrees_per_unit: float = 0.05) -> DataFrame:
-    """Per user, a sparse 2-D histogram of trunk pitch against bend."""
-    raw = inputs.raw(spark, root).select("user_uuid", "left", "right", "acc")
-    feats = raw.select("user_uuid", R.trunk_pitch().alias("pitch"),
-                       R.strain_bend(degrees_per_unit).alias("bend"))
-    hist = H.nd_histogram(feats, ["pitch", "bend"], n, POSTURE_LIMITS, by=["user_uuid"])
+def _solved_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Raw samples with the trunk tilt and bend of their solved angles, in radians."""
+    raw = inputs.raw(spark, root).select("user_uuid", "path", "line_no", "ts")
+    solved = (T.read_table(spark, root, T.SOLVED_ANGLES)
+              .select("path", "line_no", R.solved_tilt("pitch", "end_y", "end_z").alias("tilt"),
+                      R.solved_bend("alpha").alias("bend")).distinct())
+    return raw.join(solved, ["path", "line_no"])
+
+
+def bend(spark: SparkSession, root: str) -> DataFrame:
+    """Bend of each raw sample with solved angles: the sum of its first nine, in radians."""
+    return _solved_samples(spark, root).select("user_uuid", "path", "line_no", "ts", "bend")
+
+
+def posture_distribution(spark: SparkSession, root: str, n: int = POSTURE_BINS) -> DataFrame:
+    """Per user, a sparse 2-D histogram of trunk tilt against bend, from solved angles."""
+    hist = H.nd_histogram(_solved_samples(spark, root), ["tilt", "bend"], n, SOLVED_LIMITS, by=["user_uuid"])
     return hist.select("user_uuid", "bin", (F.col("bin") / n).cast("int").alias("pitch_bin"),
                        (F.col("bin") % n).cast("int").alias("bend_bin"), "count")
 
@@ -100,12 +103,8 @@ def posture_by_activity(spark: SparkSession, root: str, n: int = POSTURE_BINS) -
     Uses solved angles: bend is the sum of the first nine segment angles,
     tilt the case's pitch less 1.5 times the last segment's direction.
     """
-    raw = inputs.raw(spark, root).select("user_uuid", "path", "line_no", utc_day("ts").alias("day"))
-    solved = (T.read_table(spark, root, T.SOLVED_ANGLES)
-              .select("path", "line_no", R.solved_tilt("pitch", "end_y", "end_z").alias("tilt"),
-                      R.solved_bend("alpha").alias("bend")).distinct())
     notes = latest_note_per_day(inputs.activities(spark, root)).select("user_uuid", "day", "label")
-    samples = raw.join(solved, ["path", "line_no"]).join(notes, ["user_uuid", "day"], "left")
+    samples = _solved_samples(spark, root).withColumn("day", utc_day("ts")).join(notes, ["user_uuid", "day"], "left")
     hist = H.nd_histogram(samples, ["tilt", "bend"], n, SOLVED_LIMITS, by=["user_uuid", "label"])
     total = Window.partitionBy("user_uuid", "label")
     return hist.select("user_uuid", "label", "bin", F.col("count").alias("n_samples"),
@@ -183,11 +182,23 @@ NTH_SAMPLE_SQL = _RAW + """SELECT user_uuid, ts, path, line_no, acc FROM (
   SELECT *, row_number() OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) - 1 AS i
   FROM raw) WHERE i = 0"""
 
-POSTURE_BY_ACTIVITY_SQL = _RAW + f""", solved AS (
+_SOLVED = _RAW + """, solved AS (
   SELECT DISTINCT path, line_no, pitch - 1.5 * atan2(end_y, end_z) AS tilt,
     CASE WHEN len(list_filter(alpha[1:9], lambda x: x IS NULL)) = 0 THEN list_sum(alpha[1:9]) END AS bend
-  FROM solved_angles),
-notes AS (
+  FROM solved_angles)
+"""
+
+BEND_SQL = _SOLVED + "SELECT user_uuid, path, line_no, ts, bend FROM raw JOIN solved USING (path, line_no)"
+
+POSTURE_DISTRIBUTION_SQL = _SOLVED + """, binned AS (
+  SELECT user_uuid, CAST(greatest(0, floor((tilt + radians(60)) / (radians(120) + 1e-8) * 10)) * 10
+    + greatest(0, floor((bend + radians(35)) / (radians(70) + 1e-8) * 10)) AS INTEGER) AS bin
+  FROM raw JOIN solved USING (path, line_no)
+  WHERE tilt IS NOT NULL AND bend IS NOT NULL AND NOT isnan(tilt) AND NOT isnan(bend))
+SELECT user_uuid, bin, bin // 10 AS pitch_bin, bin % 10 AS bend_bin, count(*) AS count
+FROM binned WHERE bin < 100 GROUP BY ALL"""
+
+POSTURE_BY_ACTIVITY_SQL = _SOLVED + f""", notes AS (
   SELECT user_uuid, CAST(time AS DATE) AS day, arg_max(label, (time, path)) AS label
   FROM ({INGEST_DAILY_ACTIVITY_SQL}) GROUP BY ALL),
 binned AS (

@@ -77,6 +77,18 @@ def _scores_of_day(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     return (inputs.scores_between(spark, root, begin, begin + dt.timedelta(days=1, microseconds=-1)))
 
 
+def busiest_user(spark: SparkSession, root: str) -> str:
+    """The user with most score files in the listing whose names tell their begin."""
+    top = _begun_files(spark, root).groupBy("user_uuid").count().orderBy(F.desc("count"), "user_uuid").first()
+    return top["user_uuid"] if top else ""
+
+
+def _begun_files(spark: SparkSession, root: str) -> DataFrame:
+    return (with_begin_ms(files_of_kind(inputs.listing(spark, root), "points"))
+            .where(F.col("begin_ms") > 0).withColumn("user_uuid", user_of_path("path"))
+            .where(F.col("user_uuid").isNotNull()))
+
+
 def user_day_scores(spark: SparkSession, root: str, user_uuid: str | None = None,
                     day: dt.date | None = None) -> DataFrame:
     """One user's score rows of one UTC day, from the files that can reach it.
@@ -93,17 +105,12 @@ def user_day_scores(spark: SparkSession, root: str, user_uuid: str | None = None
         return (_scores_of_day(spark, root, day)
                 .where((F.col("user_group") == T.user_group(F.lit(user_uuid))) & (F.col("user_uuid") == user_uuid))
                 .select(*SCORE_COLUMNS))
-    if user_uuid is None or day is None:
-        begun = (with_begin_ms(files_of_kind(inputs.listing(spark, root), "points"))
-                 .where(F.col("begin_ms") > 0).withColumn("user_uuid", user_of_path("path"))
-                 .where(F.col("user_uuid").isNotNull() if user_uuid is None else F.col("user_uuid") == user_uuid))
-        if user_uuid is None:
-            top = begun.groupBy("user_uuid").count().orderBy(F.desc("count"), "user_uuid").first()
-            user_uuid = top["user_uuid"] if top else ""
-        if day is None:
-            top = (begun.where(F.col("user_uuid") == user_uuid)
-                   .groupBy(utc_day_of_millis("begin_ms").alias("day")).count().orderBy(F.desc("count"), "day").first())
-            day = top["day"] if top else dt.date(1970, 1, 1)
+    if user_uuid is None:
+        user_uuid = busiest_user(spark, root)
+    if day is None:
+        top = (_begun_files(spark, root).where(F.col("user_uuid") == user_uuid)
+               .groupBy(utc_day_of_millis("begin_ms").alias("day")).count().orderBy(F.desc("count"), "day").first())
+        day = top["day"] if top else dt.date(1970, 1, 1)
     low, high = utc_instant(day), utc_instant(day + dt.timedelta(days=1))
     lines = T.read_table(spark, root, T.POINT_LINES).where(
         (user_of_path("path") == user_uuid) & (begin_ms_of_name(file_name_of("path")) < F.unix_millis(high)))

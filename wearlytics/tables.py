@@ -19,9 +19,14 @@ LOG_LINES = "log_lines"
 FEEDBACK_FILES = "feedback_files"
 ACTIVITY_FILES = "activity_files"
 SOLVED_ANGLES = "solved_angles"
+SESSION_LINES = "session_lines"
 
 LINE_TABLES = (POINT_LINES, RAW_LINES, LOG_LINES)
 
+#: Every stored table with the column that names a row's upload folder or file.
+STORED_TABLES = {UPLOAD_DIRS: "dir_name"} | dict.fromkeys(
+    (FILE_LISTING, *LINE_TABLES, FEEDBACK_FILES, ACTIVITY_FILES, SOLVED_ANGLES, SESSION_LINES), "path")
+
 #: Groups that the typed tables deal users to; each is a folder for each day.
 USER_GROUPS = 16
 
