@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlytics.llm.store import dealt, written
+from wearlytics.llm.store import dealt, discard, written
 from wearlytics.llm.words import Spans, mix, pieces, text_bytes
 
 LENGTH = 50
@@ -254,14 +254,15 @@ def _sent(blocks: DataFrame):
 
 def _first_pairs(rows: DataFrame) -> DataFrame:
     """Slots of each content with the first document that has it."""
-    return rows.groupBy("content").agg(F.min("doc_id").alias("low")).mapInArrow(_pair_slots, "slot int")
+    return rows.groupBy("content", "n").agg(F.min("doc_id").alias("low")).mapInArrow(_pair_slots, "slot int")
 
 
 def _later(rows: DataFrame) -> DataFrame:
     """Rows whose content an earlier document has as well."""
-    first = (rows.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-             .where("low < high").select("content", "low"))
-    return rows.join(dealt(first), "content").where("doc_id > low")
+    same = [c for c in ("content", "n") if c in rows.columns]
+    first = (rows.groupBy(*same).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+             .where("low < high").select(*same, "low"))
+    return rows.join(dealt(first), same).where("doc_id > low")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,6 +319,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = (_later(whole).select("doc_id", "first", "n")
              .unionByName(_later(rows).select("doc_id", "first", "n"))
              .unionByName(_later(windows).select("doc_id", "first", F.lit(1).alias("n"))))
-    runs = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    runs = written(found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs")), "runs")
+    discard(whole, rows, windows)
     return docs.join(runs, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
