@@ -21,13 +21,14 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlytics.llm.store import dealt, discard, written
+from wearlytics.llm.store import dealt, discard, shuffles_deleted, written
 from wearlytics.llm.words import Spans, mix, pieces, text_bytes
 
 LENGTH = 50
@@ -249,7 +250,9 @@ def _shared_filter(seen: DataFrame):
 
 def _sent(blocks: DataFrame):
     """Broadcast a bitmap in compressed blocks, which take little room while few bits are set."""
-    return blocks.sparkSession.sparkContext.broadcast({row["block"]: bytes(row["bits"]) for row in blocks.collect()})
+    with shuffles_deleted(blocks.sparkSession):
+        found = blocks.collect()
+    return blocks.sparkSession.sparkContext.broadcast({row["block"]: bytes(row["bits"]) for row in found})
 
 
 def _first_pairs(rows: DataFrame) -> DataFrame:
@@ -316,10 +319,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = written(docs.mapInArrow(_window_rows(several, begun, mixed, firsts), "content long, doc_id long, first int"), "windows")
     for one in begun, mixed, firsts, several:
         one.destroy()
-    found = (_later(whole).select("doc_id", "first", "n")
-             .unionByName(_later(rows).select("doc_id", "first", "n"))
-             .unionByName(_later(windows).select("doc_id", "first", F.lit(1).alias("n"))))
-    runs = written(found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs")), "runs")
-    discard(whole, rows, windows)
+    found = []
+    for table in windows, rows, whole:
+        n = F.col("n") if "n" in table.columns else F.lit(1).alias("n")
+        found.append(written(_later(table).select("doc_id", "first", n), "cuts"))
+        discard(table)
+    runs = reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return docs.join(runs, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
