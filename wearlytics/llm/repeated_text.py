@@ -38,6 +38,7 @@ PHRASES = 32
 #: Bits of the filters that tell tasks which short strings still matter.
 FILTER_BITS = 28
 BLOCK_BITS = 20
+PARTS = 4
 #: Texts are read in pieces of so many bytes, whose arrays stay in the processor's cache.
 PIECE = 1 << 18
 
@@ -268,6 +269,19 @@ def _later(rows: DataFrame) -> DataFrame:
     return rows.join(dealt(first), same).where("doc_id > low")
 
 
+def _cuts(rows: DataFrame) -> list[DataFrame]:
+    """Where ``rows`` repeat an earlier document: doc_id, first window, windows. Deletes ``rows``.
+
+    Contents are compared in PARTS parts, one after the other, so that only
+    one part is shuffled at a time.
+    """
+    n = F.col("n") if "n" in rows.columns else F.lit(1).alias("n")
+    found = [written(_later(rows.where(F.pmod("content", F.lit(PARTS)) == part)).select("doc_id", "first", n), "cuts")
+             for part in range(PARTS)]
+    discard(rows)
+    return found
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, PIECE):
         data, at = text_bytes(batch.column("text"))
@@ -315,15 +329,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     mixed = _filter(rows.groupBy("slot").agg(F.min("content").alias("a"), F.max("content").alias("b"))
                     .where("a < b").select("slot"))
     firsts = _filter(_first_pairs(rows))
+    found = _cuts(whole) + _cuts(rows)
     several = _shared_filter(docs.mapInArrow(_window_slots(begun, mixed, firsts), SEEN))
     windows = written(docs.mapInArrow(_window_rows(several, begun, mixed, firsts), "content long, doc_id long, first int"), "windows")
     for one in begun, mixed, firsts, several:
         one.destroy()
-    found = []
-    for table in windows, rows, whole:
-        n = F.col("n") if "n" in table.columns else F.lit(1).alias("n")
-        found.append(written(_later(table).select("doc_id", "first", n), "cuts"))
-        discard(table)
+    found += _cuts(windows)
     runs = reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return docs.join(runs, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
