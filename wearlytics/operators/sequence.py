@@ -7,17 +7,14 @@ partitions by (user, UTC day) instead - a group whose size is bounded by
 the sensor's sample rate, not by how much history a user has - and then
 stitches the day edges with small per-(user, day) tables:
 
-* ``label_blocks``: gap blocks; a block's start carries across days;
+* ``day_blocks`` and ``join_days``: gap blocks of single days, then across days;
 * ``with_previous``: the previous row's values across day edges;
 * ``nth_in_order``: global positions, from each day's first rows only;
 * ``edge_rows``: the first and last k rows of each day, so a k-row
   lookback can be finished on a small table.
 
-Where the stitching table is derived from the day-window pass and joined
-back to it, the pass is checkpointed once (reliable storage in the
-session's checkpoint folder).  The checkpoint keeps the pass's hash
-partitioning by (user, day), so the join back shuffles only the small
-table, and the source is scanned and shuffled once.
+The stitching tables come from a second, narrow read of the input. Where it
+removes copies of lines first, Spark runs that shuffle once for both reads.
 """
 
 from __future__ import annotations
@@ -26,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlytics.functions.times import ntz_to_micros
-from wearlytics.session import shared_dir
 
 US_PER_DAY = 86_400_000_000
 BUCKET = "_bucket"
@@ -45,67 +41,60 @@ def with_day_bucket(df: DataFrame, time_col: str, out: str = BUCKET) -> DataFram
     return df.withColumn(out, F.floor(micros_of(df, time_col) / US_PER_DAY))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder: cut the lineage so later branches
-    read the result instead of recomputing it; partitioning is kept."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _opened(df: DataFrame, time_col: str, gap_ms: int, user: str) -> DataFrame:
+    """Rows with ``_open``: the start of their gap block, as far as their day alone tells."""
+    in_day = Window.partitionBy(user, BUCKET).orderBy("_us")
+    prev = F.lag("_us").over(in_day)
+    opens = F.when(prev.isNull() | (F.col("_us") - prev > gap_ms * 1000), F.col(time_col))
+    return (with_day_bucket(df, time_col).withColumn("_us", micros_of(df, time_col))
+            .withColumn("_open", F.last(opens, ignorenulls=True).over(
+                in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
 
 
-def label_blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
-                 user: str = "user_uuid", out: str = "block_start") -> DataFrame:
-    """Label each row with the first time of its gap block.
+def day_blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000, user: str = "user_uuid") -> DataFrame:
+    """Gap blocks of each UTC day by itself: start, end and row count."""
+    return (_opened(df.select(user, time_col), time_col, gap_ms, user)
+            .groupBy(user, BUCKET, F.col("_open").alias("block_start"))
+            .agg(F.max(time_col).alias("block_end"), F.count(F.lit(1)).alias("n_rows")).drop(BUCKET))
+
+
+def _joined(parts: DataFrame, gap_ms: int, user: str) -> DataFrame:
+    """Add to each day's blocks ``_start``: where the block began, possibly days before."""
+    by_user = Window.partitionBy(user).orderBy("block_start")
+    gap = micros_of(parts, "block_start") - F.lag(micros_of(parts, "block_end")).over(by_user)
+    opens = F.when(gap.isNull() | (gap > gap_ms * 1000), F.col("block_start"))
+    return parts.withColumn("_start", F.last(opens, ignorenulls=True).over(
+        by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def join_days(parts: DataFrame, gap_ms: int = 300_000, user: str = "user_uuid") -> DataFrame:
+    """Whole gap blocks from those of single days."""
+    return (_joined(parts, gap_ms, user).groupBy(user, F.col("_start").alias("block_start"))
+            .agg(F.max("block_end").alias("block_end"), F.sum("n_rows").alias("n_rows")))
+
+
+def blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000, user: str = "user_uuid") -> DataFrame:
+    """One row per gap block: first and last time and the row count.
 
     Per user, rows in time order start a new block where the time minus
     the previous row's time is strictly greater than ``gap_ms``; a gap of
-    exactly ``gap_ms`` and equal times stay in one block.  ``out`` has the
-    type of ``time_col``.
-
-    Each day is first cut on its own (its first row opens a fragment);
-    per day, the first and last times and the start of the last fragment
-    go to a small table, where a window per user decides whether a day's
-    first fragment continues the block open at the end of the previous
-    day and, if so, which start it inherits (possibly from several days
-    back).
+    exactly ``gap_ms`` and equal times stay in one block.
     """
-    gap_us = gap_ms * 1000
-    in_day = Window.partitionBy(user, BUCKET).orderBy("_us")
-    whole_day = Window.partitionBy(user, BUCKET)
-    prev = F.lag("_us").over(in_day)
-    opens = F.when(prev.isNull() | (F.col("_us") - prev > gap_us), F.col(time_col))
-    passed = materialize(
-        with_day_bucket(df, time_col).withColumn("_us", micros_of(df, time_col))
-        .withColumn("_open", F.last(opens, ignorenulls=True).over(
-            in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    by_user = Window.partitionBy(user).orderBy(BUCKET)
-    days = (passed.groupBy(user, BUCKET)
-            .agg(F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"),
-                 F.min("_open").alias("_first_open"), F.max("_open").alias("_last_open"),
-                 F.count_distinct("_open").alias("_n_open"))
-            .withColumn("_continues", F.coalesce(
-                F.col("_first_us") - F.lag("_last_us").over(by_user) <= gap_us, F.lit(False))))
-    # Start of the block open at the end of a day, when the day decides it
-    # itself; null when the day is one fragment that continues a block.
-    anchor = F.when((F.col("_n_open") > 1) | ~F.col("_continues"), F.col("_last_open"))
-    days = (days.withColumn("_anchor", anchor)
-            .withColumn("_inherited", F.last("_anchor", ignorenulls=True).over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)))
-            .select(user, BUCKET, "_first_open", "_continues", "_inherited"))
-    label = F.when(F.col("_continues") & (F.col("_open") == F.col("_first_open")),
-                   F.col("_inherited")).otherwise(F.col("_open"))
-    return (passed.join(days, [user, BUCKET])
-            .withColumn(out, label)
-            .drop("_us", "_open", "_first_open", "_continues", "_inherited", BUCKET))
-
-
-def blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
-           user: str = "user_uuid", extra_aggs: list[Column] | None = None) -> DataFrame:
-    """One row per gap block: first and last time, the row count, and any
-    ``extra_aggs`` over the block's rows."""
-    return (label_blocks(df, time_col, gap_ms, user)
-            .groupBy(user, "block_start")
-            .agg(F.max(time_col).alias("block_end"), F.count(F.lit(1)).alias("n_rows"),
-                 *(extra_aggs or [])))
+    return join_days(day_blocks(df, time_col, gap_ms, user), gap_ms, user)
+
+
+def label_blocks(df: DataFrame, time_col: str = "ts", gap_ms: int = 300_000,
+                 user: str = "user_uuid", out: str = "block_start") -> DataFrame:
+    """Label each row with the first time of its gap block, as in ``blocks``.
+
+    ``out`` has the type of ``time_col``. Only a map of each day's block
+    starts is joined to the rows, which stay where the day's window put them.
+    """
+    parts = with_day_bucket(_joined(day_blocks(df, time_col, gap_ms, user), gap_ms, user), "block_start")
+    starts = parts.groupBy(user, BUCKET).agg(
+        F.map_from_entries(F.collect_list(F.struct("block_start", "_start"))).alias("_starts"))
+    return (_opened(df, time_col, gap_ms, user).join(starts, [user, BUCKET])
+            .withColumn(out, F.element_at("_starts", F.col("_open"))).drop("_us", "_open", "_starts", BUCKET))
 
 
 def with_previous(df: DataFrame, value_cols: list[str], order_cols: list[str],
@@ -122,9 +111,8 @@ def with_previous(df: DataFrame, value_cols: list[str], order_cols: list[str],
     passed = with_day_bucket(df, time_col).withColumn("_rn", F.row_number().over(in_day))
     for v in value_cols:
         passed = passed.withColumn("_lag_" + v, F.lag(v).over(in_day))
-    passed = materialize(passed)
     by_user = Window.partitionBy(user).orderBy(BUCKET)
-    tails = (passed.groupBy(user, BUCKET)
+    tails = (with_day_bucket(df, time_col).groupBy(user, BUCKET)
              .agg(F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_last"))
              .withColumn("_carry", F.lag("_last").over(by_user))
              .select(user, BUCKET, "_carry"))

@@ -106,16 +106,18 @@ def activity_blocks_stream(spark: SparkSession, landing_dir: str, table_dir: str
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Store score rows and keep each user's gap blocks current.
 
-    A late file may join or split blocks already emitted, so the blocks of
-    every user a batch touches are rebuilt from the stored rows.
+    The view holds the blocks of single days, and only those of the user-days
+    that a batch touches are rebuilt from the stored rows. A late file may join
+    or split blocks of several days; ``read_activity_blocks`` does that.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _score_rows(batch).persist()
         try:
             append_new(rows, table_dir, LINE_KEY, USER_DAY)
-            touched = rows.select("user_uuid").distinct()
-            stored = _stored(spark, table_dir, rows, touched, ["user_uuid"])
-            write_view_batch(SQ.blocks(stored, "ts", gap_ms), view_dir, batch_id)
+            touched = rows.select(*USER_DAY).distinct()
+            stored = _stored(spark, table_dir, rows, touched, USER_DAY)
+            parts = SQ.day_blocks(stored, "ts", gap_ms).withColumn("day", utc_day("block_start"))
+            write_view_batch(parts, view_dir, batch_id)
         finally:
             rows.unpersist()
 
@@ -123,10 +125,12 @@ def activity_blocks_stream(spark: SparkSession, landing_dir: str, table_dir: str
                   handle, checkpoint_dir, available_now, interval)
 
 
-def read_activity_blocks(spark: SparkSession, view_dir: str) -> DataFrame:
-    schema = StructType().add("user_uuid", StringType()).add("block_start", TimestampType()) \
+def read_activity_blocks(spark: SparkSession, view_dir: str, gap_ms: int = 300_000) -> DataFrame | None:
+    """Gap blocks from the view's single days; ``gap_ms`` must be the stream's."""
+    schema = StructType().add("user_uuid", StringType()).add("day", DateType()).add("block_start", TimestampType()) \
         .add("block_end", TimestampType()).add("n_rows", LongType())
-    return read_view(spark, view_dir, ["user_uuid"], schema)
+    view = read_view(spark, view_dir, USER_DAY, schema)
+    return None if view is None else SQ.join_days(view, gap_ms)
 
 
 def log_events_stream(spark: SparkSession, landing_dir: str, table_dir: str,
