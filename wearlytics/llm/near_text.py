@@ -1,28 +1,30 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
-Each text is a set of word shingles.  MinHash samples of a set make bands;
-documents that share a band are candidates.  The same samples, folded into a
-bitmap in which each sample flips one bit (an odd sketch), tell from the
-population count of two sketches' XOR how far two sets differ.  What passes
-is confirmed on the full sets.
+Each text is a set of word shingles.  MinHash samples of a set make bands.
+The same samples, folded into a bitmap in which each sample flips one bit (an
+odd sketch), tell from the population count of two sketches' XOR how far two
+sets differ.  Documents that share a band and have close sketches are
+candidates, which are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlytics.llm.components import components
-from wearlytics.llm.store import dealt, written
+from wearlytics.llm.store import dealt, discard, written
 from wearlytics.llm.words import Words, distinct_shingles, mix, pieces
 
 BANDS, ROWS = 32, 4
 SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
+#: Expected documents in one part of a band's group, of which only sketches are compared.
+PART_DOCS = 2048
 #: Expected documents and shingles in one block of a large candidate cluster.
 BLOCK_DOCS, BLOCK_SHINGLES = 256, 1 << 20
 
@@ -71,7 +73,31 @@ def flips_allowed(threshold: float) -> int:
     differ = SAMPLES * (1 - threshold)
     differ += 7 * (differ * threshold) ** 0.5 + 3
     bits = SKETCH_BITS / 2 * (1 - np.exp(-4 * differ / SKETCH_BITS))
-    return int(bits + 3 * (bits / 2) ** 0.5)
+    return int(min(2 * differ, bits + 3 * (bits / 2) ** 0.5))
+
+
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def spanning(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Fewer than n links that connect what is connected; ``linked(x, others)`` tells x's links."""
+    left, found = np.arange(n), []
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            x = reached.pop()
+            near = linked(x, left)
+            new = left[near].tolist()
+            found += [(x, y) for y in new]
+            reached += new
+            left = left[~near]
+    return found
+
+
+def _named(docs: np.ndarray, found: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(docs[a], pa.int64()), "b": pa.array(docs[b], pa.int64())})
 
 
 def _signatures(width: int):
@@ -81,8 +107,11 @@ def _signatures(width: int):
             size = np.diff(at)
             full = np.flatnonzero(size)
             keys = np.zeros((len(full), BANDS), np.uint64)
+            sketch = [None] * len(size)
             if len(full):
                 samples = min_hashes(ids, np.append(at[full], len(ids)))
+                for i, bits in zip(full, odd_sketches(samples)):
+                    sketch[i] = bits.tobytes()
                 for k in range(BANDS):
                     for r in range(ROWS):
                         keys[:, k] = mix(keys[:, k] * np.uint64(0x9E3779B97F4A7C15)
@@ -91,8 +120,9 @@ def _signatures(width: int):
                 batch.column("doc_id"), pa.array(size),
                 pa.array(contents(ids, at)),
                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(size > 0) * BANDS]).astype(np.int32),
-                                         keys.view(np.int64).ravel())],
-                ["doc_id", "n_shingles", "content", "bands"])
+                                         keys.view(np.int64).ravel()),
+                pa.array(sketch, pa.binary())],
+                ["doc_id", "n_shingles", "content", "bands", "sketch"])
     return run
 
 
@@ -106,11 +136,10 @@ def _sets(width: int):
                 continue
             ids, batch = ids[np.repeat(chosen, np.diff(at))], batch.filter(pa.array(chosen))
             at = np.concatenate([[0], np.cumsum(np.diff(at)[chosen])])
-            sketch = odd_sketches(min_hashes(ids, at))
             yield pa.record_batch([
                 batch.column("cluster"), batch.column("blocks"), batch.column("doc_id"),
                 pa.array([ids[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
-                pa.array([x.tobytes() for x in sketch], pa.binary())],
+                batch.column("sketch")],
                 ["cluster", "blocks", "doc_id", "shingles", "sketch"])
     return run
 
@@ -120,35 +149,77 @@ def _links(percent: int):
     allowed = flips_allowed(percent / 100)
 
     def run(group: pa.Table) -> pa.Table:
-        docs = group.column("doc_id").to_numpy()
         sets = [np.frombuffer(x.as_buffer(), np.int64) for x in group.column("shingles").combine_chunks()]
-        sketch = np.stack([np.frombuffer(x.as_buffer(), np.uint64)
-                           for x in group.column("sketch").combine_chunks()])
+        sketch = _sketches(group.column("sketch"))
         size = np.array([len(x) for x in sets])
         starts = np.cumsum(size) - size
         names, flat = np.unique(np.concatenate(sets), return_inverse=True)
         mine = np.zeros(len(names), bool)
-        left, found = np.arange(len(docs)), []
-        while len(left):
-            reached, left = [left[0]], left[1:]
-            while reached and len(left):
-                x = reached.pop()
-                near = np.bitwise_count(sketch[left] ^ sketch[x]).sum(1) <= allowed
-                if not near.any():
-                    continue
+
+        def linked(x: int, others: np.ndarray) -> np.ndarray:
+            near = np.bitwise_count(sketch[others] ^ sketch[x]).sum(1) <= allowed
+            if near.any():
                 own = flat[starts[x]:starts[x] + size[x]]
                 mine[own] = True
-                common = np.add.reduceat(mine[flat].astype(np.int64), starts)[left]
+                common = np.add.reduceat(mine[flat].astype(np.int64), starts)[others]
                 mine[own] = False
-                near &= 100 * common >= percent * (size[x] + size[left] - common)
-                found += [(docs[x], docs[y]) for y in left[near]]
-                reached += left[near].tolist()
-                left = left[~near]
-        a, b = zip(*found) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                near &= 100 * common >= percent * (size[x] + size[others] - common)
+            return near
+        return _named(group.column("doc_id").to_numpy(), spanning(len(sets), linked))
     return run
 
 
+def _near_pivot(allowed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.bitwise_count(_sketches(batch.column("sketch")) ^ _sketches(batch.column("pivot_sketch"))).sum(1)
+            yield pa.record_batch([*(batch.column(x) for x in ("pivot", "doc_id", "sketch")), pa.array(apart <= allowed)],
+                                  ["pivot", "doc_id", "sketch", "near"])
+    return run
+
+
+def _near_sketches(allowed: int):
+    def run(group: pa.Table) -> pa.Table:
+        sketch = _sketches(group.column("sketch"))
+        found = spanning(len(sketch), lambda x, others: np.bitwise_count(sketch[others] ^ sketch[x]).sum(1) <= allowed)
+        return _named(group.column("doc_id").to_numpy(), found)
+    return run
+
+
+def candidate_links(signed: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all documents with a common band and close sketches.
+
+    ``signed`` has doc_id, ``bands`` and ``sketch``, one row a document.  All
+    documents of a band are compared with its smallest, the pivot.  Those
+    close to it are connected by that alone, so a group of near copies costs
+    one comparison each.  Only those far from it are compared with the whole
+    group, part by part.
+    """
+    allowed = flips_allowed(percent / 100)
+    keys = signed.select("doc_id", F.explode("bands").alias("band"))
+    pivots = dealt(keys.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"))
+                   .where("pivot < top").select("band", "pivot"))
+    sketch = signed.select("doc_id", "sketch")
+    of_pivot = sketch.toDF("pivot", "pivot_sketch")
+    group = (keys.join(pivots, "band").select("pivot", "doc_id").distinct()
+             .join(sketch, "doc_id").join(dealt(of_pivot), "pivot")
+             .mapInArrow(_near_pivot(allowed), "pivot long, doc_id long, sketch binary, near boolean"))
+    group = written(group, "candidates")
+
+    def parts(which: str) -> Column:
+        return F.ceil(F.count_if(F.expr(which)) / PART_DOCS).cast("int")
+    sizes = group.groupBy("pivot").agg(parts("near").alias("close"), parts("not near").alias("far")).where("far > 0")
+    # The parts with close documents come first; each part meets all with far ones.
+    pairs = (group.join(dealt(sizes), "pivot")
+             .withColumn("own", F.expr("int(if(near, pmod(xxhash64(doc_id), close), close + pmod(xxhash64(doc_id), far)))"))
+             .withColumn("other", F.explode(F.expr("sequence(if(near, close, 0), close + far - 1)")))
+             .where("own <> other")
+             .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     "doc_id", "sketch"))
+    return (group.where("near and doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+            .unionByName(pairs.groupBy("pivot", "i", "j").applyInArrow(_near_sketches(allowed), "a long, b long")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose word-shingle sets are similar.
 
@@ -166,12 +237,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Equal sets are folded into their smallest document first.  Only those
     share bands, so thousands of copies cost no more than one.  Documents
-    joined by shared bands make candidate clusters; a large cluster is cut
-    into blocks, and each pair of blocks is searched by itself.  Of a pair at
+    joined by a shared band and close sketches make candidate clusters, so
+    texts that merely have much in common don't; a large cluster is cut into
+    blocks, and each pair of blocks is searched by itself.  Of a pair at
     similarity 0.8, 32 bands of 4 miss 5 in 100 million.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    marks = docs.mapInArrow(_signatures(width), "doc_id long, n_shingles long, content long, bands array<long>")
+    marks = docs.mapInArrow(_signatures(width), "doc_id long, n_shingles long, content long, bands array<long>, sketch binary")
     marks = written(marks, "signatures")
     each = (marks.groupBy("doc_id").agg(F.min(F.struct("content", "n_shingles")).alias("s"))
             .select("doc_id", "s.content", "s.n_shingles"))
@@ -179,22 +251,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = each.where("n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     classes = written(classes, "classes")
 
-    keys = (marks.join(classes.select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"])
-            .dropDuplicates(["doc_id"])
-            .select("doc_id", F.explode("bands").alias("band")))
-    pivots = dealt(keys.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"))
-                   .where("pivot < top").select("band", "pivot"))
-    near = keys.join(pivots, "band").where("doc_id <> pivot").select("doc_id", "pivot")
-    clusters = components(near)
+    signed = written(marks.join(classes.select(F.col("first_id").alias("doc_id"), "content"), ["doc_id", "content"])
+                     .dropDuplicates(["doc_id"]), "signed")
+    discard(marks)
+    clusters = components(candidate_links(signed, percent))
     clusters = written(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
                        .unionByName(clusters.select(F.col("component").alias("doc_id"),
                                                     F.col("component").alias("cluster")).distinct()), "clusters")
-    clusters = clusters.join(each, "doc_id")
+    clusters = clusters.join(signed.drop("bands"), "doc_id")
     sizes = (clusters.groupBy("cluster")
              .agg(F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES))
                   .cast("int").alias("blocks")))
     members = clusters.join(dealt(sizes), "cluster")
-    full = (docs.join(members, "doc_id").select("cluster", "blocks", "doc_id", "content", "text")
+    full = (docs.join(members, "doc_id").select("cluster", "blocks", "doc_id", "content", "sketch", "text")
             .mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, shingles binary, sketch binary"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     pairs = (full.withColumn("own", own)
