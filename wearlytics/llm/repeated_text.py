@@ -174,9 +174,9 @@ def _phrase_rows(begun, shared):
             keep = _has(wanted, short)
             short, ids, text, first, n = (x[keep] for x in (short, ids, text, first, n))
             yield pa.record_batch(
-                [pa.array(_slot(short).astype(np.int32)), pa.array(spans.span_hash(first, first + n + LENGTH - 1).view(np.int64)),
+                [pa.array(short.view(np.int64)), pa.array(spans.span_hash(first, first + n + LENGTH - 1).view(np.int64)),
                  pa.array(ids), pa.array((first - at[text]).astype(np.int32)), pa.array(n.astype(np.int32))],
-                ["slot", "content", "doc_id", "first", "n"])
+                ["short", "content", "doc_id", "first", "n"])
     return run
 
 
@@ -199,6 +199,12 @@ def _pair_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(_slot(pair).astype(np.int32))], ["slot"])
 
 
+def _short_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        short = batch.column("short").to_numpy().view(np.uint64)
+        yield pa.record_batch([pa.array(_slot(short).astype(np.int32))], ["slot"])
+
+
 def _mixed_windows(begun, mixed, firsts, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Single windows of first phrases that share a short string with others:
     content, doc_id, text, place in the text."""
@@ -324,10 +330,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole = written(docs.mapInArrow(_section_rows, "content long, doc_id long, first int, n int"), "sections")
     begun = _filter(_first_pairs(whole))
     shared = _shared_filter(docs.mapInArrow(_short_strings(begun), SEEN))
-    rows = written(docs.mapInArrow(_phrase_rows(begun, shared), "slot int, content long, doc_id long, first int, n int"), "phrases")
+    rows = written(docs.mapInArrow(_phrase_rows(begun, shared), "short long, content long, doc_id long, first int, n int"), "phrases")
     shared.destroy()
-    mixed = _filter(rows.groupBy("slot").agg(F.min("content").alias("a"), F.max("content").alias("b"))
-                    .where("a < b").select("slot"))
+    mixed = _filter(rows.groupBy("short").agg(F.min("content").alias("a"), F.max("content").alias("b"))
+                    .where("a < b").select("short").mapInArrow(_short_slots, "slot int"))
     firsts = _filter(_first_pairs(rows))
     found = _cuts(whole) + _cuts(rows)
     several = _shared_filter(docs.mapInArrow(_window_slots(begun, mixed, firsts), SEEN))
