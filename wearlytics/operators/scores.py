@@ -48,14 +48,21 @@ def score_summary(scores: DataFrame, by: list[str] | None = None) -> DataFrame:
     return scores.groupBy(*by).agg(*summary_aggs())
 
 
-def day_partials(scores: DataFrame, user: str = "user_uuid") -> DataFrame:
-    """Per user and UTC day: score sum, non-null count, rows, min, max."""
-    return (scores.groupBy(user, utc_day("ts").alias("day"))
+def day_partials(scores: DataFrame, *by: str) -> DataFrame:
+    """Per group (default: per user) and UTC day: score sum, non-null count, rows, min, max."""
+    return (scores.groupBy(*(by or ["user_uuid"]), utc_day("ts").alias("day"))
             .agg(F.sum("score").alias("_sum"), F.count("score").alias("_n"),
                  F.count(F.lit(1)).alias("_rows"), F.min("score").alias("_min"),
                  F.max("score").alias("_max")))
 
 
+def merge_partials(parts: DataFrame, user: str = "user_uuid") -> DataFrame:
+    """One row per user and day from the partial results of disjoint sets of rows."""
+    return (parts.groupBy(user, "day")
+            .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"),
+                 F.min("_min").alias("_min"), F.max("_max").alias("_max")))
+
+
 def daily_summary(scores: DataFrame, min_rows: int = 50,
                   user: str = "user_uuid") -> DataFrame:
     """Summary per user and UTC day, for days with more than ``min_rows`` rows."""
@@ -81,11 +88,21 @@ def user_score_summary(scores: DataFrame, min_rows: int = 50,
                        user: str = "user_uuid") -> DataFrame:
     """Per user: the overall summary plus an array of the well-covered days.
 
+    Both parts come from one pass of per-day partial aggregates; see
+    ``summarize_days``.
+    """
+    return summarize_days(day_partials(scores, user), min_rows, first_day, end_day, user)
+
+
+def summarize_days(parts: DataFrame, min_rows: int = 50,
+                   first_day: dt.date = dt.date(2023, 1, 1),
+                   end_day: dt.date = dt.date(2024, 1, 1),
+                   user: str = "user_uuid") -> DataFrame:
+    """``user_score_summary`` from partial results, one row per user and day.
+
     Days count when ``first_day <= day < end_day`` and they hold more than
-    ``min_rows`` rows; the array is sorted by day.  Both parts come from
-    one pass of per-day partial aggregates.
+    ``min_rows`` rows; the array is sorted by day.
     """
-    parts = day_partials(scores, user)
     day_struct = F.struct(
         F.col("day"),
         *_finish(F.col("_sum"), F.col("_n"), F.col("_rows"), F.col("_min"), F.col("_max")))

@@ -37,6 +37,21 @@ def survey_counts(parsed: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("kind") == "health", 1)).alias("n_health_surveys")))
 
 
+def core_metadata(folders: DataFrame, sensors: DataFrame, score_summary: DataFrame) -> DataFrame:
+    """The users of ``folders`` with their sensors and score coverage.
+
+    Takes the same parts as ``user_metadata``.
+    """
+    scores = score_summary.select("user_uuid", "average_score",
+                                  F.size("days").cast("bigint").alias("measured_days"))
+    return (folders.join(sensors, "user_uuid", "left").join(scores, "user_uuid", "left")
+            .select("user_uuid", "first_start", "brand", "model", "app_version",
+                    F.col("n_folders").cast("bigint").alias("n_folders"),
+                    F.coalesce("sensors", F.array().cast("array<string>")).alias("sensors"),
+                    F.coalesce("measured_days", F.lit(0)).cast("bigint").alias("measured_days"),
+                    "average_score"))
+
+
 def user_metadata(folders: DataFrame, sensors: DataFrame, activities: DataFrame,
                   surveys: DataFrame, score_summary: DataFrame) -> DataFrame:
     """Join the per-user parts onto the users of ``folders``.
@@ -47,20 +62,13 @@ def user_metadata(folders: DataFrame, sensors: DataFrame, activities: DataFrame,
     score_summary: user_uuid, average_score, days.
     Empty sets give empty arrays and 0; average_score is null without rows.
     """
-    scores = score_summary.select("user_uuid", "average_score",
-                                  F.size("days").cast("bigint").alias("measured_days"))
-    out = (folders.join(sensors, "user_uuid", "left")
+    out = (core_metadata(folders, sensors, score_summary)
            .join(activities, "user_uuid", "left")
-           .join(surveys, "user_uuid", "left")
-           .join(scores, "user_uuid", "left"))
-    empty_names = F.array().cast("array<string>")
+           .join(surveys, "user_uuid", "left"))
     empty_notes = F.array().cast("array<struct<time:timestamp_ntz,label:string>>")
     return out.select(
-        "user_uuid", "first_start", "brand", "model", "app_version",
-        F.col("n_folders").cast("bigint").alias("n_folders"),
-        F.coalesce("sensors", empty_names).alias("sensors"),
+        "user_uuid", "first_start", "brand", "model", "app_version", "n_folders", "sensors",
         F.coalesce("activities", empty_notes).alias("activities"),
         F.coalesce("n_app_surveys", F.lit(0)).cast("bigint").alias("n_app_surveys"),
         F.coalesce("n_health_surveys", F.lit(0)).cast("bigint").alias("n_health_surveys"),
-        F.coalesce("measured_days", F.lit(0)).cast("bigint").alias("measured_days"),
-        "average_score")
+        "measured_days", "average_score")

@@ -65,8 +65,8 @@ def read_view(spark: SparkSession, view_dir: str, group: list[str],
             .drop(BATCH_COL, "_latest"))
 
 
-def list_versions(spark: SparkSession, store_dir: str) -> list[int]:
-    """Complete versions (``version=<n>`` folders with a success marker)."""
+def list_versions(spark: SparkSession, store_dir: str, marker: str | None = "_SUCCESS") -> list[int]:
+    """Versions (``version=<n>`` folders) that hold the file ``marker``; all of them without one."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(store_dir)
@@ -76,7 +76,7 @@ def list_versions(spark: SparkSession, store_dir: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("version=") and (marker is None or fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), marker))):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
