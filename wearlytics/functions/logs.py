@@ -26,6 +26,11 @@ SENSOR_NAME_PATTERN = "FT[A-F0-9]{3}"
 
 # Marker of a lost sensor connection in a log line.
 DISCONNECT_MARKER = "disconnected from"
+# Marker of a new sensor connection; lines with the one above don't count.
+CONNECT_MARKER = "connected to"
+
+# Entry that sets the level at which the app vibrates.
+TRIGGER_LEVEL_PATTERN = r"put: HiveKey\.vibrationTriggerLevel -> ([0-9]+)"
 
 
 def normalize_level(name: Column) -> Column:
@@ -43,6 +48,11 @@ def event_class(line: Column) -> Column:
     return expr
 
 
+def sensor_after(message: Column, marker: str) -> Column:
+    """First sensor name after the first ``marker`` in a message, else null."""
+    return first_sensor_name(F.regexp_extract(message, f"(?s){marker}(.*)$", 1))
+
+
 def first_sensor_name(text: Column) -> Column:
     """First sensor name in a text, null when there is none."""
     found = F.regexp_extract(text, SENSOR_NAME_PATTERN, 0)

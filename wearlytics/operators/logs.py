@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlytics.functions.fields import split_fields
-from wearlytics.functions.logs import (DISCONNECT_MARKER,
+from wearlytics.functions.logs import (CONNECT_MARKER, DISCONNECT_MARKER,
                                        event_class, first_sensor_name,
-                                       normalize_level)
-from wearlytics.functions.times import ntz_to_millis, parse_app_time, parse_app_time_frac
-from wearlytics.operators.sequence import label_blocks
+                                       normalize_level, sensor_after)
+from wearlytics.functions.times import ntz_to_micros, ntz_to_millis, parse_app_time, parse_app_time_frac
+from wearlytics.operators.sequence import blocks, label_blocks
 from wearlytics.sources.lines import distinct_lines, log_entries
 
 
@@ -51,8 +51,7 @@ def disconnects_per_day(entries: DataFrame, user: str = "user_uuid") -> DataFram
 
     Sensor: first sensor name after the marker in the message, else null.
     """
-    after = F.regexp_extract("message", f"(?s){DISCONNECT_MARKER}(.*)$", 1)
-    sensor = F.when(F.col("message").contains(DISCONNECT_MARKER), first_sensor_name(after))
+    sensor = sensor_after(F.col("message"), DISCONNECT_MARKER)
     return (entries.where(F.col("line").contains(DISCONNECT_MARKER))
             .groupBy(user, sensor.alias("sensor"), F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_disconnects")))
@@ -90,6 +89,37 @@ def block_event_counts(entries: DataFrame, gap_ms: int = 300_000,
                  F.count(F.when(F.col("event") == "connection_loss", 1)).alias("n_connection_loss")))
 
 
+def sensor_outages(entries: DataFrame, gap_ms: int = 300_000, user: str = "user_uuid") -> DataFrame:
+    """Each time a sensor was lost, and when it was connected again.
+
+    An outage begins with the loss of a connected sensor and ends with the
+    sensor's next connection in the same gap block of log entries, or else
+    with the block.  Losses in between count into ``n_losses``.  Entries
+    that name no sensor are passed over.
+
+    Only losses and connections are ordered, by sensor and block; the number
+    of connections so far tells the outages of a block apart.
+    """
+    message = F.col("message")
+    lost = message.contains(DISCONNECT_MARKER)
+    sensor = F.when(lost, sensor_after(message, DISCONNECT_MARKER)).otherwise(sensor_after(message, CONNECT_MARKER))
+    links = (label_blocks(entries.select(user, "ts", "path", "line_no", lost.alias("lost"), sensor.alias("sensor")),
+                          "ts", gap_ms, user)
+             .where(F.col("sensor").isNotNull()))
+    in_order = Window.partitionBy(user, "block_start", "sensor").orderBy("ts", "path", "line_no")
+    before = F.count_if(~F.col("lost")).over(in_order) - F.when(F.col("lost"), 0).otherwise(1)
+    first = F.min(F.when(F.col("lost"), F.struct("ts", "path", "line_no")))
+    outages = (links.withColumn("before", before).groupBy(user, "block_start", "sensor", "before")
+               .agg(first.alias("f"), F.min(F.when(~F.col("lost"), F.col("ts"))).alias("reconnected_at"),
+                    F.count_if("lost").alias("n_losses"))
+               .where("n_losses > 0"))
+    ends = blocks(entries, "ts", gap_ms, user).select(user, "block_start", "block_end")
+    seconds = (ntz_to_micros(F.coalesce("reconnected_at", "block_end")) - ntz_to_micros("lost_at")) / 1_000_000
+    return (outages.join(ends, [user, "block_start"]).withColumn("lost_at", F.col("f.ts"))
+            .select(user, "sensor", "f.path", "f.line_no", "lost_at", "reconnected_at",
+                    F.floor(seconds).alias("seconds"), "n_losses"))
+
+
 def level_counts(lines: DataFrame) -> DataFrame:
     """Lines per level name (3rd part, trimmed, exact case) with its
     accepted level (null when not accepted)."""

@@ -51,3 +51,35 @@ def means_around(events: DataFrame, rows: DataFrame, value: str, window: int,
             .select("_event", F.avg("_value").over(order.rangeBetween(-window, -1)).alias("mean_before"),
                     F.avg("_value").over(order.rangeBetween(0, window - 1)).alias("mean_after"))
             .where(F.col("_event").isNotNull()).select("_event.*", "mean_before", "mean_after"))
+
+
+def totals_by_setting(rows: DataFrame, settings: DataFrame, value: str, user: str = "user_uuid") -> DataFrame:
+    """Rows, days and mean of ``value`` per user and the setting that held at the time.
+
+    ``rows`` have the user, ``at`` (epoch microseconds) and ``value``;
+    ``settings`` the user, ``at``, ``path``, ``line_no`` and ``setting``.  A
+    setting holds from its own time to the user's next one, over any gap; of
+    several at one time the last by path and line counts.  Rows before the
+    first have a null setting.
+
+    Each user's days are ordered by themselves and reduced to a row for each
+    setting; only these few rows are then ordered across days.
+    """
+    empty = settings.schema
+    both = (settings.select(user, "at", "path", "line_no", "setting", F.lit(None).cast("double").alias("value"), F.lit(0).alias("own"))
+            .unionByName(rows.select(user, "at", F.lit(None).cast("string").alias("path"),
+                                     F.lit(None).cast(empty["line_no"].dataType).alias("line_no"),
+                                     F.lit(None).cast(empty["setting"].dataType).alias("setting"),
+                                     F.col(value).alias("value"), F.lit(1).alias("own")))
+            .withColumn("day", F.floor(F.col("at") / US_PER_DAY)))
+    in_day = Window.partitionBy(user, "day").orderBy("at", "own", "path", "line_no")
+    set_at = F.max(F.when(F.col("own") == 0, F.struct("at", "path", "line_no")))
+    days = (both.withColumn("holds", F.last("setting", ignorenulls=True).over(in_day))
+            .groupBy(user, "day", "holds")
+            .agg(F.sum("own").alias("n"), F.sum("value").alias("sum"), F.count("value").alias("n_values"), set_at.alias("set_at")))
+    # A day's rows before its first setting take the last one of an earlier day.
+    across = Window.partitionBy(user).orderBy("day", F.asc_nulls_first("set_at")).rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("setting", F.last("holds", ignorenulls=True).over(across)).where("n > 0")
+            .groupBy(user, "setting")
+            .agg(F.sum("n").alias("n_rows"), F.count_distinct("day").alias("n_days"),
+                 F.try_divide(F.sum("sum"), F.sum("n_values")).alias("mean")))

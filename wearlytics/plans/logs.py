@@ -50,6 +50,11 @@ def vibrations_per_block(spark: SparkSession, root: str, gap_ms: int = 300_000)
         "user_uuid", "block_start", "block_end", "n_entries", "n_vibration", "n_connection_loss")
 
 
+def sensor_outages(spark: SparkSession, root: str, gap_ms: int = 300_000) -> DataFrame:
+    """How long sensors stay lost: each loss with the reconnection that ends it."""
+    return L.sensor_outages(inputs.logs(spark, root), gap_ms)
+
+
 def sensor_names(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root).select("path", "line_no", "line") \
         .where(user_of_path("path").isNotNull())
@@ -119,6 +124,27 @@ SELECT user_uuid, min(ts) AS block_start, max(ts) AS block_end, count(*) AS n_en
   count(*) FILTER (WHERE event = 'connection_loss') AS n_connection_loss
 FROM blocked GROUP BY user_uuid, block"""
 
+SENSOR_OUTAGES_SQL = _LOGS + """, timed AS (
+  SELECT *, lag(epoch_us(ts)) OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) AS prev_us FROM logs),
+blocked AS (
+  SELECT *, sum(CASE WHEN epoch_us(ts) - prev_us > 300000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no ROWS UNBOUNDED PRECEDING) AS block FROM timed),
+links AS (
+  SELECT *, contains(message, 'disconnected from') AS lost, max(ts) OVER (PARTITION BY user_uuid, block) AS block_end,
+    regexp_extract(message, CASE WHEN lost THEN '(?s)^.*?disconnected from.*?(FT[A-F0-9]{3})'
+                            ELSE '(?s)^.*?connected to.*?(FT[A-F0-9]{3})' END, 1) AS sensor FROM blocked),
+marked AS (
+  SELECT *, lost AND NOT coalesce(lag(lost) OVER w, false) AS begins,
+    min(ts) FILTER (WHERE NOT lost) OVER (w ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS reconnected_at
+  FROM links WHERE sensor <> '' WINDOW w AS (PARTITION BY user_uuid, block, sensor ORDER BY ts, path, line_no)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY user_uuid, block, sensor
+    ORDER BY ts, path, line_no ROWS UNBOUNDED PRECEDING) AS outage FROM marked WHERE lost),
+counted AS (SELECT *, count(*) OVER (PARTITION BY user_uuid, block, sensor, outage) AS n_losses FROM numbered)
+SELECT user_uuid, sensor, path, line_no, ts AS lost_at, reconnected_at,
+  (epoch_us(coalesce(reconnected_at, block_end)) - epoch_us(ts)) // 1000000 AS seconds, n_losses
+FROM counted WHERE begins"""
+
 SENSOR_NAMES_SQL = f"""WITH texts AS (
   SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text
   FROM (SELECT DISTINCT path, line_no, line FROM log_lines)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wearlytics import tables as T
 from wearlytics.functions import surveys as S
+from wearlytics.functions.logs import TRIGGER_LEVEL_PATTERN
 from wearlytics.functions.paths import kind_of
 from wearlytics.functions.times import ntz_to_micros, utc_day, utc_instant
 from wearlytics.operators.logs import classify_events
-from wearlytics.operators.timeslice import means_around
+from wearlytics.operators.timeslice import means_around, totals_by_setting
 from wearlytics.plans import inputs
 from wearlytics.plans.ingest import timed_surveys
 from wearlytics.plans.scores import (ACTIVITY_BLOCKS_SQL, STUDY_BEGIN, STUDY_END, USER_SCORE_SUMMARY_SQL,
@@ -80,6 +81,26 @@ def vibration_effect(spark: SparkSession, root: str, window_s: int = 60) -> Data
     return means.withColumn("mean_change", F.col("mean_after") - F.col("mean_before"))
 
 
+def scores_by_trigger_level(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's scores by the vibration trigger level set on the phone at that time.
+
+    Takes the guided sessions, too.  The level is null before a user's first setting.
+    """
+    sessions = T.read_table(spark, root, T.SESSION_LINES)
+
+    def lines(table: str, kind: str) -> DataFrame:
+        return T.read_table(spark, root, table).select("path", "line_no", "line").unionByName(
+            sessions.where(kind_of("path") == kind).select("path", "line_no", "line"))
+
+    level = F.regexp_extract("message", TRIGGER_LEVEL_PATTERN, 1).try_cast("int")
+    settings = (log_entries(lines(T.LOG_LINES, "logs"), line_filter=F.col("line").contains("vibrationTriggerLevel"))
+                .select("user_uuid", ntz_to_micros("ts").alias("at"), "path", "line_no", level.alias("setting"))
+                .where("setting is not null"))
+    scores = score_rows(lines(T.POINT_LINES, "points")).select("user_uuid", F.unix_micros("ts").alias("at"), "score")
+    return totals_by_setting(scores, settings, "score").select(
+        "user_uuid", F.col("setting").alias("level"), "n_rows", "n_days", F.col("mean").alias("mean_score"))
+
+
 def study_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Score trend, wearing time, change in back pain and benefit of every participant.
 
@@ -149,6 +170,19 @@ SELECT user_uuid, strength, count(*) AS n_alerts, avg(before) AS mean_before, av
   avg(after) - avg(before) AS mean_change
 FROM sides WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY ALL"""
 
+SCORES_BY_TRIGGER_LEVEL_SQL = ("WITH " + inputs.SCORE_ROWS_SQL.replace("point_lines", "all_points") + "," +
+                               inputs.LOG_ROWS_SQL.replace("log_lines", "all_log_lines")).replace("WITH ", """WITH
+all_points AS (SELECT path, line_no, line FROM point_lines
+  UNION ALL SELECT path, line_no, line FROM session_lines WHERE split_part(path, '/', 2) = 'points'),
+all_log_lines AS (SELECT path, line_no, line FROM log_lines
+  UNION ALL SELECT path, line_no, line FROM session_lines WHERE split_part(path, '/', 2) = 'logs'),
+""", 1) + """, settings AS (
+  SELECT user_uuid, ts, arg_max(setting, (path, line_no)) AS level FROM (
+    SELECT *, TRY_CAST(nullif(regexp_extract(message, 'put: HiveKey\\.vibrationTriggerLevel -> ([0-9]+)', 1), '') AS INTEGER)
+      AS setting FROM logs) WHERE setting IS NOT NULL GROUP BY ALL)
+SELECT s.user_uuid, l.level, count(*) AS n_rows, count(DISTINCT CAST(s.ts AS DATE)) AS n_days, avg(score) AS mean_score
+FROM scores s ASOF LEFT JOIN settings l ON s.user_uuid = l.user_uuid AND s.ts >= l.ts GROUP BY ALL"""
+
 STUDY_OUTCOMES_SQL = f"""WITH {inputs.CATALOG_SQL}, blocks AS ({ACTIVITY_BLOCKS_SQL}),
 summary AS ({USER_SCORE_SUMMARY_SQL}), surveys AS ({TIMED_SURVEYS_SQL}),
 days AS (SELECT user_uuid, unnest(days) AS d FROM summary),
