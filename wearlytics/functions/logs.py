@@ -33,6 +33,20 @@ CONNECT_MARKER = "connected to"
 TRIGGER_LEVEL_PATTERN = r"put: HiveKey\.vibrationTriggerLevel -> ([0-9]+)"
 
 
+# Levels of entries that report a problem.
+PROBLEM_LEVELS = ["WARNING", "SEVERE", "SHOUT"]
+
+
+def message_template(message: Column) -> Column:
+    """A message without what varies: stack trace, sensor names and numbers.
+
+    Stack traces hold a backslash and an n for each line break.
+    """
+    first_line = F.substring_index(message, "\\n", 1)
+    named = F.regexp_replace(first_line, SENSOR_NAME_PATTERN, "<sensor>")
+    return F.trim(F.regexp_replace(named, "[0-9]+", "#"))
+
+
 def normalize_level(name: Column) -> Column:
     """Level name (exact case) -> accepted level, null when not accepted."""
     return (F.when(name == SEVERE_ALIAS, F.lit("SEVERE"))

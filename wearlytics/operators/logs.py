@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wearlytics.functions.fields import split_fields
 from wearlytics.functions.logs import (CONNECT_MARKER, DISCONNECT_MARKER,
-                                       event_class, first_sensor_name,
-                                       normalize_level, sensor_after)
+                                       PROBLEM_LEVELS, event_class, first_sensor_name,
+                                       message_template, normalize_level, sensor_after)
+from wearlytics.functions.paths import folder_of
 from wearlytics.functions.times import ntz_to_micros, ntz_to_millis, parse_app_time, parse_app_time_frac
 from wearlytics.operators.sequence import blocks, label_blocks
 from wearlytics.sources.lines import distinct_lines, log_entries
@@ -89,6 +90,26 @@ def block_event_counts(entries: DataFrame, gap_ms: int = 300_000,
                  F.count(F.when(F.col("event") == "connection_loss", 1)).alias("n_connection_loss")))
 
 
+def log_problems(entries: DataFrame, catalog: DataFrame, user: str = "user_uuid") -> DataFrame:
+    """Problems by logger and message template, the users they hit, and the first app version.
+
+    The version is the lowest of the ``catalog`` folders that logged the
+    problem, null if it has none of them.  Entries are counted by folder before
+    the join, so a message that is logged all the time doesn't weigh on it.
+    """
+    by_folder = (entries.where(F.col("level").isin(PROBLEM_LEVELS))
+                 .groupBy("logger", message_template(F.col("message")).alias("template"), user, folder_of("path").alias("dir_name"))
+                 .agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")))
+    version = F.struct("major", "minor", "patch", "build")
+    versions = catalog.select("dir_name", version.alias("version")).distinct()
+    text = F.format_string("%d.%d.%d-%d", *(f"v.{x}" for x in ("major", "minor", "patch", "build")))
+    return (by_folder.join(versions, "dir_name", "left").groupBy("logger", "template")
+            .agg(F.sum("n").alias("n_entries"), F.count_distinct(user).alias("n_users"),
+                 F.min("first").alias("first_seen"), F.max("last").alias("last_seen"), F.min("version").alias("v"))
+            .select("logger", "template", "n_entries", "n_users", "first_seen", "last_seen",
+                    F.when(F.col("v").isNotNull(), text).alias("first_version")))
+
+
 def sensor_outages(entries: DataFrame, gap_ms: int = 300_000, user: str = "user_uuid") -> DataFrame:
     """Each time a sensor was lost, and when it was connected again.
 

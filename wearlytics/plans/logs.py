@@ -50,6 +50,11 @@ def vibrations_per_block(spark: SparkSession, root: str, gap_ms: int = 300_000)
         "user_uuid", "block_start", "block_end", "n_entries", "n_vibration", "n_connection_loss")
 
 
+def log_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Which problems the app logs, how many users they hit, and since which version."""
+    return L.log_problems(inputs.logs(spark, root), inputs.catalog(spark, root))
+
+
 def sensor_outages(spark: SparkSession, root: str, gap_ms: int = 300_000) -> DataFrame:
     """How long sensors stay lost: each loss with the reconnection that ends it."""
     return L.sensor_outages(inputs.logs(spark, root), gap_ms)
@@ -124,6 +129,15 @@ SELECT user_uuid, min(ts) AS block_start, max(ts) AS block_end, count(*) AS n_en
   count(*) FILTER (WHERE event = 'connection_loss') AS n_connection_loss
 FROM blocked GROUP BY user_uuid, block"""
 
+LOG_PROBLEMS_SQL = _LOGS + "," + inputs.CATALOG_SQL + """, problems AS (
+  SELECT *, split_part(path, '/', 1) AS dir_name, trim(regexp_replace(regexp_replace(
+    split_part(message, '\\n', 1), 'FT[A-F0-9]{3}', '<sensor>', 'g'), '[0-9]+', '#', 'g')) AS template
+  FROM logs WHERE level IN ('WARNING', 'SEVERE', 'SHOUT')),
+versions AS (SELECT DISTINCT dir_name, [major, minor, patch, build] AS v FROM catalog)
+SELECT logger, template, count(*) AS n_entries, count(DISTINCT user_uuid) AS n_users, min(ts) AS first_seen,
+  max(ts) AS last_seen, min(v)[1] || '.' || min(v)[2] || '.' || min(v)[3] || '-' || min(v)[4] AS first_version
+FROM problems LEFT JOIN versions USING (dir_name) GROUP BY logger, template"""
+
 SENSOR_OUTAGES_SQL = _LOGS + """, timed AS (
   SELECT *, lag(epoch_us(ts)) OVER (PARTITION BY user_uuid ORDER BY ts, path, line_no) AS prev_us FROM logs),
 blocked AS (
