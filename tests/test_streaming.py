@@ -5,6 +5,7 @@ The landing files are made up for the test.
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from wearlytics.operators import sequence as SQ
@@ -90,3 +91,18 @@ def test_quality_stream_listing_after_lines(spark):
     got = {r.path.split("/")[-1]: (r.n_rows, r.n_faulty, r.verdict)
            for r in J.read_quality(spark, view).where(F.col("n_rows") > 0).collect()}
     assert got == {f"{T0}-r.csv": (11, 1, "severe")}
+
+
+@pytest.mark.parametrize("start", [
+    lambda spark, land, table, view, ckpt: J.ingest_points_stream(spark, land, table, ckpt),
+])
+def test_many_users_share_stored_files(spark, start):
+    """A batch adds few files to the stored table, however many users it holds."""
+    landing, table, view, ckpt = (fresh_dir(spark, n) for n in ("land", "tab", "view", "ck"))
+    times = {"points": f"{T0},5,1,1,x", "logs": "2023-04-01 12:30:05.1, Ble, INFO, hi"}
+    _land(spark, landing, [(f"{FOLDER[:-3]}{i:03d}/{kind}/{T0}-a.csv", 0, times[kind])
+                           for i in range(60) for kind in times])
+    _run(start(spark, landing, table, view, ckpt))
+    stored = spark.read.parquet(table)
+    assert stored.select("user_uuid").distinct().count() == 60
+    assert len(stored.inputFiles()) <= 4

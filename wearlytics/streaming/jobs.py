@@ -24,7 +24,7 @@ from wearlytics.operators import scores as SC
 from wearlytics.operators import sequence as SQ
 from wearlytics.sources.lines import (LOG_COLUMNS, SCORE_COLUMNS, distinct_lines, log_entries,
                                       raw_rows, score_rows)
-from wearlytics.streaming.store import append_new, read_if_exists, read_view, write_view_batch
+from wearlytics.streaming.store import append_new, partitions_of, read_if_exists, read_view, write_view_batch
 
 LINE_SCHEMA = "path string, line_no int, line string"
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp"
@@ -56,18 +56,30 @@ def _score_rows(batch: DataFrame) -> DataFrame:
 
 
 def _stored(spark: SparkSession, table_dir: str, like: DataFrame, keys: DataFrame,
-            on: list[str]) -> DataFrame:
-    """Stored rows of the groups in ``keys`` (only their partitions are read)."""
-    return read_if_exists(spark, table_dir, like.schema).join(keys, on, "left_semi")
+            on: list[str], partition: str, touched: list) -> DataFrame:
+    """Stored rows of the groups in ``keys``; only the partitions ``touched`` are read."""
+    table = read_if_exists(spark, table_dir, like.schema)
+    return table.where(F.col(partition).isin(touched)).join(keys, on, "left_semi")
+
+
+def _store_days(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Store new rows by day; return all stored rows of the user-days that ``rows`` touch."""
+    days = partitions_of(rows, "day")
+    append_new(rows, table_dir, LINE_KEY, "day", days)
+    return _stored(rows.sparkSession, table_dir, rows, rows.select(*USER_DAY).distinct(), USER_DAY, "day", days)
 
 
 def ingest_points_stream(spark: SparkSession, landing_dir: str, table_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Store score rows of arriving line files, each (path, line_no) once,
-    partitioned by user and UTC day."""
+    partitioned by UTC day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_new(_score_rows(batch), table_dir, LINE_KEY, USER_DAY)
+        rows = _score_rows(batch).persist()
+        try:
+            append_new(rows, table_dir, LINE_KEY, "day", partitions_of(rows, "day"))
+        finally:
+            rows.unpersist()
 
     return _start(file_stream(spark, landing_dir, LINE_SCHEMA, max_files_per_trigger),
                   handle, checkpoint_dir, available_now, interval)
@@ -82,9 +94,7 @@ def daily_summary_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _score_rows(batch).persist()
         try:
-            append_new(rows, table_dir, LINE_KEY, USER_DAY)
-            touched = rows.select(*USER_DAY).distinct()
-            stored = _stored(spark, table_dir, rows, touched, USER_DAY)
+            stored = _store_days(rows, table_dir)
             write_view_batch(stored.groupBy(*USER_DAY).agg(*SC.summary_aggs()), view_dir, batch_id)
         finally:
             rows.unpersist()
@@ -113,9 +123,7 @@ def activity_blocks_stream(spark: SparkSession, landing_dir: str, table_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = _score_rows(batch).persist()
         try:
-            append_new(rows, table_dir, LINE_KEY, USER_DAY)
-            touched = rows.select(*USER_DAY).distinct()
-            stored = _stored(spark, table_dir, rows, touched, USER_DAY)
+            stored = _store_days(rows, table_dir)
             parts = SQ.day_blocks(stored, "ts", gap_ms).withColumn("day", utc_day("block_start"))
             write_view_batch(parts, view_dir, batch_id)
         finally:
@@ -143,9 +151,7 @@ def log_events_stream(spark: SparkSession, landing_dir: str, table_dir: str,
         entries = (log_entries(batch).withColumn("event", event_class(F.col("line")))
                    .select(*LOG_COLUMNS, "event").withColumn("day", F.to_date("ts"))).persist()
         try:
-            append_new(entries, table_dir, LINE_KEY, USER_DAY)
-            touched = entries.select(*USER_DAY).distinct()
-            stored = _stored(spark, table_dir, entries, touched, USER_DAY)
+            stored = _store_days(entries, table_dir)
             counts = (stored.where(F.col("event").isNotNull()).groupBy(*USER_DAY, "event")
                       .agg(F.count(F.lit(1)).alias("n_events")))
             write_view_batch(counts, view_dir, batch_id)
@@ -194,13 +200,14 @@ def quality_stream(spark: SparkSession, lines_landing: str, listing_landing: str
                      .select("path", "line_no", (F.octet_length("line") + 1).alias("n_bytes"))
                      .join(parsed, LINE_KEY, "left")
                      .select("path", "line_no", "n_bytes", "faulty", bucket()))
-            append_new(facts, facts_dir, LINE_KEY, ["bucket"])
+            buckets = partitions_of(batch.select(bucket()), "bucket")
+            append_new(facts, facts_dir, LINE_KEY, "bucket", buckets)
             files = (batch.where((F.col("src") == "file") & (kind_of("path") == "raw"))
                      .select("path", "size_bytes", bucket()))
-            append_new(files, files_dir, ["path"], ["bucket"])
+            append_new(files, files_dir, ["path"], "bucket", buckets)
             touched = batch.select("path", bucket()).distinct()
-            listed = _stored(spark, files_dir, files, touched, ["bucket", "path"])
-            stored = _stored(spark, facts_dir, facts, listed, ["bucket", "path"])
+            listed = _stored(spark, files_dir, files, touched, ["bucket", "path"], "bucket", buckets)
+            stored = _stored(spark, facts_dir, facts, listed, ["bucket", "path"], "bucket", buckets)
             received = stored.groupBy("path").agg(F.sum("n_bytes").alias("received"))
             complete = (listed.join(received, "path", "left")
                         .where(F.coalesce("received", F.lit(0)) == F.col("size_bytes")))

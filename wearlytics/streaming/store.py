@@ -27,23 +27,28 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
     return reader.parquet(path)
 
 
-def append_new(batch: DataFrame, table_dir: str, key: list[str],
-               partition_by: list[str]) -> None:
+def partitions_of(rows: DataFrame, partition: str) -> list:
+    """The stored partitions that ``rows`` belong to: a few days or buckets."""
+    return [r[0] for r in rows.select(partition).distinct().collect()]
+
+
+def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str, touched: list) -> None:
     """Append the batch's rows whose key is not stored yet.
 
     Rows repeated inside the batch count once; rows already stored (from an
     earlier batch, a repeated delivery, or a replay of this batch after a
     restart) are left out.  Only the stored partitions the batch touches
-    are scanned for keys.
+    (``touched``, see ``partitions_of``) are scanned for keys.
+
+    Each task writes few partitions, so a batch adds few files to each.
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates(key)
     stored = read_if_exists(spark, table_dir, batch.schema)
     if stored is not None:
-        touched = new.select(*partition_by).distinct()
-        stored_keys = stored.select(*partition_by, *key).join(touched, partition_by, "left_semi")
-        new = new.join(stored_keys, [*partition_by, *key], "left_anti")
-    new.write.mode("append").partitionBy(*partition_by).parquet(table_dir)
+        stored_keys = stored.where(F.col(partition).isin(touched)).select(partition, *key)
+        new = new.join(stored_keys, [partition, *key], "left_anti")
+    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(table_dir)
 
 
 def write_view_batch(rows: DataFrame, view_dir: str, batch_id: int) -> None:
