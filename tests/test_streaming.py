@@ -97,6 +97,7 @@ def test_quality_stream_listing_after_lines(spark):
     lambda spark, land, table, view, ckpt: J.ingest_points_stream(spark, land, table, ckpt),
     J.daily_summary_stream,
     J.activity_blocks_stream,
+    J.log_events_stream,
 ])
 def test_many_users_share_stored_files(spark, start):
     """A batch adds few files to the stored table, however many users it holds."""
