@@ -322,7 +322,10 @@ def test_scan_stage_filters_do_not_split_lines(spark, tmp_path, capsys):
                         point_lines=([(f"{FOLDER}/points/1-a.csv", 0, "1680000000000,50,1,1,x")],
                                      LINES),
                         log_lines=([(f"{FOLDER}/logs/1-a.csv", 0,
-                                     "2023-03-04 12:30:05.1, Ble, INFO, hi")], LINES))
+                                     "2023-03-04 12:30:05.1, Ble, INFO, hi")], LINES),
+                        solved_angles=([(f"{FOLDER}/raw/1-a.csv", 0, 0.2, [0.01] * 18, 50.0, 400.0)],
+                                       "path string, line_no int, pitch double, alpha array<double>, "
+                                       "end_y double, end_z double"))
     jobs = [raw.movement_score, raw.posture_distribution, raw.nth_sample,
             scores.between, scores.one_day, logs.log_search]
     for job in jobs:
