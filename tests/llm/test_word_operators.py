@@ -13,7 +13,7 @@ import pytest
 from wearlytics.llm import spelling
 from wearlytics.llm.spelling import spelling_variants
 from wearlytics.llm.token_counts import count_tokens, merged_count, piece_ranks
-from wearlytics.llm.whitening import leading_eigenpairs, whiten
+from wearlytics.llm.whitening import TASKS_A_CORE, Vectors, leading_eigenpairs, whiten
 
 DOCS = "doc_id long, text string, word string, n int, key int"
 VECTORS = "vec_id long, embedding array<float>, label int, n int, x int"
@@ -110,6 +110,13 @@ def made_up_vectors():
     return rows.tolist() + rows[:5].tolist() + odd
 
 
+def test_passes_over_many_small_files_take_few_tasks(spark):
+    rows = [(np.array([[i, 2 * i]], "<i8").tobytes(),) for i in range(90)]
+    data = Vectors(spark.createDataFrame(rows, "x binary").repartition(90), 2)
+    assert data.n == 90 and data.sums.tolist() == [4005, 8010]
+    assert data._rows.getNumPartitions() <= TASKS_A_CORE * spark.sparkContext.defaultParallelism
+
+
 def test_whitened_vectors(spark):
     given = made_up_vectors()
     ids = [None if i == 3 else i // 2 for i in range(len(given))]
