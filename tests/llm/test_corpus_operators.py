@@ -10,9 +10,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from wearlytics.llm import near_text, warc
+from wearlytics.llm import near_text, text_model, warc
 from wearlytics.llm.components import components
 from wearlytics.llm.mixing import MISSED, largest_budget, mix_sources, rake
 from wearlytics.llm.near_text import near_duplicates
@@ -217,6 +219,14 @@ def test_text_model_learns(docs):
     assert all(0 < r.bits_per_byte < 5 for r in held)
 
 
+def test_text_model_mixes_by_all_ngrams():
+    letters = np.random.default_rng(5).integers(97, 123, 60_000, np.uint8).tobytes().decode()
+    rows = pa.Table.from_batches(text_model._count(iter([pa.record_batch([pa.array([letters])], ["text"])])))
+    grams = rows.filter(pc.equal(rows["kind"], text_model.GRAM))
+    assert pc.sum(grams["n"]).as_py() == len(letters) + 2  # the blank and the text's end
+    assert len(grams) > 59_000
+
+
 def test_rare_words_of_repeated_documents_count_once(spark):
     rows = [(1, "a a a b b c d"), (1, "a b x y z x y"), (2, "c d e e a"), (2, "c d e e a"), (3, "a q")]
     got = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id = 3", frequent=2))
