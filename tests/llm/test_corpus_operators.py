@@ -227,6 +227,16 @@ def test_text_model_mixes_by_all_ngrams():
     assert len(grams) > 59_000
 
 
+def test_text_model_stores_less_than_its_ngrams():
+    letters = np.random.default_rng(5).integers(97, 123, 60_000, np.uint8).tobytes().decode()
+    rows = pa.Table.from_batches(text_model._count_and_learn(iter([pa.record_batch([pa.array([letters])], ["text"])])))
+    assert len(rows) < 1000
+    mixers = rows.filter(pc.equal(rows["kind"], text_model.MIXER))["data"].to_pylist()
+    sets, inputs = text_model._Mixer().weights.shape
+    seen = np.frombuffer(mixers[0])[sets * inputs:sets * (inputs + 1)]
+    assert len(mixers) == 1 and seen.sum() > 8 * 59_000  # each bit of each n-gram
+
+
 def test_rare_words_of_repeated_documents_count_once(spark):
     rows = [(1, "a a a b b c d"), (1, "a b x y z x y"), (2, "c d e e a"), (2, "c d e e a"), (3, "a q")]
     got = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id = 3", frequent=2))
