@@ -1,8 +1,9 @@
 """Per-user export: metadata as JSON, logs, raw samples and scores as Parquet.
 
 Each kind is written partitioned by ``user_uuid`` so any user's files can
-be read back alone (partition pruning).  Rows are spread over tasks by
-(user, day) first, so a heavy user is written by many tasks in parallel.
+be read back alone (partition pruning).  Rows are gathered by user first, so
+a user has few files, however many tasks write; a heavy user's rows are split
+over several tasks by their size.
 """
 
 from __future__ import annotations
@@ -10,33 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlytics.functions.times import utc_day
-
 KINDS = ["metadata", "logs", "raw", "points"]
 
 
-def _spread(df: DataFrame, time_col: str | None) -> DataFrame:
-    if time_col is None:
-        return df.repartition("user_uuid")
-    day = F.to_date(time_col) if df.schema[time_col].dataType.typeName() == "timestamp_ntz" \
-        else utc_day(time_col)
-    return df.repartition("user_uuid", day)
+def _by_user(df: DataFrame) -> DataFrame:
+    return df.hint("rebalance", "user_uuid")
 
 
 def export_users(spark: SparkSession, out_dir: str, metadata: DataFrame,
                  logs: DataFrame, raw: DataFrame, points: DataFrame) -> DataFrame:
     """Write every kind under ``out_dir/<kind>/user_uuid=<uuid>/`` and return
     rows (user_uuid, kind, n_rows) counted from what was written."""
-    parts = {"logs": (logs, "ts"), "raw": (raw, "ts"), "points": (points, "ts")}
-    _spread(metadata, None).write.mode("errorifexists").partitionBy("user_uuid") \
+    # A file for each user's one row takes its time, so rows are dealt out to all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    metadata.repartition(tasks).write.mode("errorifexists").partitionBy("user_uuid") \
         .json(f"{out_dir}/metadata")
     # The users are read back from the written metadata folders, so the
     # roll-up that produced them is computed once, not once per kind.
     users = (spark.read.schema("value string, user_uuid string").text(f"{out_dir}/metadata")
              .select("user_uuid").distinct())
-    for kind, (df, tcol) in parts.items():
-        kept = df.join(users, "user_uuid", "left_semi")
-        _spread(kept, tcol).write.mode("errorifexists").partitionBy("user_uuid") \
+    for kind, df in {"logs": logs, "raw": raw, "points": points}.items():
+        _by_user(df.join(users, "user_uuid", "left_semi")).write.mode("errorifexists").partitionBy("user_uuid") \
             .parquet(f"{out_dir}/{kind}")
     counts = None
     for kind in KINDS:
