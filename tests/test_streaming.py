@@ -12,6 +12,7 @@ from wearlytics.operators import sequence as SQ
 from wearlytics.session import fresh_dir
 from wearlytics.sources.lines import score_rows
 from wearlytics.streaming import jobs as J
+from wearlytics.streaming import store as S
 
 UUID = "00000000-0000-4000-8000-000000000002"
 FOLDER = f"2023-03-04_12:30:05.1_acme_one_1.2.3-4_{UUID}"
@@ -109,3 +110,40 @@ def test_many_users_share_stored_files(spark, start):
     stored = spark.read.parquet(table)
     assert stored.select("user_uuid").distinct().count() == 60
     assert len(stored.inputFiles()) <= 4
+
+
+@pytest.mark.parametrize("start", [
+    lambda spark, land, table, view, ckpt: J.ingest_points_stream(spark, land, table, ckpt),
+    J.daily_summary_stream,
+])
+def test_kept_batch_has_few_partitions(spark, start, monkeypatch):
+    """Kept rows don't stay in as many partitions as a shuffle made."""
+    found = []
+
+    def partitions_of(rows, partition):
+        found.append(rows.rdd.getNumPartitions())
+        return S.partitions_of(rows, partition)
+
+    monkeypatch.setattr(J, "partitions_of", partitions_of)
+    landing, table, view, ckpt = (fresh_dir(spark, n) for n in ("land", "tab", "view", "ck"))
+    _land(spark, landing, [(f"{FOLDER}/points/{T0}-a.csv", 0, f"{T0},5,1,1,x"),
+                           (f"{FOLDER}/logs/{T0}-a.csv", 0, "2023-04-01 12:30:05.1, Ble, INFO, hi")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        _run(start(spark, landing, table, view, ckpt))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found and max(found) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(table).count() == 1
+
+
+def test_line_comes_again_with_new_lines_of_its_file(spark):
+    """Of a file that comes again, only the lines not stored yet are added."""
+    table = fresh_dir(spark, "tab")
+    schema = "path string, line_no int, day string"
+    for rows in ([("a", 0, "x"), ("b", 0, "x")], [("a", 0, "x"), ("a", 1, "x"), ("a", 1, "x"), ("c", 0, "y")]):
+        batch = spark.createDataFrame(rows, schema)
+        S.append_new(batch, table, J.LINE_KEY, "day", S.partitions_of(batch, "day"))
+    stored = spark.read.parquet(table).select("path", "line_no", "day").collect()
+    assert sorted(map(tuple, stored)) == [("a", 0, "x"), ("a", 1, "x"), ("b", 0, "x"), ("c", 0, "y")]

@@ -55,6 +55,15 @@ def _score_rows(batch: DataFrame) -> DataFrame:
     return score_rows(batch).select(*SCORE_COLUMNS).withColumn("day", utc_day("ts"))
 
 
+def _held(rows: DataFrame) -> DataFrame:
+    """Keep a batch's rows for all of its steps.
+
+    Spark doesn't merge the small partitions of kept rows by itself, and every
+    later shuffle would write a file for each pair of them. So there are two for each core.
+    """
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism).persist()
+
+
 def _stored(spark: SparkSession, table_dir: str, like: DataFrame, keys: DataFrame,
             on: list[str], partition: str, touched: list) -> DataFrame:
     """Stored rows of the groups in ``keys``; only the partitions ``touched`` are read."""
@@ -75,7 +84,7 @@ def ingest_points_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     """Store score rows of arriving line files, each (path, line_no) once,
     partitioned by UTC day."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _score_rows(batch).persist()
+        rows = _held(_score_rows(batch))
         try:
             append_new(rows, table_dir, LINE_KEY, "day", partitions_of(rows, "day"))
         finally:
@@ -92,7 +101,7 @@ def daily_summary_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     """Store score rows and keep a per (user, day) summary view; only the
     user-days a batch touches are recomputed, so late files count too."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _score_rows(batch).persist()
+        rows = _held(_score_rows(batch))
         try:
             stored = _store_days(rows, table_dir)
             write_view_batch(stored.groupBy(*USER_DAY).agg(*SC.summary_aggs()), view_dir, batch_id)

@@ -38,7 +38,9 @@ def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str,
     Rows repeated inside the batch count once; rows already stored (from an
     earlier batch, a repeated delivery, or a replay of this batch after a
     restart) are left out.  Only the stored partitions the batch touches
-    (``touched``, see ``partitions_of``) are scanned for keys.
+    (``touched``, see ``partitions_of``) are scanned for keys, and of these only
+    the keys of files that the batch holds are compared: few, unless a file
+    comes again.  ``key`` begins with the file.
 
     Each task writes few partitions, so a batch adds few files to each.
     """
@@ -46,8 +48,11 @@ def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str,
     new = batch.dropDuplicates(key)
     stored = read_if_exists(spark, table_dir, batch.schema)
     if stored is not None:
-        stored_keys = stored.where(F.col(partition).isin(touched)).select(partition, *key)
-        new = new.join(stored_keys, [partition, *key], "left_anti")
+        files = batch.select(key[0]).distinct()
+        stored_keys = (stored.where(F.col(partition).isin(touched)).select(*key)
+                       .join(F.broadcast(files), key[0], "left_semi"))
+        # Stored keys take little room in a file but not in the driver, so they are not broadcast.
+        new = new.join(stored_keys.hint("merge"), key, "left_anti")
     new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(table_dir)
 
 
