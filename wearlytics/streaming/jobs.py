@@ -157,8 +157,8 @@ def log_events_stream(spark: SparkSession, landing_dir: str, table_dir: str,
     """Store classified log entries and keep event counts per user, day and
     class, recomputing the user-days a batch touches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = (log_entries(batch).withColumn("event", event_class(F.col("line")))
-                   .select(*LOG_COLUMNS, "event").withColumn("day", F.to_date("ts"))).persist()
+        entries = _held(log_entries(batch).withColumn("event", event_class(F.col("line")))
+                        .select(*LOG_COLUMNS, "event").withColumn("day", F.to_date("ts")))
         try:
             stored = _store_days(entries, table_dir)
             counts = (stored.where(F.col("event").isNotNull()).groupBy(*USER_DAY, "event")
