@@ -210,7 +210,7 @@ def quality_stream(spark: SparkSession, lines_landing: str, listing_landing: str
                      .join(parsed, LINE_KEY, "left")
                      .select("path", "line_no", "n_bytes", "faulty", bucket()))
             buckets = partitions_of(batch.select(bucket()), "bucket")
-            append_new(facts, facts_dir, LINE_KEY, "bucket", buckets)
+            append_new(facts, facts_dir, LINE_KEY, "bucket", buckets, files=batch)
             files = (batch.where((F.col("src") == "file") & (kind_of("path") == "raw"))
                      .select("path", "size_bytes", bucket()))
             append_new(files, files_dir, ["path"], "bucket", buckets)

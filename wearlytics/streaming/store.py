@@ -32,7 +32,8 @@ def partitions_of(rows: DataFrame, partition: str) -> list:
     return [r[0] for r in rows.select(partition).distinct().collect()]
 
 
-def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str, touched: list) -> None:
+def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str, touched: list,
+               files: DataFrame | None = None) -> None:
     """Append the batch's rows whose key is not stored yet.
 
     Rows repeated inside the batch count once; rows already stored (from an
@@ -40,7 +41,8 @@ def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str,
     restart) are left out.  Only the stored partitions the batch touches
     (``touched``, see ``partitions_of``) are scanned for keys, and of these only
     the keys of files that the batch holds are compared: few, unless a file
-    comes again.  ``key`` begins with the file.
+    comes again.  ``key`` begins with the file.  ``files`` has the batch's files
+    where taking them from its rows would compute these twice.
 
     Each task writes few partitions, so a batch adds few files to each.
     """
@@ -48,7 +50,7 @@ def append_new(batch: DataFrame, table_dir: str, key: list[str], partition: str,
     new = batch.dropDuplicates(key)
     stored = read_if_exists(spark, table_dir, batch.schema)
     if stored is not None:
-        files = batch.select(key[0]).distinct()
+        files = (batch if files is None else files).select(key[0]).distinct()
         stored_keys = (stored.where(F.col(partition).isin(touched)).select(*key)
                        .join(F.broadcast(files), key[0], "left_semi"))
         # Stored keys take little room in a file but not in the driver, so they are not broadcast.
