@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from wearlytics.llm import near_text, text_model, warc
+from wearlytics.llm import near_text, repeated_text, text_model, warc
 from wearlytics.llm.components import components
 from wearlytics.llm.mixing import MISSED, largest_budget, mix_sources, rake
 from wearlytics.llm.near_text import near_duplicates
@@ -138,6 +138,33 @@ def test_repeats_are_removed_to_the_byte(docs):
             len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("limit", [10, 1 << 20])
+def test_windows_around_one_short_string_are_compared_in_runs(monkeypatch, limit):
+    monkeypatch.setattr(repeated_text, "MAX_WINDOWS", limit)
+    r = random.Random(5)
+    edges = ["".join(r.choices("ab", k=26)) for _ in range(4)]
+    texts = [r.choice(edges)[r.randrange(26):] + "-" * 24 + r.choice(edges)[:26] for _ in range(60)]
+    rows = [(7, i // 2, i % 2 * 1000, len(t) - 49, t.encode()) for i, t in enumerate(texts) if len(t) >= 50]
+    schema = pa.schema([("short", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("n", pa.int32()), ("text", pa.binary())])
+    batches = pa.table([list(x) for x in zip(*rows)], schema=schema).to_batches(max_chunksize=7)
+    found = pa.Table.from_batches(repeated_text._repeated_windows(iter(batches))).to_pylist()
+    runs = [x for x in found if x["content"] is None]
+    loose = [x for x in found if x["content"] is not None]
+    assert bool(loose) == (limit == 10)
+    low = {}
+    for x in loose:
+        low[x["content"]] = min(x["doc_id"], low.get(x["content"], x["doc_id"]))
+    got = {(x["doc_id"], x["first"] + k) for x in runs for k in range(x["n"])}
+    got |= {(x["doc_id"], x["first"]) for x in loose if x["doc_id"] > low[x["content"]]}
+    begun = {}
+    for _, doc, _, n, text in rows:
+        for k in range(n):
+            begun.setdefault(text[k:k + 50], doc)
+    wanted = {(doc, first + k) for _, doc, first, n, text in rows for k in range(n) if begun[text[k:k + 50]] < doc}
+    assert got == wanted and len(wanted) > 100
+    assert loose or len(runs) * 3 < len(wanted)
+
+
 def test_quality_counts_and_verdicts(spark, docs):
     # The labels are made up: shouted texts are bad.
     rows = [(i, (t or "").upper() + "!!" if i % 3 == 0 else t) for i, t in enumerate(made_up_texts()[:60])]
