@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -264,6 +265,20 @@ def test_text_model_stores_less_than_its_ngrams():
     assert len(mixers) == 1 and seen.sum() > 8 * 59_000  # each bit of each n-gram
 
 
+def test_counting_frees_what_a_piece_of_text_took():
+    r = random.Random(6)
+    words = ["".join(r.choices("abcdefgh", k=r.randint(2, 6))) for _ in range(3000)]
+    batch = pa.record_batch([pa.array([" ".join(r.choices(words, k=4000)) for _ in range(200)])], ["text"])
+    tracemalloc.start()
+    try:
+        for _ in text_model._count(iter([batch]), lambda *_: None):
+            pass
+        # The bit tables alone take 91 MB.
+        assert tracemalloc.get_traced_memory()[1] < 165 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_rare_words_of_repeated_documents_count_once(spark):
     rows = [(1, "a a a b b c d"), (1, "a b x y z x y"), (2, "c d e e a"), (2, "c d e e a"), (3, "a q")]
     got = by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id = 3", frequent=2))
